@@ -24,10 +24,14 @@ def _rules(*rules: Column) -> Column:
     return F.filter(F.array(*rules), lambda r: r.isNotNull())
 
 
-def first_accepted(checked: DataFrame, key: str) -> DataFrame:
-    """Per id, the earliest run in which an accepted landing carried it."""
-    return (checked.where(F.size("_rules") == 0).groupBy(key)
-            .agg(F.min("_batch_id").alias("_first_batch"))
+def first_accepted(checked: DataFrame, key: str, known: DataFrame | None = None) -> DataFrame:
+    """Per id, the earliest run in which an accepted landing carried it.
+
+    `known` holds ids already stored before these landings (run -1)."""
+    ids = checked.where(F.size("_rules") == 0).select(key, "_batch_id")
+    if known is not None:
+        ids = ids.unionByName(known.select(key).withColumn("_batch_id", F.lit(-1).cast("bigint")))
+    return (ids.groupBy(key).agg(F.min("_batch_id").alias("_first_batch"))
             .withColumnRenamed(key, f"_p_{key}"))
 
 
@@ -37,16 +41,19 @@ def _fk_broken(df: DataFrame, parents: DataFrame, col: str, parent_key: str) ->
     return joined, broken
 
 
-def check_landings(feeds: dict[str, DataFrame], as_of=None, entities=ENTITY_ORDER) -> dict[str, DataFrame]:
+def check_landings(feeds: dict[str, DataFrame], as_of=None, entities=ENTITY_ORDER,
+                   stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Normalised landings of every entity with `_rules`, the array of rules each breaks.
 
     Overflowing landings are included (the normalisers would drop them), with
     the 'overflow' rule. `as_of` None freezes statuses at each landing's run.
+    `stored` gives the tables of earlier loads, whose ids count as parents.
     """
+    stored = stored or {}
     out: dict[str, DataFrame] = {}
     vessels = normalised("vessels", feeds, as_of, keep_overflow=True)
     out["vessels"] = vessels.withColumn("_rules", _rules(_rule(F.col("_overflow"), "overflow"))).drop("_overflow")
-    vessel_first = first_accepted(out["vessels"], "vessel_id")
+    vessel_first = first_accepted(out["vessels"], "vessel_id", stored.get("vessels"))
 
     def vessel_checked(entity: str, extra: list[Column] | None = None, parents=None) -> DataFrame:
         df = normalised(entity, feeds, as_of, keep_overflow=True)
@@ -63,7 +70,7 @@ def check_landings(feeds: dict[str, DataFrame], as_of=None, entities=ENTITY_ORDE
         if entity in needed:
             out[entity] = vessel_checked(entity)
     if "running_hours" in needed:
-        comp_first = first_accepted(out["components"], "component_id")
+        comp_first = first_accepted(out["components"], "component_id", stored.get("components"))
         df = normalised("running_hours", feeds, as_of, keep_overflow=True)
         df, vbroken = _fk_broken(df, vessel_first, "vessel_id", "vessel_id")
         df = df.withColumn("_vfk", vbroken).drop("_p_vessel_id", "_first_batch")
@@ -74,7 +81,7 @@ def check_landings(feeds: dict[str, DataFrame], as_of=None, entities=ENTITY_ORDE
             _rule(F.col("_vfk"), "vessel_fk"), _rule(cbroken, "component_fk"))
         ).drop("_overflow", "_vfk", "_p_component_id", "_first_batch")
     if "rest_hours" in needed:
-        crew_first = first_accepted(out["crew_members"], "crew_member_id")
+        crew_first = first_accepted(out["crew_members"], "crew_member_id", stored.get("crew_members"))
         df = normalised("rest_hours", feeds, as_of, keep_overflow=True)
         df, broken = _fk_broken(df, crew_first, "crew_member_id", "crew_member_id")
         out["rest_hours"] = df.withColumn("_rules", _rules(

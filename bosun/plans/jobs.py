@@ -285,3 +285,118 @@ def report_crew_contracts(spark, root, today=None):
 def fleet_alert_feed(spark, root, today=None):
     feeds = feeds_of(spark, root)
     return P.fleet_alert_feed(H.stored_tables(feeds), today or reporting_day(feeds))
+
+
+# --- scans ---------------------------------------------------------------------
+
+def vessel_scoped_scan(spark, root):
+    from bosun.plans.scans import vessel_scoped_scan as scan
+    return scan(feeds_of(spark, root))
+
+
+def incremental_window_scan(spark, root, run_date=None):
+    from bosun.plans.scans import incremental_window_scan as scan
+    feeds = feeds_of(spark, root)
+    return scan(feeds, run_date or (reporting_day(feeds) - _dt.timedelta(days=1)))
+
+
+def late_arrival_report(spark, root):
+    from bosun.plans.scans import late_arrival_report as scan
+    return scan(feeds_of(spark, root))
+
+
+def due_horizon_scan(spark, root, as_of=None):
+    from bosun.plans.scans import due_horizon_scan as scan
+    feeds = feeds_of(spark, root)
+    return scan(feeds["qhse_feed"], _as_of(as_of or reporting_day(feeds)))
+
+
+# --- load jobs -------------------------------------------------------------------
+
+def _store(spark, name: str) -> TableStore:
+    return TableStore(spark, work_dir(spark, name))
+
+
+def load_audit(spark, root):
+    from bosun.operators.quality import check_landings
+    feeds = feeds_of(spark, root)
+    return _store(spark, "audit").write("load_audit", H.load_audit(feeds, check_landings(feeds)))
+
+
+def full_history_load(spark, root):
+    from bosun.plans.loads import full_history_load as load
+    feeds = feeds_of(spark, root)
+    return load(feeds, _store(spark, "full-load"), reporting_day(feeds))
+
+
+def resume_after_stop(spark, root, stop_after: int = 4):
+    """A full load stopped after `stop_after` committed steps, then run again."""
+    from bosun.plans.loads import StopRequested, full_history_load as load
+    feeds = feeds_of(spark, root)
+    store = _store(spark, "resumed-load")
+    day = reporting_day(feeds)
+    try:
+        load(feeds, store, day, stop_after=stop_after)
+    except StopRequested:
+        pass
+    return load(feeds, store, day)
+
+
+def dry_run_validation(spark, root):
+    from bosun.plans.loads import dry_run_validation as dry
+    return dry(feeds_of(spark, root))
+
+
+def kpi_snapshot_refresh(spark, root, kpi_date=None):
+    from bosun.plans.loads import STORED_TABLES, refresh_snapshot
+    feeds = feeds_of(spark, root)
+    day = kpi_date or reporting_day(feeds)
+    store = _store(spark, "snapshot")
+    tables = H.stored_tables(feeds)
+    for t in STORED_TABLES:
+        store.write(t, tables[t])
+    refresh_snapshot(store, day)
+    return refresh_snapshot(store, day)
+
+
+def _last_daily_run(feeds) -> int:
+    return feeds["hours_feed"].where(F.col("_batch_id") % 100 == 3).agg(F.max("_batch_id")).first()[0]
+
+
+def daily_delta_load(spark, root, batch_id: int | None = None):
+    from bosun.plans.loads import daily_delta_load as load
+    feeds = feeds_of(spark, root)
+    return load(feeds, _store(spark, "daily-load"), batch_id or _last_daily_run(feeds), reporting_day(feeds))
+
+
+def single_module_load(spark, root, entity: str = "certificates"):
+    from bosun.plans.loads import STORED_TABLES, single_module_load as load
+    feeds = feeds_of(spark, root)
+    store = _store(spark, "module-load")
+    vessels = H.stored_tables(feeds)["vessels"]
+    store.write("vessels", vessels)
+    tables = H.stored_tables(feeds)
+    for t in STORED_TABLES:
+        if t != "vessels":
+            store.write(t, tables[t])
+    return load(feeds, store, entity, reporting_day(feeds))
+
+
+def cascade_delete(spark, root, vessel_id: str = "V0000002"):
+    from bosun.plans.loads import STORED_TABLES, cascade_delete as delete
+    feeds = feeds_of(spark, root)
+    store = _store(spark, "cascade")
+    tables = H.stored_tables(feeds)
+    for t in STORED_TABLES:
+        store.write(t, tables[t])
+    return delete(store, vessel_id)
+
+
+def batch_change_summary(spark, root):
+    from bosun.plans.loads import batch_change_summary as summary
+    return summary(feeds_of(spark, root))
+
+
+def table_state_as_of_batch(spark, root, table: str = "crew_members", batch_id: int = 2026041503):
+    from bosun.plans.loads import table_state_as_of_batch as state
+    return state(feeds_of(spark, root), table, batch_id)
