@@ -40,7 +40,7 @@ def resolve(v: Column, alias_list: list[str]) -> Column:
 def value_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'object' or 'array' of a non-null VARIANT value."""
     sch = F.schema_of_variant(value)
-    return (F.when(value.isNull(), F.lit(None).cast("string"))
+    return (F.when(value.isNull() | (sch == "VOID"), F.lit(None).cast("string"))
             .when(sch == "STRING", F.lit("string"))
             .when(sch == "BOOLEAN", F.lit("boolean"))
             .when(sch.startswith("OBJECT"), F.lit("object"))
@@ -97,7 +97,7 @@ def truthiness(value: Column, vtype: Column | None = None) -> Column:
     unless zero, an object or array unless empty; absent or null is false."""
     t = value_type(value) if vtype is None else vtype
     empty_container = F.to_json(value).isin("{}", "[]")
-    return (F.when(value.isNull(), F.lit(False))
+    return (F.when(value.isNull() | t.isNull(), F.lit(False))
             .when(t == "boolean", F.try_variant_get(value, "$", "boolean"))
             .when(t == "string", F.try_variant_get(value, "$", "string") != "")
             .when(t == "number", F.try_variant_get(value, "$", "double") != 0)
