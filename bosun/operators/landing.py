@@ -20,6 +20,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+# Reference SQL (DuckDB) for payload shapes: the same rules stated with
+# DuckDB's own JSON reader, one SELECT per landed feed.
+PAYLOAD_SHAPES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, _seq, min(_batch_id) AS _batch_id,
+       CASE WHEN NOT coalesce(json_valid(any_value(payload)), false) THEN 'invalid'
+            ELSE CASE json_type(any_value(payload))
+                   WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                   WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END END AS kind,
+       CASE WHEN coalesce(json_valid(any_value(payload)), false) AND json_type(any_value(payload)) = 'OBJECT'
+            THEN len(list_distinct(json_keys(any_value(payload))))::INTEGER END AS n_fields
+FROM {feed} GROUP BY _seq""" for feed in params.ALL_FEEDS)
+
+
 def parse_landed_payloads(feeds: dict[str, DataFrame]) -> DataFrame:
     """One row per landing (feed, _seq) with the JSON shape of its payload and,
     for objects, the number of distinct top-level keys."""

@@ -19,8 +19,9 @@ from bosun.operators import landing as L
 from bosun.operators import normalize as N
 from bosun.operators import readings as R
 from bosun.operators import reports as P
-from bosun.operators.quality import constraint_check as _constraint_check
+from bosun.operators.quality import quarantine
 from bosun.plans import history as H
+from bosun.plans.state import last_run_day, load_state
 from bosun.plans.store import TableStore
 from bosun.session import work_dir
 from bosun.sources.feeds import one_per_landing, read_feeds
@@ -32,15 +33,7 @@ def feeds_of(spark: SparkSession, root: str, names=params.ALL_FEEDS) -> dict[str
 
 def reporting_day(feeds: dict[str, DataFrame]) -> _dt.date:
     """The day after the last load run found in the feeds."""
-    last = None
-    for df in feeds.values():
-        v = df.agg(F.max("_batch_id")).first()[0]
-        if v is not None and (last is None or v > last):
-            last = v
-    if last is None:
-        raise ValueError("no landed records")
-    run = _dt.datetime.strptime(str(last), "%Y%m%d%H")
-    return run.date() + _dt.timedelta(days=1)
+    return last_run_day(feeds)
 
 
 def _as_of(day: _dt.date) -> _dt.datetime:
@@ -115,12 +108,12 @@ def normalize_crew(spark, root, as_of=None):
 
 def constraint_check(spark, root):
     """Quarantined landings, written to a fresh quarantine table."""
-    out = _constraint_check(feeds_of(spark, root))
+    out = quarantine(load_state(spark, root).checked)
     return TableStore(spark, work_dir(spark, "quarantine")).write("quarantine", out)
 
 
 def _stored(spark, root) -> dict[str, DataFrame]:
-    return H.stored_tables(feeds_of(spark, root))
+    return load_state(spark, root).tables
 
 
 def _merge_job(table: str):
@@ -168,9 +161,8 @@ def running_rate_quantiles_approx(spark, root):
 # --- KPI and roll-ups ---------------------------------------------------------
 
 def kpi_vessel_daily(spark, root, kpi_date=None):
-    feeds = feeds_of(spark, root)
-    day = kpi_date or reporting_day(feeds)
-    return K.kpi_vessel_daily(H.stored_tables(feeds), day)
+    st = load_state(spark, root)
+    return K.kpi_vessel_daily(st.tables, kpi_date or st.day)
 
 
 def kpi_preview(spark, root):
@@ -182,9 +174,8 @@ def fleet_summary(spark, root):
 
 
 def rank_engine_hours(spark, root):
-    feeds = feeds_of(spark, root)
-    tables = H.stored_tables(feeds)
-    return K.rank_engine_hours(K.kpi_vessel_daily(tables, reporting_day(feeds)), tables["vessels"])
+    st = load_state(spark, root)
+    return K.rank_engine_hours(K.kpi_vessel_daily(st.tables, st.day), st.tables["vessels"])
 
 
 def rank_vessel_risk(spark, root):
@@ -196,8 +187,8 @@ def active_voyages(spark, root):
 
 
 def contracts_expiring(spark, root, today=None):
-    feeds = feeds_of(spark, root)
-    return K.contracts_expiring(H.stored_tables(feeds)["crew_members"], today or reporting_day(feeds))
+    st = load_state(spark, root)
+    return K.contracts_expiring(st.tables["crew_members"], today or st.day)
 
 
 def certificate_distribution(spark, root):
@@ -213,15 +204,14 @@ def stock_status(spark, root):
 
 
 def certificates_live(spark, root, live_date=None):
-    feeds = feeds_of(spark, root)
-    return K.certificates_live(H.stored_tables(feeds)["certificates"], live_date or reporting_day(feeds))
+    st = load_state(spark, root)
+    return K.certificates_live(st.tables["certificates"], live_date or st.day)
 
 
 def rest_deficit_by_crew(spark, root, today=None):
-    feeds = feeds_of(spark, root)
-    t = H.stored_tables(feeds)
-    return K.rest_deficit_by_crew(t["rest_hours_violations"], t["crew_members"], t["vessels"],
-                                  today or reporting_day(feeds))
+    st = load_state(spark, root)
+    t = st.tables
+    return K.rest_deficit_by_crew(t["rest_hours_violations"], t["crew_members"], t["vessels"], today or st.day)
 
 
 # --- report listings ----------------------------------------------------------
@@ -255,10 +245,9 @@ def latest_reading_by_name(spark, root):
 
 
 def report_rest_violations(spark, root, today=None):
-    feeds = feeds_of(spark, root)
-    t = H.stored_tables(feeds)
-    return P.report_rest_violations(t["rest_hours_violations"], t["crew_members"], t["vessels"],
-                                    today or reporting_day(feeds))
+    st = load_state(spark, root)
+    t = st.tables
+    return P.report_rest_violations(t["rest_hours_violations"], t["crew_members"], t["vessels"], today or st.day)
 
 
 def report_low_stock(spark, root):
@@ -277,14 +266,13 @@ def report_voyages(spark, root):
 
 
 def report_crew_contracts(spark, root, today=None):
-    feeds = feeds_of(spark, root)
-    t = H.stored_tables(feeds)
-    return P.report_crew_contracts(t["crew_members"], t["vessels"], today or reporting_day(feeds))
+    st = load_state(spark, root)
+    return P.report_crew_contracts(st.tables["crew_members"], st.tables["vessels"], today or st.day)
 
 
 def fleet_alert_feed(spark, root, today=None):
-    feeds = feeds_of(spark, root)
-    return P.fleet_alert_feed(H.stored_tables(feeds), today or reporting_day(feeds))
+    st = load_state(spark, root)
+    return P.fleet_alert_feed(st.tables, today or st.day)
 
 
 # --- scans ---------------------------------------------------------------------
@@ -318,9 +306,8 @@ def _store(spark, name: str) -> TableStore:
 
 
 def load_audit(spark, root):
-    from bosun.operators.quality import check_landings
-    feeds = feeds_of(spark, root)
-    return _store(spark, "audit").write("load_audit", H.load_audit(feeds, check_landings(feeds)))
+    st = load_state(spark, root)
+    return _store(spark, "audit").write("load_audit", H.load_audit(st.feeds, st.checked))
 
 
 def full_history_load(spark, root):
@@ -343,16 +330,17 @@ def resume_after_stop(spark, root, stop_after: int = 4):
 
 
 def dry_run_validation(spark, root):
+    """Counts of a full load computed from the checked landings; nothing is written."""
     from bosun.plans.loads import dry_run_validation as dry
     return dry(feeds_of(spark, root))
 
 
 def kpi_snapshot_refresh(spark, root, kpi_date=None):
     from bosun.plans.loads import STORED_TABLES, refresh_snapshot
-    feeds = feeds_of(spark, root)
-    day = kpi_date or reporting_day(feeds)
+    st = load_state(spark, root)
+    day = kpi_date or st.day
     store = _store(spark, "snapshot")
-    tables = H.stored_tables(feeds)
+    tables = st.tables
     for t in STORED_TABLES:
         store.write(t, tables[t])
     refresh_snapshot(store, day)
@@ -370,23 +358,20 @@ def daily_delta_load(spark, root, batch_id: int | None = None):
 
 
 def single_module_load(spark, root, entity: str = "certificates"):
+    from bosun.operators.tables import STORED_NAME
     from bosun.plans.loads import STORED_TABLES, single_module_load as load
-    feeds = feeds_of(spark, root)
+    st = load_state(spark, root)
     store = _store(spark, "module-load")
-    vessels = H.stored_tables(feeds)["vessels"]
-    store.write("vessels", vessels)
-    tables = H.stored_tables(feeds)
     for t in STORED_TABLES:
-        if t != "vessels":
-            store.write(t, tables[t])
-    return load(feeds, store, entity, reporting_day(feeds))
+        if t != STORED_NAME[entity]:
+            store.write(t, st.tables[t])
+    return load(st.feeds, store, entity, st.day)
 
 
 def cascade_delete(spark, root, vessel_id: str = "V0000002"):
     from bosun.plans.loads import STORED_TABLES, cascade_delete as delete
-    feeds = feeds_of(spark, root)
     store = _store(spark, "cascade")
-    tables = H.stored_tables(feeds)
+    tables = load_state(spark, root).tables
     for t in STORED_TABLES:
         store.write(t, tables[t])
     return delete(store, vessel_id)
@@ -394,7 +379,7 @@ def cascade_delete(spark, root, vessel_id: str = "V0000002"):
 
 def batch_change_summary(spark, root):
     from bosun.plans.loads import batch_change_summary as summary
-    return summary(feeds_of(spark, root))
+    return summary(load_state(spark, root).checked)
 
 
 def table_state_as_of_batch(spark, root, table: str = "crew_members", batch_id: int = 2026041503):

@@ -67,7 +67,8 @@ def full_history_load(feeds: dict[str, DataFrame], store: TableStore, kpi_date,
     Steps already recorded in the store are skipped, so running again after
     a stop finishes the load exactly as an uninterrupted run would.
     """
-    checked = check_landings(feeds)
+    from bosun.plans.state import materialise
+    checked = {e: materialise(df) for e, df in check_landings(feeds).items()}
     tables = H.stored_tables(feeds, checked)
     steps = [(t, (lambda t=t: store.write(t, tables[t]))) for t in STORED_TABLES]
     steps.append(("quarantine", lambda: store.write("quarantine", quarantine(checked))))
@@ -179,9 +180,10 @@ def cascade_delete(store: TableStore, vessel_id: str) -> DataFrame:
         counts, "table_name string, rows_before bigint, rows_deleted bigint, rows_detached bigint, rows_after bigint")
 
 
-def batch_change_summary(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Per (table, run): keys inserted, changed or re-sent unchanged by that run."""
-    checked = check_landings(feeds, entities=tuple(MERGED) + ("running_hours", "rest_hours"))
+def batch_change_summary(checked: dict[str, DataFrame]) -> DataFrame:
+    """Per (table, run): keys inserted, changed or re-sent unchanged by that run.
+
+    `checked` holds each entity's checked landings (`check_landings`)."""
     frames = []
     for entity, e in MERGED.items():
         rows = accepted(checked[entity])
