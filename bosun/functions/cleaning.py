@@ -1,7 +1,8 @@
 """Parsing dates, timestamps and numbers out of resolved JSON values.
 
 Sources write the same value in many ways; only well-formed values are
-accepted and everything else becomes NULL. All parsing stays in JVM expressions.
+accepted and everything else becomes NULL. All parsing stays in JVM
+expressions, built as SQL text over column names (see `fields`).
 """
 
 from __future__ import annotations
@@ -9,74 +10,76 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bosun.functions.fields import value_type
+from bosun.functions.fields import q
 
-_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
+_DATE_PREFIX = r"^\\d{4}-\\d{2}-\\d{2}"
 # yyyy-MM-dd, optionally 'T' or one space and HH:mm[:ss[.f{1,6}]], then
 # optionally Z or a ±HH:mm offset. No white space around it.
-_TS_RE = (r"^(\d{4})-(\d{2})-(\d{2})"
-          r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?$")
+_TS_RE = (r"^\\d{4}-\\d{2}-\\d{2}"
+          r"([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:\\d{2})?)?$")
 # An optionally signed decimal number with optional fraction and exponent,
 # white space allowed around it.
-_NUM_RE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_NUM_RE = r"^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*$"
 
 
-def _string_of(value: Column, vtype: Column | None = None) -> Column:
-    t = value_type(value) if vtype is None else vtype
-    return F.when(t == "string", F.try_variant_get(value, "$", "string"))
+def string_of_sql(value: str, vtype: str) -> str:
+    return f"CASE WHEN {q(vtype)} = 'string' THEN try_variant_get({q(value)}, '$', 'string') END"
 
 
-def parse_date_text(text: Column) -> Column:
+def date_text_sql(text: str) -> str:
     """Date written by the first 10 characters when they read yyyy-MM-dd with a
     real calendar date; whatever follows is ignored, no zone shift."""
-    head = F.substring(text, 1, 10)
-    return F.when(text.rlike(_DATE_PREFIX), F.try_to_date(head, "yyyy-MM-dd"))
+    return f"CASE WHEN {text} RLIKE '{_DATE_PREFIX}' THEN try_to_date(substr({text}, 1, 10), 'yyyy-MM-dd') END"
 
 
-def clean_date(value: Column, vtype: Column | None = None) -> Column:
+def timestamp_text_sql(text: str) -> str:
+    """UTC instant of an ISO timestamp text; no zone means UTC.
+
+    Once the shape is checked the parts sit at fixed positions, except the
+    fraction and the zone, which are read by their own patterns.
+    """
+    t = text
+    hh = f"CASE WHEN length({t}) >= 16 THEN try_cast(substr({t}, 12, 2) AS INT) ELSE 0 END"
+    mi = f"CASE WHEN length({t}) >= 16 THEN try_cast(substr({t}, 15, 2) AS INT) ELSE 0 END"
+    ss = f"CASE WHEN substr({t}, 17, 1) = ':' THEN substr({t}, 18, 2) ELSE '0' END"
+    frac = f"regexp_extract({t}, '\\\\.(\\\\d{{1,6}})', 1)"
+    sec = f"CAST(concat({ss}, '.', CASE WHEN {frac} = '' THEN '0' ELSE {frac} END) AS DECIMAL(8,6))"
+    zone = f"regexp_extract({t}, '([+-]\\\\d{{2}}:\\\\d{{2}})$', 1)"
+    offset_ok = f"({zone} = '' OR (try_cast(substr({zone}, 2, 2) AS INT) <= 23 AND try_cast(substr({zone}, 5, 2) AS INT) <= 59))"
+    valid = f"({hh}) <= 23 AND ({mi}) <= 59 AND try_cast({ss} AS INT) <= 59 AND {offset_ok}"
+    make = (f"try_make_timestamp(try_cast(substr({t}, 1, 4) AS INT), try_cast(substr({t}, 6, 2) AS INT), try_cast(substr({t}, 9, 2) AS INT), "
+            f"{hh}, {mi}, {sec}, CASE WHEN {zone} = '' THEN 'UTC' ELSE {zone} END)")
+    return f"CASE WHEN {t} RLIKE '{_TS_RE}' AND {valid} THEN {make} END"
+
+
+def numeric_text_sql(text: str) -> tuple[str, str]:
+    """(double, exact decimal(38,18)) SQL of a numeric text; NULL when not a finite number."""
+    core = f"regexp_replace({text}, '^\\\\s+|\\\\s+$', '')"
+    d = f"CASE WHEN {text} RLIKE '{_NUM_RE}' THEN try_cast({core} AS DOUBLE) END"
+    finite = f"CASE WHEN NOT isnan({d}) AND abs({d}) != double('inf') THEN {d} END"
+    exact = f"CASE WHEN ({finite}) IS NOT NULL THEN try_cast({core} AS DECIMAL(38,18)) END"
+    return finite, exact
+
+
+def parse_date_text(text: str) -> Column:
+    return F.expr(date_text_sql(q(text)))
+
+
+def parse_timestamp_text(text: str) -> Column:
+    return F.expr(timestamp_text_sql(q(text)))
+
+
+def clean_date(value: str, vtype: str) -> Column:
     """Calendar date of a resolved value; only strings can hold one."""
-    return parse_date_text(_string_of(value, vtype))
+    return F.expr(date_text_sql(f"({string_of_sql(value, vtype)})"))
 
 
-def parse_timestamp_text(text: Column) -> Column:
-    """UTC instant of an ISO timestamp text (see _TS_RE); no zone means UTC.
+def clean_timestamp(value: str, vtype: str) -> Column:
+    """UTC instant of a resolved value; only strings can hold one."""
+    return F.expr(timestamp_text_sql(f"({string_of_sql(value, vtype)})"))
 
-    Once the shape is checked, the parts sit at fixed positions except the
-    fraction and the zone, which are read from their own patterns.
-    """
-    ok = text.rlike(_TS_RE)
-    has_time = F.length(text) >= 16
-    has_sec = F.substring(text, 17, 1) == ":"
-    hh = F.when(has_time, F.substring(text, 12, 2).cast("int")).otherwise(F.lit(0))
-    mi = F.when(has_time, F.substring(text, 15, 2).cast("int")).otherwise(F.lit(0))
-    ss = F.when(has_sec, F.substring(text, 18, 2)).otherwise(F.lit("0"))
-    frac = F.regexp_extract(text, r"\.(\d{1,6})", 1)
-    sec = F.concat(ss, F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac)).cast("decimal(8,6)")
-    zone_text = F.regexp_extract(text, r"([+-]\d{2}:\d{2})$", 1)
-    zone = F.when(zone_text == "", F.lit("UTC")).otherwise(zone_text)
-    offset_ok = (zone_text == "") | ((F.substring(zone_text, 2, 2).cast("int") <= 23)
-                                     & (F.substring(zone_text, 5, 2).cast("int") <= 59))
-    ts = F.try_make_timestamp(F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int"),
-                              F.substring(text, 9, 2).cast("int"), hh, mi, sec, zone)
-    valid_time = (hh <= 23) & (mi <= 59) & (ss.cast("int") <= 59) & offset_ok
-    return F.when(ok, F.when(valid_time, ts))
-
-
-def clean_timestamp(value: Column, vtype: Column | None = None) -> Column:
-    return parse_timestamp_text(_string_of(value, vtype))
-
-
-def number_of_text(text: Column) -> tuple[Column, Column]:
-    """(double, exact decimal(38,18)) of a numeric text, NULL when not a finite number."""
-    ok = text.rlike(_NUM_RE)
-    core = F.regexp_replace(text, r"^\s+|\s+$", "")
-    d = F.when(ok, core.try_cast("double"))
-    d = F.when(~F.isnan(d) & (F.abs(d) != float("inf")), d)
-    exact = F.when(d.isNotNull(), core.try_cast("decimal(38,18)"))
-    return d, exact
-
-
-def clean_number(value: Column, vtype: Column | None = None) -> tuple[Column, Column]:
+
+def clean_number(value: str, vtype: str) -> tuple[Column, Column]:
     """(double, exact decimal) of a resolved value.
 
     JSON numbers are taken as they are, true is 1 and false 0, strings must
@@ -84,17 +87,17 @@ def clean_number(value: Column, vtype: Column | None = None) -> tuple[Column, Co
     exact decimal is NULL when the value is too large for decimal(38,18)
     while the double still reads it.
     """
-    t = value_type(value) if vtype is None else vtype
-    sd, sx = number_of_text(F.try_variant_get(value, "$", "string"))
-    nd = F.try_variant_get(value, "$", "double")
-    nd = F.when(~F.isnan(nd) & (F.abs(nd) != float("inf")), nd)
-    nx = F.try_variant_get(value, "$", "decimal(38,18)")
-    b = F.try_variant_get(value, "$", "boolean")
-    bd = F.when(b, F.lit(1.0)).otherwise(F.lit(0.0))
-    bx = F.when(b, F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,18)")
-    double = (F.when(t == "number", nd).when(t == "boolean", bd).when(t == "string", sd))
-    exact = (F.when(t == "number", nx).when(t == "boolean", bx).when(t == "string", sx))
-    return double, exact
+    v, t = q(value), q(vtype)
+    sd, sx = numeric_text_sql(f"try_variant_get({v}, '$', 'string')")
+    nd = f"try_variant_get({v}, '$', 'double')"
+    nd = f"CASE WHEN NOT isnan({nd}) AND abs({nd}) != double('inf') THEN {nd} END"
+    b = f"try_variant_get({v}, '$', 'boolean')"
+    double = (f"CASE {t} WHEN 'number' THEN {nd} WHEN 'boolean' THEN CASE WHEN {b} THEN 1D ELSE 0D END "
+              f"WHEN 'string' THEN {sd} END")
+    exact = (f"CASE {t} WHEN 'number' THEN try_variant_get({v}, '$', 'decimal(38,18)') "
+             f"WHEN 'boolean' THEN CAST(CASE WHEN {b} THEN 1 ELSE 0 END AS DECIMAL(38,18)) "
+             f"WHEN 'string' THEN {sx} END")
+    return F.expr(double), F.expr(exact)
 
 
 def round_to(exact: Column, double: Column, precision: int, scale: int) -> tuple[Column, Column]:

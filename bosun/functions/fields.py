@@ -4,6 +4,11 @@ A field takes the first alias key that exists with a non-null value. Keys match
 exactly and case-sensitively, so `id` and `Id` stay apart; `''`, `0` and
 `false` count as present. Everything here is a VARIANT path lookup evaluated
 inside the JVM.
+
+Each helper has two forms: `*_sql` builds Spark SQL text over column names
+(one expression parse per column, cheap to build), and the plain form returns
+that text as a Column. Arguments name columns: `value` a VARIANT column,
+`vtype` the matching value-type column (see `value_type`).
 """
 
 from __future__ import annotations
@@ -12,95 +17,115 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _path(key: str) -> str:
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+    escaped = key.replace("\\", "\\\\").replace("'", "\\'").replace('"', '\\"')
+    return f"'$[\"{escaped}\"]'"
 
 
-def _get(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, _path(key), "variant")
+def get_sql(v: str, key: str) -> str:
+    return f"try_variant_get({q(v)}, {_path(key)}, 'variant')"
 
 
-def present(value: Column) -> Column:
-    """True when a looked-up value exists and is not JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def present_sql(expr: str) -> str:
+    return f"({expr} IS NOT NULL AND NOT is_variant_null({expr}))"
 
 
-def resolve(v: Column, alias_list: list[str]) -> Column:
-    """Struct(alias, value) of the first alias present with a non-null value, else NULL."""
-    branches = None
+def resolve_sql(v: str, alias_list: list[str], part: str = "value") -> str:
+    """First alias present with a non-null value: its value, alias name, or struct of both."""
+    branches = []
     for key in alias_list:
-        val = _get(v, key)
-        hit = F.struct(F.lit(key).alias("alias"), val.alias("value"))
-        branches = (F.when(present(val), hit) if branches is None
-                    else branches.when(present(val), hit))
-    return branches
-
-
-def value_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'object' or 'array' of a non-null VARIANT value."""
-    sch = F.schema_of_variant(value)
-    return (F.when(value.isNull() | (sch == "VOID"), F.lit(None).cast("string"))
-            .when(sch == "STRING", F.lit("string"))
-            .when(sch == "BOOLEAN", F.lit("boolean"))
-            .when(sch.startswith("OBJECT"), F.lit("object"))
-            .when(sch.startswith("ARRAY"), F.lit("array"))
-            .otherwise(F.lit("number")))
-
-
-def _strip_zeros(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-
-
-def number_text(value: Column) -> Column:
-    """Integral numbers as plain digits, others as their shortest plain decimal text."""
-    sch = F.schema_of_variant(value)  # DOUBLE, BIGINT or DECIMAL for numbers
-    as_string = F.try_variant_get(value, "$", "string")
-    d = F.try_variant_get(value, "$", "double")
-    integral = d.try_cast("decimal(38,0)")
-    # Doubles print in Java's shortest round-trip form; scientific notation is
-    # rewritten as a plain decimal.
-    plain = F.when(as_string.rlike("[eE]"),
-                   _strip_zeros(as_string.try_cast("decimal(38,19)").try_cast("string")))
-    double_text = (F.when(F.isnan(d) | (F.abs(d) == float("inf")), as_string)
-                   .when((d == F.floor(d)) & integral.isNotNull(), integral.cast("string"))
-                   .otherwise(F.coalesce(plain, as_string)))
-    return F.when(sch.isin("DOUBLE", "FLOAT"), double_text).otherwise(as_string)
-
-
-def value_text(value: Column, vtype: Column | None = None) -> Column:
-    """Text of a resolved value: strings unchanged, numbers as plain text,
-    booleans 'true'/'false', objects and arrays as compact JSON."""
-    t = value_type(value) if vtype is None else vtype
-    return (F.when(t == "string", F.try_variant_get(value, "$", "string"))
-            .when(t == "number", number_text(value))
-            .when(t == "boolean", F.try_variant_get(value, "$", "string"))
-            .when(t.isin("object", "array"), F.to_json(value)))
-
-
-def key_problem(value: Column, vtype: Column | None = None) -> Column:
+        g = get_sql(v, key)
+        lit = "'" + key.replace("'", "\\'") + "'"
+        out = {"value": g, "alias": lit,
+               "struct": f"named_struct('alias', {lit}, 'value', {g})"}[part]
+        branches.append(f"WHEN {present_sql(g)} THEN {out}")
+    return "CASE " + " ".join(branches) + " END"
+
+
+def resolve(v: str, alias_list: list[str]) -> Column:
+    """Struct(alias, value) of the first alias present with a non-null value, else NULL."""
+    return F.expr(resolve_sql(v, alias_list, "struct"))
+
+
+def value_type_sql(value: str) -> str:
+    x = q(value)
+    return (f"CASE WHEN {x} IS NULL THEN NULL ELSE CASE substr(schema_of_variant({x}), 1, 3) "
+            "WHEN 'VOI' THEN NULL WHEN 'STR' THEN 'string' WHEN 'BOO' THEN 'boolean' "
+            "WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array' ELSE 'number' END END")
+
+
+def value_type(value: str) -> Column:
+    """'string', 'number', 'boolean', 'object' or 'array' of a VARIANT value; NULL for null."""
+    return F.expr(value_type_sql(value))
+
+
+def _string(value: str) -> str:
+    return f"try_variant_get({q(value)}, '$', 'string')"
+
+
+def _double(value: str) -> str:
+    return f"try_variant_get({q(value)}, '$', 'double')"
+
+
+def number_text_sql(value: str) -> str:
+    """Integral numbers as plain digits, others as their shortest plain decimal text.
+
+    Doubles print in Java's shortest round-trip form; scientific notation is
+    rewritten as plain decimal text. Decimal and integer values print as such.
+    """
+    s, d = _string(value), _double(value)
+    plain = (f"regexp_replace(regexp_replace(CAST(try_cast({s} AS DECIMAL(38,19)) AS STRING), "
+             r"'(\\.\\d*?)0+$', '$1'), '\\.$', '')")
+    double_text = (f"CASE WHEN isnan({d}) OR abs({d}) = double('inf') THEN {s} "
+                   f"WHEN {d} = floor({d}) AND try_cast({d} AS DECIMAL(38,0)) IS NOT NULL "
+                   f"THEN CAST(try_cast({d} AS DECIMAL(38,0)) AS STRING) "
+                   f"WHEN {s} RLIKE '[eE]' THEN coalesce({plain}, {s}) ELSE {s} END")
+    return (f"CASE WHEN schema_of_variant({q(value)}) IN ('DOUBLE', 'FLOAT') THEN {double_text} "
+            f"ELSE {s} END")
+
+
+def value_text_sql(value: str, vtype: str) -> str:
+    t = q(vtype)
+    return (f"CASE {t} WHEN 'string' THEN {_string(value)} WHEN 'number' THEN {number_text_sql(value)} "
+            f"WHEN 'boolean' THEN {_string(value)} WHEN 'object' THEN to_json({q(value)}) "
+            f"WHEN 'array' THEN to_json({q(value)}) END")
+
+
+def value_text(value: str, vtype: str) -> Column:
+    """Text of a value: strings unchanged, numbers as plain text, booleans
+    'true'/'false', objects and arrays as compact JSON."""
+    return F.expr(value_text_sql(value, vtype))
+
+
+def key_problem_sql(value: str, vtype: str) -> str:
+    t = q(vtype)
+    return (f"CASE WHEN {q(value)} IS NULL OR {t} IS NULL THEN 'missing' "
+            f"WHEN {t} = 'string' AND {_string(value)} = '' THEN 'empty' "
+            f"WHEN {t} = 'number' AND {_double(value)} = 0 THEN 'zero' "
+            f"WHEN {t} = 'boolean' AND NOT try_variant_get({q(value)}, '$', 'boolean') THEN 'zero' END")
+
+
+def key_problem(value: str, vtype: str) -> Column:
     """Why a resolved identifier is unusable: 'missing', 'empty', 'zero', or NULL when usable."""
-    t = value_type(value) if vtype is None else vtype
-    return (F.when(value.isNull(), F.lit("missing"))
-            .when((t == "string") & (F.try_variant_get(value, "$", "string") == ""), F.lit("empty"))
-            .when((t == "number") & (F.try_variant_get(value, "$", "double") == 0), F.lit("zero"))
-            .when((t == "boolean") & ~F.try_variant_get(value, "$", "boolean"), F.lit("zero")))
+    return F.expr(key_problem_sql(value, vtype))
 
 
-def truthy_text(value: Column, vtype: Column | None = None) -> Column:
+def truthy_text(value: str, vtype: str) -> Column:
     """Text of a value that is present and truthy (not '', 0 or false), else NULL."""
-    return F.when(key_problem(value, vtype).isNull(), value_text(value, vtype))
+    return F.expr(f"CASE WHEN ({key_problem_sql(value, vtype)}) IS NULL THEN {value_text_sql(value, vtype)} END")
 
 
-def truthiness(value: Column, vtype: Column | None = None) -> Column:
+def truthiness(value: str, vtype: str) -> Column:
     """Truth value of a JSON value: a string is true unless empty, a number
     unless zero, an object or array unless empty; absent or null is false."""
-    t = value_type(value) if vtype is None else vtype
-    empty_container = F.to_json(value).isin("{}", "[]")
-    return (F.when(value.isNull() | t.isNull(), F.lit(False))
-            .when(t == "boolean", F.try_variant_get(value, "$", "boolean"))
-            .when(t == "string", F.try_variant_get(value, "$", "string") != "")
-            .when(t == "number", F.try_variant_get(value, "$", "double") != 0)
-            .otherwise(~empty_container))
-
-
+    t = q(vtype)
+    return F.expr(f"CASE WHEN {t} IS NULL THEN false "
+                  f"WHEN {t} = 'boolean' THEN try_variant_get({q(value)}, '$', 'boolean') "
+                  f"WHEN {t} = 'string' THEN {_string(value)} != '' "
+                  f"WHEN {t} = 'number' THEN {_double(value)} != 0 "
+                  f"ELSE to_json({q(value)}) NOT IN ('{{}}', '[]') END")

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bosun import params
-from bosun.functions.cleaning import clean_number, number_of_text, parse_date_text, parse_timestamp_text
-from bosun.functions.fields import key_problem, resolve
-from bosun.operators.normalize import evaluate_once, field_col, resolved_records, type_col
-from bosun.functions.fields import value_text
+from bosun.functions.cleaning import clean_number, parse_date_text, parse_timestamp_text
+from bosun.functions.fields import key_problem, value_text
+from bosun.operators.normalize import alias_col, field_col, resolved_records, type_col
 from bosun.sources.feeds import parse_landings
 
 
@@ -60,14 +59,15 @@ def alias_values(feeds: dict[str, DataFrame], fields: dict[str, list[str]] | Non
             groups = [g for g in groups if g in fields.get(feed, [])]
             if not groups:
                 continue
-        rec = resolved_records(df, feed, with_alias=True)
+        alias_groups = [g for g in params.ALIASES[feed] if g[0] in groups]
+        rec = resolved_records(df, feed, with_alias=True, groups=alias_groups)
         items = [F.struct(F.lit(g).alias("field"),
-                          F.col(field_col(g))["alias"].alias("alias"),
-                          F.col(field_col(g))["value"].alias("value"),
+                          F.col(alias_col(g)).alias("alias"),
+                          F.col(field_col(g)).alias("value"),
                           F.col(type_col(g)).alias("value_type")) for g in groups]
         long = rec.select(F.lit(feed).alias("feed"), "_seq", "_batch_id", F.inline(F.array(*items)))
         long = long.where(F.col("alias").isNotNull())
-        frames.append(long.withColumn("value_text", value_text(F.col("value"), F.col("value_type"))))
+        frames.append(long.withColumn("value_text", value_text("value", "value_type")))
     return _union(frames)
 
 
@@ -84,10 +84,10 @@ def drop_missing_key(feeds: dict[str, DataFrame]) -> DataFrame:
     for feed, df in feeds.items():
         if feed not in params.ID_FIELD:
             continue
-        p = evaluate_once(parse_landings(df).select(
-            "_seq", "_batch_id", "_kind",
-            resolve(F.col("_v"), params.aliases(feed, params.ID_FIELD[feed]))["value"].alias("_id")))
-        reason = F.when(F.col("_kind") != "object", F.lit("not_object")).otherwise(key_problem(F.col("_id")))
+        field = params.ID_FIELD[feed]
+        p = resolved_records(df, feed, objects_only=False, groups=[params.aliases(feed, field)])
+        reason = (F.when(F.col("_kind") != "object", F.lit("not_object"))
+                  .otherwise(key_problem(field_col(field), type_col(field))))
         frames.append(p.select(F.lit(feed).alias("feed"), "_seq", "_batch_id", reason.alias("reason"))
                       .where(F.col("reason").isNotNull()))
     return _union(frames).dropDuplicates(["feed", "_seq"])
@@ -100,7 +100,7 @@ def _only(feeds: dict[str, DataFrame], spec: dict[str, list[str]]) -> dict[str,
 def clean_dates(feeds: dict[str, DataFrame]) -> DataFrame:
     """Every present date field parsed to a calendar date (NULL when unreadable)."""
     long = alias_values(_only(feeds, params.DATE_FIELDS), params.DATE_FIELDS)
-    parsed = F.when(F.col("value_type") == "string", parse_date_text(F.col("value_text")))
+    parsed = F.when(F.col("value_type") == "string", parse_date_text("value_text"))
     return (long.select("feed", "_seq", "field", F.col("value_text").alias("raw_text"), parsed.alias("parsed"))
             .dropDuplicates(["feed", "_seq", "field"]))
 
@@ -108,7 +108,7 @@ def clean_dates(feeds: dict[str, DataFrame]) -> DataFrame:
 def clean_timestamps(feeds: dict[str, DataFrame]) -> DataFrame:
     """Every present timestamp field parsed to a UTC instant (NULL when unreadable)."""
     long = alias_values(_only(feeds, params.TIMESTAMP_FIELDS), params.TIMESTAMP_FIELDS)
-    parsed = F.when(F.col("value_type") == "string", parse_timestamp_text(F.col("value_text")))
+    parsed = F.when(F.col("value_type") == "string", parse_timestamp_text("value_text"))
     return (long.select("feed", "_seq", "field", F.col("value_text").alias("raw_text"), parsed.alias("parsed"))
             .dropDuplicates(["feed", "_seq", "field"]))
 
@@ -116,7 +116,7 @@ def clean_timestamps(feeds: dict[str, DataFrame]) -> DataFrame:
 def clean_numbers(feeds: dict[str, DataFrame]) -> DataFrame:
     """Every present numeric field parsed to a finite double (NULL when unreadable)."""
     long = alias_values(_only(feeds, params.NUMBER_FIELDS), params.NUMBER_FIELDS)
-    double, _ = clean_number(F.col("value"), F.col("value_type"))
+    double, _ = clean_number("value", "value_type")
     return (long.select("feed", "_seq", "field", "value_type", F.col("value_text").alias("raw_text"),
                         double.alias("parsed"))
             .dropDuplicates(["feed", "_seq", "field"]))

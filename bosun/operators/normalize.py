@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bosun import params
 from bosun.functions import rules
 from bosun.functions.cleaning import clean_date, clean_number, clean_timestamp, round_to
-from bosun.functions.fields import key_problem, resolve, truthiness, truthy_text, value_text, value_type
+from bosun.functions.fields import key_problem, resolve_sql, truthiness, truthy_text, value_text, value_type_sql
 from bosun.sources.feeds import parse_landings, run_start
 
 
@@ -28,24 +28,30 @@ def field_col(field: str) -> str:
     return f"_f_{field}"
 
 
-def resolved_records(landed: DataFrame, feed: str, with_alias: bool = False) -> DataFrame:
-    """Object landings of a feed with one VARIANT column per alias group.
+def resolved_records(landed: DataFrame, feed: str, with_alias: bool = False,
+                     objects_only: bool = True, groups: list[list[str]] | None = None) -> DataFrame:
+    """Landings of a feed with one VARIANT column per alias group.
 
     Columns `_f_<field>` hold the resolved value (NULL when no alias is
-    present); with `with_alias`, they hold struct(alias, value).
+    present), `_t_<field>` its value type and, with `with_alias`,
+    `_a_<field>` the alias used. Only JSON-object landings are kept unless
+    `objects_only` is False.
     """
     df = parse_landings(landed)
     cols, types = [], []
-    for group in params.ALIASES[feed]:
-        r = resolve(F.col("_v"), group)
-        name = field_col(group[0])
-        cols.append((r if with_alias else r["value"]).alias(name))
-        value = F.col(name)["value"] if with_alias else F.col(name)
-        types.append(value_type(value).alias(type_col(group[0])))
+    for group in groups or params.ALIASES[feed]:
+        cols.append(F.expr(resolve_sql("_v", group)).alias(field_col(group[0])))
+        if with_alias:
+            cols.append(F.expr(resolve_sql("_v", group, "alias")).alias(alias_col(group[0])))
+        types.append(F.expr(value_type_sql(field_col(group[0]))).alias(type_col(group[0])))
     # Types are computed in a second projection, and the barrier keeps later
     # filters from being inlined into the parse, so each payload is parsed once.
     resolved = evaluate_once(df.select("*", *cols).select("*", *types))
-    return resolved.where(F.col("_kind") == "object")
+    return resolved.where(F.col("_kind") == "object") if objects_only else resolved
+
+
+def alias_col(field: str) -> str:
+    return f"_a_{field}"
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:
@@ -71,19 +77,19 @@ def _t(field: str) -> Column:
 
 
 def _text(field: str) -> Column:
-    return value_text(_f(field), _t(field))
+    return value_text(field_col(field), type_col(field))
 
 
 def _date(field: str) -> Column:
-    return clean_date(_f(field), _t(field))
+    return clean_date(field_col(field), type_col(field))
 
 
 def _ts(field: str) -> Column:
-    return clean_timestamp(_f(field), _t(field))
+    return clean_timestamp(field_col(field), type_col(field))
 
 
 def _num(field: str) -> tuple[Column, Column]:
-    return clean_number(_f(field), _t(field))
+    return clean_number(field_col(field), type_col(field))
 
 
 def _as_of(as_of) -> Column:
@@ -91,7 +97,7 @@ def _as_of(as_of) -> Column:
 
 
 def _id_ok(field: str) -> Column:
-    return key_problem(_f(field), _t(field)).isNull()
+    return key_problem(field_col(field), type_col(field)).isNull()
 
 
 def _finish(df: DataFrame, columns: list[Column], keep_overflow: bool) -> DataFrame:
@@ -122,7 +128,7 @@ def normalize_components(landed: DataFrame, as_of=None, keep_overflow: bool = Fa
         _text("name").alias("name"),
         _text("code").alias("code"),
         _text("type").alias("component_type"),
-        truthiness(_f("isCounter"), _t("isCounter")).alias("is_counter"),
+        truthiness(field_col("isCounter"), type_col("isCounter")).alias("is_counter"),
     ], keep_overflow)
 
 
@@ -152,7 +158,7 @@ def normalize_maintenance_jobs(landed: DataFrame, as_of=None, keep_overflow: boo
     today = F.to_date(_as_of(as_of))
     return _finish(df, [
         _text("jobId").alias("job_id"),
-        F.coalesce(truthy_text(_f("componentId"), _t("componentId")), F.lit("")).alias("component_id"),
+        F.coalesce(truthy_text(field_col("componentId"), type_col("componentId")), F.lit("")).alias("component_id"),
         F.col("_vessel_id").alias("vessel_id"),
         _text("name").alias("job_name"),
         rules.job_status(F.col("_source"), F.col("_closed"), F.col("_due"), today).alias("status"),
@@ -171,7 +177,7 @@ def normalize_certificates(landed: DataFrame, as_of=None, keep_overflow: bool =
     return _finish(df, [
         _text("certificateId").alias("cert_id"),
         F.col("_vessel_id").alias("vessel_id"),
-        truthy_text(_f("crewMemberId"), _t("crewMemberId")).alias("crew_member_id"),
+        truthy_text(field_col("crewMemberId"), type_col("crewMemberId")).alias("crew_member_id"),
         _text("type").alias("cert_type"),
         _text("name").alias("cert_name"),
         _date("issueDate").alias("issued_at"),
@@ -184,10 +190,8 @@ def normalize_certificates(landed: DataFrame, as_of=None, keep_overflow: bool =
 def contract_lookups(contracts: DataFrame) -> DataFrame:
     """The contract look-up of each (crew member, load run): its highest `_seq`
     landing; a payload that is not an object means no contract."""
-    parsed = parse_landings(contracts)
-    start = resolve(F.col("_v"), params.aliases("contract_feed", "startDate"))["value"]
-    end = resolve(F.col("_v"), params.aliases("contract_feed", "endDate"))["value"]
-    rec = F.struct(F.col("_seq"), clean_date(start).alias("start"), clean_date(end).alias("end"))
+    parsed = resolved_records(contracts, "contract_feed", objects_only=False)
+    rec = F.struct(F.col("_seq"), _date("startDate").alias("start"), _date("endDate").alias("end"))
     return (parsed.groupBy("_crew_member_id", "_batch_id")
             .agg(F.max_by(rec, F.col("_seq")).alias("_contract"))
             .select(F.col("_crew_member_id").alias("_c_member"),
@@ -205,7 +209,7 @@ def normalize_crew(landed: DataFrame, contracts: DataFrame, as_of=None,
     df = df.withColumn("_overflow", F.lit(False))
     return _finish(df, [
         F.col("_member").alias("crew_member_id"),
-        truthy_text(_f("vesselId"), _t("vesselId")).alias("vessel_id"),
+        truthy_text(field_col("vesselId"), type_col("vesselId")).alias("vessel_id"),
         _text("firstName").alias("first_name"),
         _text("lastName").alias("last_name"),
         _text("rank").alias("rank"),

@@ -35,11 +35,11 @@ def event_dates(feeds: dict[str, DataFrame]) -> DataFrame:
         if where is not None:
             r = r.where(where)
         return r.select(F.lit(feed).alias("feed"), "_seq", "_batch_id", expr.alias("event_date"))
-    ts = lambda f: F.to_date(clean_timestamp(F.col(N.field_col(f)), F.col(N.type_col(f))))
+    ts = lambda f: F.to_date(clean_timestamp(N.field_col(f), N.type_col(f)))
     frames = [
         dated("hours_feed", ts("date")),
         dated("job_feed", ts("closedDate"), F.col("_source") == "history"),
-        dated("rest_feed", clean_date(F.col(N.field_col("date")), F.col(N.type_col("date")))),
+        dated("rest_feed", clean_date(N.field_col("date"), N.type_col("date"))),
         dated("voyage_feed", ts("departureDate")),
     ]
     return _union(frames).where(F.col("event_date").isNotNull())

@@ -17,7 +17,7 @@ def _duck(root):
     return con
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "../odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_payload_shapes_match_reference_sql(spark, data_dir, folder):
     root = os.path.normpath(os.path.join(data_dir, folder))
     ours = sorted(tuple(r) for r in parse_landed_payloads(read_feeds(spark, root)).collect())
