@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bosun.session import ensure_checkpoint_dir
+
 DEFAULT_SLICE_ROWS = 250_000
 
 
@@ -77,6 +79,10 @@ def fill_once_predecessors(df: DataFrame, key: str, ts: str, batch: str, value:
         found = found | (lk.isNotNull() & (lk["b"] <= F.col("_fill_at")))
     d = (d.withColumn("_fill_value", pick).withColumn("_found", found)
           .drop(*[f"_l{k}" for k in range(1, lags + 1)], "_min_in", "_min_carry", "_slice"))
+    # Written once as a reliable checkpoint: both the check for open rows and
+    # the final result read it, instead of recomputing the windows.
+    ensure_checkpoint_dir(d.sparkSession)
+    d = d.checkpoint(eager=True)
     resolved = d.where(F.col("_fill_at").isNull() | F.col("_found"))
     pending = d.where(F.col("_fill_at").isNotNull() & ~F.col("_found"))
     if pending.isEmpty():

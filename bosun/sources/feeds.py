@@ -24,13 +24,13 @@ def feed_path(root: str, feed: str) -> str:
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Scan one landed feed; columns are pruned later by Catalyst.
 
-    A feed stored as fewer file splits than the cluster has cores (one large
-    row group, say) is spread over all cores before the JSON parse, which is
-    the costly step; feeds already split that finely are read as they are.
+    A feed stored in fewer files than the cluster has cores (one file with
+    one row group, say) is spread over all cores before the JSON parse, which
+    is the costly step; feeds landed as many files are read as they are.
     """
     df = spark.read.parquet(feed_path(root, feed))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         df = df.repartition(cores)
     return df
 
