@@ -168,3 +168,64 @@ def rest_deficit_by_crew(violations: DataFrame, crew: DataFrame, vessels: DataFr
     return (j.groupBy(rules.full_name(F.col("first_name"), F.col("last_name")).alias("crew_name"), "vessel_name")
             .agg(F.count(F.lit(1)).alias("violations"),
                  F.sum("deficit_hours").cast("double").alias("total_deficit")))
+
+
+def kpi_vessel_direct(feeds: dict[str, DataFrame], as_of) -> DataFrame:
+    """The per-vessel KPI row straight from the feeds, without stored tables.
+
+    Direct-mode definitions: each record's latest landing is its current
+    state, statuses are computed at `as_of`, and no constraint check applies.
+    Hours are the vessel's highest reading; 7-day hours sum recomputed deltas
+    since midnight seven days back; certificates expiring within 30 days
+    include the 7-day ones; crew count needs a contract end date; open QHSE
+    reports exclude due-soon ones; rest violations cover the last seven days.
+    """
+    from bosun.operators import merge
+    from bosun.operators.tables import normalised
+
+    day = _day(as_of)
+    stamp = _dt.datetime.combine(day, _dt.time())
+    current = {e: merge.upsert(normalised(e, feeds, as_of=stamp), e)
+               for e in ("vessels", "maintenance_jobs", "certificates", "crew_members", "parts", "qhse_reports")}
+    readings = (normalised("running_hours", feeds, as_of=stamp).where(F.col("recorded_at").isNotNull())
+                .groupBy("component_id", "recorded_at")
+                .agg(F.min_by(F.struct("vessel_id", "hours_value"), F.struct("_batch_id", "_seq")).alias("_r"))
+                .select("component_id", "recorded_at", "_r.vessel_id", "_r.hours_value"))
+    since = F.lit(_dt.datetime.combine(day - _dt.timedelta(days=params.HOURS_WINDOW_DAYS), _dt.time()))
+    recent = deltas_since(readings, since)
+    violations = (normalised("rest_hours", feeds, as_of=stamp)
+                  .where(F.col("period_date") >= F.lit(day - _dt.timedelta(days=params.LOOKBACK_DAYS)))
+                  .groupBy("crew_member_id", "period_date").agg(F.count(F.lit(1)).alias("_n"))
+                  .join(current["crew_members"].select("crew_member_id", F.col("vessel_id").alias("_cv")),
+                        "crew_member_id"))
+    certs = current["certificates"]
+    days = F.col("days_until_expiry")
+    crew = current["crew_members"]
+    parts_of = [
+        _measures(readings, F.col("vessel_id"), hours_total=F.col("hours_value").cast("decimal(38,2)")),
+        _measures(recent, F.col("vessel_id"), hours_7d=F.col("delta").cast("decimal(38,2)")),
+        _measures(current["maintenance_jobs"], F.col("vessel_id"),
+                  jobs_open=_flag(F.col("status") == "open"), jobs_overdue=_flag(F.col("status") == "overdue")),
+        _measures(certs, F.col("vessel_id"), certs_valid=_flag(F.col("status") == "valid"),
+                  certs_expiring_30d=_flag(days.between(0, params.CERT_WARNING_DAYS)),
+                  certs_expiring_7d=_flag(days.between(0, params.CERT_CRITICAL_DAYS)),
+                  certs_expired=_flag(F.col("status") == "expired")),
+        _measures(violations, F.col("_cv"), rest_violations_30d=F.lit(1).cast("bigint")),
+        _measures(crew.where(F.col("contract_end").isNotNull()), F.col("vessel_id"),
+                  crew_onboard=F.lit(1).cast("bigint")),
+        _measures(current["parts"], F.col("vessel_id"), parts_below_min=_flag(F.col("below_minimum"))),
+        _measures(current["qhse_reports"], F.col("vessel_id"), qhse_open=_flag(F.col("status") == "open"),
+                  qhse_overdue=_flag(F.col("status") == "overdue")),
+    ]
+    facts = parts_of[0]
+    for p in parts_of[1:]:
+        facts = facts.unionByName(p)
+    per_vessel = facts.where(F.col("vessel_id").isNotNull()).groupBy("vessel_id").agg(
+        F.max("hours_total").alias("hours_total"), F.sum("hours_7d").alias("hours_7d"),
+        *[F.sum(m).alias(m) for m in COUNT_MEASURES])
+    vessels = current["vessels"].select("vessel_id", F.col("name").alias("vessel_name"))
+    return vessels.join(per_vessel, "vessel_id", "left").select(
+        "vessel_id", "vessel_name", F.lit(day).alias("kpi_date"),
+        F.coalesce(F.col("hours_total"), F.lit(0)).cast("double").alias("engine_hours_total"),
+        F.coalesce(F.col("hours_7d"), F.lit(0)).cast("double").alias("engine_hours_last_7d"),
+        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in COUNT_MEASURES])

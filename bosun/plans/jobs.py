@@ -385,3 +385,9 @@ def batch_change_summary(spark, root):
 def table_state_as_of_batch(spark, root, table: str = "crew_members", batch_id: int = 2026041503):
     from bosun.plans.loads import table_state_as_of_batch as state
     return state(feeds_of(spark, root), table, batch_id)
+
+
+def kpi_vessel_direct(spark, root, as_of=None):
+    """Per-vessel KPI row straight from the feeds, under the direct-mode definitions."""
+    feeds = feeds_of(spark, root)
+    return K.kpi_vessel_direct(feeds, as_of or reporting_day(feeds))
