@@ -19,7 +19,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-# Reference SQL (DuckDB) for payload shapes: the same rules stated with
+# Cross-check SQL (DuckDB) for payload shapes: the same rules stated with
 # DuckDB's own JSON reader, one SELECT per landed feed.
 PAYLOAD_SHAPES_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{feed}' AS feed, _seq, min(_batch_id) AS _batch_id,

@@ -1,4 +1,4 @@
-"""Queries compared with reference SQL run by DuckDB over the same tables."""
+"""Queries compared with cross-check SQL run by DuckDB over the same tables."""
 
 import os
 
@@ -18,7 +18,7 @@ def _duck(root):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_payload_shapes_match_reference_sql(spark, data_dir, folder):
+def test_payload_shapes_match_duckdb_sql(spark, data_dir, folder):
     root = os.path.normpath(os.path.join(data_dir, folder))
     ours = sorted(tuple(r) for r in parse_landed_payloads(read_feeds(spark, root)).collect())
     theirs = sorted(tuple(r) for r in _duck(root).execute(PAYLOAD_SHAPES_SQL).fetchall())
