@@ -229,15 +229,15 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < _ANCHOR:
         raise ValueError(f"a window has {_ANCHOR} words at least")
     ensure_checkpoint_dir(documents.sparkSession)
-    texts = documents.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"),
-                             F.struct("*").alias("row"))
-    plain = texts.select("doc", "text")
-    anchored = plain.mapInArrow(partial(_anchored, window=window), "anchor long, passage long, doc long, known boolean")
+    others = {c: f"other{i}" for i, c in enumerate(documents.columns) if c not in ("doc_id", "text")}
+    texts = documents.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text", *(F.col(f"`{c}`").alias(o) for c, o in others.items()))
+    anchored = texts.select("doc", "text").mapInArrow(partial(_anchored, window=window), "anchor long, passage long, doc long, known boolean")
     of_anchor = Window.partitionBy("anchor")
     shared = (anchored.withColumn("least", F.min("doc").over(of_anchor)).withColumn("most", F.max("doc").over(of_anchor))
               .where("(known or least < most) and passage != 0").select("passage", "doc").checkpoint())
     wanted = shared.groupBy("passage").agg(F.min("doc").alias("doc")).groupBy("doc").agg(F.collect_list("passage").alias("passages"))
-    passages = plain.join(wanted, "doc").mapInArrow(partial(_read_passages, window=window),
+    # Both joins read the same columns of the documents, so that Spark shuffles these once.
+    passages = texts.join(wanted, "doc").mapInArrow(partial(_read_passages, window=window),
                                                     "anchor long, passage long, doc long, words string")
     owners = (passages.repartition("anchor").sortWithinPartitions("anchor", "passage")
               .mapInArrow(partial(_search, window=window), "passage long, earliest array<long>"))
@@ -245,7 +245,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     found = (shared.join(owners, "passage").select("doc", F.struct("passage", bits.alias("bits")).alias("found"))
              .where("found.bits != 0").groupBy("doc").agg(F.collect_list("found").alias("found")))
     left = texts.join(found, "doc", "left").withColumn("left", _without(F.col("text"), F.col("found"), window))
-    return left.select("row", "left.*")
+    columns = {"doc_id": F.nullif("doc", F.lit(_LAST)), "text": F.col("text")} | {c: F.col(o) for c, o in others.items()}
+    return left.select(F.struct(*(columns[c].alias(c) for c in documents.columns)).alias("row"), "left.*")
 
 
 def deduplicate_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

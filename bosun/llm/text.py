@@ -13,10 +13,11 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES[_SPACE] = 0
 _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -61,12 +62,12 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         first = last
 
 
-def find_words(chunk: Chunk) -> Words:
+def find_words(chunk: Chunk, separators: np.ndarray = SPACE) -> Words:
     data, offsets = chunk.data, chunk.offsets
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(len(offsets), np.int64))
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     opens, closes = np.ones(len(data), bool), np.ones(len(data), bool)
     opens[1:] = ~inside[:-1]
     closes[:-1] = ~inside[1:]
@@ -83,15 +84,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(chunk: Chunk, words: Words, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each word; with `lower`, A-Z count as a-z."""
-    if not len(words.start):
+def hash_runs(data: np.ndarray, first: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """A 64-bit hash of each run of bytes that begins at `first` (from 0) and ends where the next begins.
+    `values` has an odd number for each byte, or 0 for bytes that don't count."""
+    if not len(first):
         return np.zeros(0, np.uint64)
-    data, first = chunk.data[words.start[0]:], words.start - words.start[0]
     place = np.arange(len(data)) - np.repeat(first, np.diff(np.append(first, len(data))))
     powers = np.cumprod(np.full(int(place.max()) + 1, _BASE), dtype=np.uint64)
-    values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data] * powers[place]
-    return mix(np.add.reduceat(values, first))
+    return mix(np.add.reduceat(values[data] * powers[place], first))
+
+
+def hash_words(chunk: Chunk, words: Words, lower: bool = False, separators: np.ndarray = SPACE) -> np.ndarray:
+    """A 64-bit hash of each word; with `lower`, A-Z count as a-z."""
+    if not len(words.start):
+        return np.zeros(0, np.uint64)
+    values = np.where(separators, np.uint64(0), _LOWER_VALUES if lower else _BYTE_VALUES)
+    return hash_runs(chunk.data[words.start[0]:], words.start - words.start[0], values)
 
 
 def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:

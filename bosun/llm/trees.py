@@ -33,7 +33,7 @@ def fit(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, rate: flo
         least: float = 8.0, ridge: float = 2.0) -> Trees:
     """Fits trees to logistic loss. `least`: the least sum of second derivatives in a child.
     With no rows, every score is one half; with one class, it is near that class."""
-    x, y = np.asarray(x, float).reshape(len(y), -1), np.asarray(y, float)
+    x, y = np.asarray(x, float), np.asarray(y, float)
     width = max(1, x.shape[1])
     inner, leaves = 2**depth - 1, 2**depth
     rate_of_ones = (y.sum() + 1) / (len(y) + 2)
