@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bosun.functions import rules
-from bosun.operators.sequence import fill_once_predecessors
+from bosun.operators.sequence import fill_once
 from bosun.operators.tables import MERGED, arrival_order
 
 
@@ -64,16 +64,15 @@ def append_rest_violations(accepted_violations: DataFrame) -> DataFrame:
     return append_first(accepted_violations, ["crew_member_id", "period_date"], cols).select(*cols)
 
 
-def append_running_hours(accepted_readings: DataFrame, slice_rows: int | None = None) -> DataFrame:
+def append_running_hours(accepted_readings: DataFrame) -> DataFrame:
     """Stored readings with deltas filled once per load run.
 
     The first landing per (component, time) is stored; after each run, every
     stored reading without a delta that has an earlier stored reading gets its
-    hours minus the latest earlier one's; filled deltas never change.
+    hours minus the latest earlier one's; filled deltas never change. A delta
+    too large for its column stays NULL and is tried again after later runs.
     """
     cols = ["component_id", "recorded_at", "vessel_id", "hours_value"]
     stored = append_first(accepted_readings, ["component_id", "recorded_at"], cols)
-    kw = {} if slice_rows is None else {"target_rows": slice_rows}
-    filled = fill_once_predecessors(stored, "component_id", "recorded_at", "_insert_batch", "hours_value", **kw)
-    delta = (F.col("hours_value") - F.col("_fill_value")).try_cast("decimal(8,2)")
-    return filled.select(*cols, delta.alias("delta_hours"))
+    filled = fill_once(stored, "component_id", "recorded_at", "_insert_batch", "hours_value", "decimal(8,2)")
+    return filled.select(*cols, F.col("_delta").alias("delta_hours"))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bosun.operators.sequence import DEFAULT_SLICE_ROWS, with_previous
+from bosun.operators.sequence import with_previous
 
 
-def running_hours_delta(stored: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+def running_hours_delta(stored: DataFrame) -> DataFrame:
     """Every stored reading's increase over its component's previous reading
     (by time, whatever the vessel); NULL for the first; resets go negative."""
     seq = with_previous(stored.select("component_id", "recorded_at", "vessel_id", "hours_value"),
-                        "component_id", "recorded_at", ["hours_value"], target_rows=slice_rows)
+                        "component_id", "recorded_at", ["hours_value"])
     delta = (F.col("hours_value").cast("decimal(11,2)") - F.col("_prev.hours_value")).cast("decimal(11,2)")
     return seq.select("component_id", "recorded_at", "vessel_id", "hours_value", delta.alias("delta"))
 
@@ -24,7 +24,7 @@ def latest_reading(stored: DataFrame) -> DataFrame:
     return last.select("vessel_id", "component_id", "_r.recorded_at", "_r.hours_value")
 
 
-def deltas_since(stored: DataFrame, start, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+def deltas_since(stored: DataFrame, start) -> DataFrame:
     """Recomputed deltas of the readings recorded at or after `start` only.
 
     The ordered look-back runs over the recent readings plus, per component,
@@ -38,16 +38,15 @@ def deltas_since(stored: DataFrame, start, slice_rows: int = DEFAULT_SLICE_ROWS)
               .agg(F.max_by(F.struct("recorded_at", "vessel_id", "hours_value"), F.col("recorded_at")).alias("_r"))
               .select("component_id", "_r.recorded_at", "_r.vessel_id", "_r.hours_value",
                       F.lit(False).alias("_recent")))
-    seq = with_previous(recent.unionByName(before), "component_id", "recorded_at", ["hours_value"],
-                        target_rows=slice_rows)
+    seq = with_previous(recent.unionByName(before), "component_id", "recorded_at", ["hours_value"])
     delta = (F.col("hours_value").cast("decimal(11,2)") - F.col("_prev.hours_value")).cast("decimal(11,2)")
     return seq.where(F.col("_recent")).select("component_id", "recorded_at", "vessel_id", "hours_value",
                                                delta.alias("delta"))
 
 
-def stale_delta_report(stored: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+def stale_delta_report(stored: DataFrame) -> DataFrame:
     """Stored deltas that differ from freshly recomputed ones (a NULL on one side counts)."""
-    fresh = running_hours_delta(stored, slice_rows).select("component_id", "recorded_at",
+    fresh = running_hours_delta(stored).select("component_id", "recorded_at",
                                                             F.col("delta").alias("recomputed_delta"))
     j = stored.join(fresh, ["component_id", "recorded_at"])
     differs = ~F.col("delta_hours").eqNullSafe(F.col("recomputed_delta"))
@@ -57,8 +56,7 @@ def stale_delta_report(stored: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS)
         (F.col("delta_hours") - F.col("recomputed_delta")).cast("decimal(12,2)").alias("difference"))
 
 
-def running_rate_quantiles(stored: DataFrame, components: DataFrame, accuracy: int = 10_000,
-                           slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+def running_rate_quantiles(stored: DataFrame, components: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 of hourly running rates per component type.
 
     rate = delta / hours since the predecessor, for non-negative deltas with a
@@ -66,7 +64,7 @@ def running_rate_quantiles(stored: DataFrame, components: DataFrame, accuracy: i
     sketches, so no group is gathered in one place.
     """
     seq = with_previous(stored.select("component_id", "recorded_at", "vessel_id", "hours_value"),
-                        "component_id", "recorded_at", ["hours_value"], target_rows=slice_rows)
+                        "component_id", "recorded_at", ["hours_value"])
     delta = F.col("hours_value") - F.col("_prev.hours_value")
     elapsed_h = (F.unix_micros("recorded_at") - F.unix_micros(F.col("_prev.recorded_at"))) / F.lit(3.6e9)
     rates = (seq.where(F.col("_prev").isNotNull() & (delta >= 0) & (elapsed_h > 0))

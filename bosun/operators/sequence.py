@@ -1,10 +1,9 @@
 """Ordered look-backs within a key (e.g. a component's readings by time) that
 stay balanced when one key holds a large share of all rows.
 
-Each key's time range is cut into slices of about `target_rows` rows (from the
-key's row count and time span), windows run per (key, slice), and the rows at
-a slice start take their predecessor from a small per-slice summary. A hot key
-is thus spread over many tasks, while ordinary keys stay in one slice.
+Windows run per key and calendar month. A month's first row takes its
+predecessor from a summary with one row per key and month. A key with a long
+or dense history is thus spread over many tasks, whatever the span of its times.
 """
 
 from __future__ import annotations
@@ -14,109 +13,77 @@ from pyspark.sql import functions as F
 
 from bosun.session import ensure_checkpoint_dir
 
-DEFAULT_SLICE_ROWS = 250_000
+NEAREST = 4
 
 
-def add_slices(df: DataFrame, key: str, order_us: str, target_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
-    """Add `_slice`: the row's time slice within its key (slices hold ~target_rows rows)."""
-    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(order_us).alias("_lo"),
-                                F.max(order_us).alias("_hi"))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n")))
-    stats = stats.select(key, "_lo", width.alias("_width"))
-    sliced = df.join(stats, key)
-    return (sliced.withColumn("_slice", F.floor((F.col(order_us) - F.col("_lo")) / F.col("_width")))
-            .drop("_lo", "_width"))
+def _month(ts: str) -> Column:
+    return (F.year(ts) * 12 + F.month(ts)).alias("_month")
 
 
-def with_previous(df: DataFrame, key: str, ts: str, cols: list[str],
-                  target_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+def with_previous(df: DataFrame, key: str, ts: str, cols: list[str]) -> DataFrame:
     """Add `_prev`: struct(ts, *cols) of the row with the latest earlier `ts`
     within the same key, NULL for the key's first row. `ts` must be unique per key."""
-    d = add_slices(df.withColumn("_o", F.unix_micros(F.col(ts))), key, "_o", target_rows)
-    rec = F.struct(F.col(ts), *[F.col(c) for c in cols])
-    w = Window.partitionBy(key, "_slice").orderBy("_o")
-    d = d.withColumn("_lag", F.lag(rec).over(w))
-    last = d.groupBy(key, "_slice").agg(F.max_by(rec, F.col("_o")).alias("_last"))
-    ws = Window.partitionBy(key).orderBy("_slice")
-    carry = last.select(key, "_slice", F.lag("_last").over(ws).alias("_carry"))
-    d = d.join(carry, [key, "_slice"], "left")
-    return d.withColumn("_prev", F.coalesce("_lag", "_carry")).drop("_lag", "_carry", "_slice", "_o")
+    d = df.withColumn("_month", _month(ts))
+    row = F.struct(ts, *cols)
+    d = d.withColumn("_lag", F.lag(row).over(Window.partitionBy(key, "_month").orderBy(ts)))
+    last = d.groupBy(key, "_month").agg(F.max_by(row, F.col(ts)).alias("_last"))
+    carry = last.select(key, "_month", F.lag("_last").over(Window.partitionBy(key).orderBy("_month")).alias("_carry"))
+    d = d.join(carry, [key, "_month"], "left")
+    return d.withColumn("_prev", F.coalesce("_lag", "_carry")).drop("_lag", "_carry", "_month")
 
 
-def fill_once_predecessors(df: DataFrame, key: str, ts: str, batch: str, value: str,
-                           lags: int = 4, target_rows: int = DEFAULT_SLICE_ROWS,
-                           first_width_us: int = 86_400_000_000) -> DataFrame:
-    """Predecessor value as a store filled once per load run would record it.
+def fill_once(df: DataFrame, key: str, ts: str, batch: str, value: str, kind: str) -> DataFrame:
+    """Add `_delta` as a store that fills it once, after each load run, would hold it.
 
-    Rows are inserted at run `batch`; after each run, every row without a
-    delta that has an earlier stored row takes the latest earlier row stored
-    at that moment. So a row's delta is fixed at run B = max(batch, m), where
-    m is the earliest run that stored any earlier row, against the latest
-    earlier row whose batch <= B. Adds `_fill_value` (NULL when the row never
-    gets one). Rows whose answer is not among the few nearest earlier rows
-    are resolved exactly by widening time-bucketed look-ups.
-    """
-    d = add_slices(df.withColumn("_o", F.unix_micros(F.col(ts))), key, "_o", target_rows)
-    w = Window.partitionBy(key, "_slice").orderBy("_o")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_min_in", F.min(batch).over(before))
-    for k in range(1, lags + 1):
-        d = d.withColumn(f"_l{k}", F.lag(F.struct(F.col(batch).alias("b"), F.col(value).alias("v")), k).over(w))
-    summary = d.groupBy(key, "_slice").agg(F.min(batch).alias("_smin"))
-    ws = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(key, "_slice", F.min("_smin").over(ws).alias("_min_carry"))
-    d = d.join(summary, [key, "_slice"], "left")
-    m = F.least(F.col("_min_in"), F.col("_min_carry"))
-    d = d.withColumn("_fill_at", F.when(m.isNotNull(), F.greatest(F.col(batch), m)))
-    pick: Column | None = None
-    for k in range(lags, 0, -1):
-        lk = F.col(f"_l{k}")
-        hit = lk.isNotNull() & (lk["b"] <= F.col("_fill_at"))
-        pick = F.when(hit, lk["v"]) if pick is None else F.when(hit, lk["v"]).otherwise(pick)
-    found = F.lit(False)
-    for k in range(1, lags + 1):
-        lk = F.col(f"_l{k}")
-        found = found | (lk.isNotNull() & (lk["b"] <= F.col("_fill_at")))
-    d = (d.withColumn("_fill_value", pick).withColumn("_found", found)
-          .drop(*[f"_l{k}" for k in range(1, lags + 1)], "_min_in", "_min_carry", "_slice"))
-    # Written once as a reliable checkpoint: both the check for open rows and
-    # the final result read it, instead of recomputing the windows.
+    Rows are stored by run `batch`. After each run every row without a delta
+    takes its `value` less that of the latest earlier row stored by then, if
+    there is one and the difference fits into the type `kind`. It keeps what
+    it has taken; a difference that doesn't fit is tried again after the next
+    runs. `ts` must be unique per key."""
+    d = df.withColumn("_month", _month(ts))
+    months = Window.partitionBy(key, "_month").orderBy(ts)
+    d = d.withColumn("_least", F.min(batch).over(months.rowsBetween(Window.unboundedPreceding, -1)))
+    for k in range(1, NEAREST + 1):
+        d = d.withColumn(f"_near{k}", F.lag(F.struct(F.col(batch).alias("run"), F.col(value).alias("value")), k).over(months))
+    before = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    carry = d.groupBy(key, "_month").agg(F.min(batch).alias("_first")).select(key, "_month", F.min("_first").over(before).alias("_carry"))
+    d = d.join(carry, [key, "_month"], "left")
+    # The run after which the row first has an earlier one; NULL if it never has.
+    earliest = F.least("_least", "_carry")
+    d = d.withColumn("_run", F.when(earliest.isNotNull(), F.greatest(batch, earliest)))
+    near = F.lit(None).cast(d.schema[value].dataType)
+    for k in range(NEAREST, 0, -1):
+        near = F.when(F.col(f"_near{k}.run") <= F.col("_run"), F.col(f"_near{k}.value")).otherwise(near)
+    d = d.withColumn("_delta", (F.col(value) - near).try_cast(kind))
+    d = d.drop("_least", "_carry", *[f"_near{k}" for k in range(1, NEAREST + 1)])
     ensure_checkpoint_dir(d.sparkSession)
-    d = d.checkpoint(eager=True)
-    resolved = d.where(F.col("_fill_at").isNull() | F.col("_found"))
-    pending = d.where(F.col("_fill_at").isNotNull() & ~F.col("_found"))
-    if pending.isEmpty():
-        return resolved.drop("_found", "_fill_at", "_o")
-    exact = _latest_within(pending, df, key, ts, batch, value, first_width_us)
-    return resolved.unionByName(exact).drop("_found", "_fill_at", "_o")
+    d = d.checkpoint()
+    open_row = F.col("_run").isNotNull() & F.col("_delta").isNull()
+    found = _first_that_fits(d.where(open_row), d, key, ts, batch, value, kind)
+    d = d.join(found, [key, ts], "left").withColumn("_delta", F.coalesce("_delta", "_found"))
+    return d.drop("_found", "_run", "_month")
 
 
-def _latest_within(pending: DataFrame, rows: DataFrame, key: str, ts: str, batch: str, value: str,
-                   width_us: int) -> DataFrame:
-    """Exact predecessor search for the few rows the nearest-row look-back left open:
-    the latest earlier row of the key with batch <= `_fill_at`, looked up in
-    time buckets of growing width so that each search touches a bounded range."""
-    cand = rows.select(F.col(key).alias("_ck"), F.unix_micros(F.col(ts)).alias("_co"),
-                       F.col(batch).alias("_cb"), F.col(value).alias("_cv"))
-    done = []
-    open_rows = pending
-    while True:
-        qb = open_rows.withColumn("_bucket", F.explode(F.sequence(
-            F.floor((F.col("_o") - F.lit(width_us)) / F.lit(width_us)), F.floor(F.col("_o") / F.lit(width_us)))))
-        cb = cand.withColumn("_bucket", F.floor(F.col("_co") / F.lit(width_us)))
-        pairs = qb.join(cb, (qb[key] == cb["_ck"]) & (qb["_bucket"] == cb["_bucket"]))
-        pairs = pairs.where((F.col("_co") < F.col("_o")) & (F.col("_co") >= F.col("_o") - F.lit(width_us))
-                            & (F.col("_cb") <= F.col("_fill_at")))
-        best = pairs.groupBy(key, "_o").agg(F.max_by(F.col("_cv"), F.col("_co")).alias("_best"))
-        hit = open_rows.join(best, [key, "_o"]).withColumn("_fill_value", F.col("_best")).drop("_best")
-        done.append(hit)
-        open_rows = open_rows.join(best.select(key, "_o"), [key, "_o"], "left_anti")
-        if open_rows.isEmpty():
-            break
-        width_us *= 8
-        if width_us > 10**17:  # wider than any time span: every open row has an answer by now
-            raise RuntimeError("predecessor search did not converge")
-    out = done[0]
-    for h in done[1:]:
-        out = out.unionByName(h)
-    return out
+def _first_that_fits(open_rows: DataFrame, rows: DataFrame, key: str, ts: str, batch: str, value: str, kind: str) -> DataFrame:
+    """The lasting delta of rows whose nearest neighbours didn't settle it: key, `ts`, `_found`.
+
+    For each run, a row looks up the latest earlier row that the run stored:
+    on its own day among the rows themselves, before that in summaries by day
+    and by month. A search thus meets one row for each run and day of its
+    month and each run and month before, however dense the readings are."""
+    last = F.max_by(F.struct(F.col(ts).alias("ts"), F.col(value).alias("value")), F.col(ts)).alias("last")
+    rows = rows.select(F.col(key).alias("_key"), F.col("_month").alias("_in"), F.to_date(ts).alias("_day"), F.col(batch).alias("_stored"), ts, value)
+    days = rows.groupBy("_key", "_in", "_day", "_stored").agg(last)
+    months = days.groupBy("_key", "_in", "_stored").agg(F.max_by("last", "last.ts").alias("last"))
+    single = rows.select("_key", "_day", "_stored", F.struct(F.col(ts).alias("ts"), F.col(value).alias("value")).alias("last"))
+    asked = open_rows.select(key, ts, "_month", F.to_date(ts).alias("_on"), F.col(batch).alias("_own"), F.col(value).alias("_value"))
+    same = asked[key] == F.col("_key")
+    met = (asked.join(single, same & (F.col("_on") == F.col("_day")) & (F.col("last.ts") < F.col(ts))).drop("_day")
+           .unionByName(asked.join(days, same & (F.col("_month") == F.col("_in")) & (F.col("_day") < F.col("_on"))).drop("_in", "_day"))
+           .unionByName(asked.join(months, same & (F.col("_in") < F.col("_month"))).drop("_in")))
+    run = F.greatest("_own", "_stored")
+    of_row = Window.partitionBy(key, ts).orderBy("_at")
+    met = met.groupBy(key, ts, "_value", run.alias("_at")).agg(F.max_by("last", "last.ts").alias("last"))
+    met = met.withColumn("_latest", F.max("last").over(of_row))
+    fits = (F.col("_value") - F.col("_latest.value")).try_cast(kind)
+    return met.withColumn("_fits", fits).where("_fits is not null").groupBy(key, ts).agg(F.min_by("_fits", "_at").alias("_found"))

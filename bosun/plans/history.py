@@ -24,12 +24,11 @@ def restrict(feeds: dict[str, DataFrame], max_batch: int | None = None,
     return out
 
 
-def stored_tables(feeds: dict[str, DataFrame], checked: dict[str, DataFrame] | None = None,
-                  slice_rows: int | None = None) -> dict[str, DataFrame]:
+def stored_tables(feeds: dict[str, DataFrame], checked: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The ten stored tables after loading every landing of `feeds` in arrival order."""
     checked = checked or check_landings(feeds)
     out = {e: merge.upsert(accepted(checked[e]), e) for e in MERGED}
-    out["running_hours_snapshots"] = merge.append_running_hours(accepted(checked["running_hours"]), slice_rows)
+    out["running_hours_snapshots"] = merge.append_running_hours(accepted(checked["running_hours"]))
     out["rest_hours_violations"] = merge.append_rest_violations(accepted(checked["rest_hours"]))
     return out
 

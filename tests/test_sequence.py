@@ -17,11 +17,15 @@ def _readings(seed, components=3, n=60, batches=8):
     for c in range(components):
         # one busy component and some sparse ones
         count = n if c == 0 else n // 6
+        days = 40 if seed % 2 else 5 * 365
         for i in range(count):
             seq += 1
-            t = T0 + dt.timedelta(hours=rnd.randint(0, 24 * 40))
+            t = T0 + dt.timedelta(hours=rnd.randint(0, 24 * days))
             batch = rnd.randint(1, batches)
-            rows.append((f"C{c}", t, "V1", Decimal(rnd.randint(0, 500000)) / 100, batch, seq))
+            hours = rnd.choice([0, 5000, 99999999, -99999999] if rnd.random() < 0.2 else [rnd.randint(0, 500000)])
+            rows.append((f"C{c}", t, "V1", Decimal(hours) / 100, batch, seq))
+    if seed % 2 == 0:
+        rows.append(("C1", dt.datetime(1, 1, 2), "V1", Decimal("3.00"), 2, seq + 7))
     # repeated keys: a later landing of an existing (component, time)
     rows.append((rows[0][0], rows[0][1], "V1", Decimal("1.00"), rows[0][4] + 1, seq + 1))
     return rows
@@ -37,7 +41,8 @@ def _replay(rows):
             if rec["delta"] is None:
                 earlier = [k for k in stored if k[0] == comp and k[1] < t]
                 if earlier:
-                    rec["delta"] = rec["hours"] - stored[max(earlier, key=lambda k: k[1])]["hours"]
+                    delta = rec["hours"] - stored[max(earlier, key=lambda k: k[1])]["hours"]
+                    rec["delta"] = delta if abs(delta) < 1_000_000 else None
     return {k: v["delta"] for k, v in stored.items()}
 
 
@@ -47,25 +52,18 @@ def _frame(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_fill_once_matches_replay(spark, monkeypatch):
-    from bosun.operators import sequence
-    original = sequence.fill_once_predecessors
-
-    def small(*a, **kw):
-        kw.update(lags=2, target_rows=7)
-        return original(*a, **kw)
-    monkeypatch.setattr(merge, "fill_once_predecessors", small)
-    for seed in (1, 2, 3):
+def test_fill_once_matches_replay(spark):
+    for seed in (1, 2, 3, 4):
         rows = _readings(seed)
         got = {(r["component_id"], r["recorded_at"]): r["delta_hours"]
                for r in merge.append_running_hours(_frame(spark, rows)).collect()}
         assert got == _replay(rows)
 
 
-def test_previous_row_across_slices(spark):
+def test_previous_row_over_long_histories(spark):
     rows = _readings(7)
     df = _frame(spark, rows).dropDuplicates(["component_id", "recorded_at"])
-    got = with_previous(df, "component_id", "recorded_at", ["hours_value"], target_rows=5).collect()
+    got = with_previous(df, "component_id", "recorded_at", ["hours_value"]).collect()
     by_comp = {}
     for r in df.collect():
         by_comp.setdefault(r["component_id"], []).append(r["recorded_at"])
@@ -78,7 +76,7 @@ def test_previous_row_across_slices(spark):
 def test_recomputed_deltas_telescope(spark):
     rows = _readings(11)
     stored = _frame(spark, rows).dropDuplicates(["component_id", "recorded_at"]).drop("_batch_id", "_seq")
-    deltas = running_hours_delta(stored, slice_rows=4).collect()
+    deltas = running_hours_delta(stored).collect()
     for comp in {r["component_id"] for r in deltas}:
         mine = sorted((r for r in deltas if r["component_id"] == comp), key=lambda r: r["recorded_at"])
         assert sum(r["delta"] for r in mine if r["delta"] is not None) == mine[-1]["hours_value"] - mine[0]["hours_value"]
