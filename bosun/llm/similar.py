@@ -232,3 +232,25 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
 def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups all documents by 4-word shingles at a similarity of 0.85."""
     return similar_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of similar ones, with all its columns: the one with the smallest id.
+
+    A null id counts as the largest. Of rows that share id and text one stays. Documents without
+    words are similar to none, so all of them stay."""
+    last = F.lit(2**63 - 1)
+    given = documents.columns
+    rows = documents.select(F.struct("*").alias("row"), text_id(F.col("text")).alias("node"), F.coalesce("doc_id", last).alias("doc"),
+                            F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False)).alias("worded"))
+    grouped = rows.where("worded").select("node", "doc").join(similar_texts(documents, n, percent), "node", "left")
+    first = (grouped.groupBy(F.coalesce("component", "node")).agg(F.min(F.struct("doc", "node")).alias("first"))
+             .select("first.node", "first.doc", F.lit(True).alias("stays")))
+    copies = Window.partitionBy("node", "doc").orderBy("worded")
+    kept = rows.where("worded").join(first, ["node", "doc"]).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return kept.select("row").union(rows.where("not worded").select("row")).select(*(F.col(f"row.`{c}`") for c in given))
+
+
+def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group that 5-word shingles join at a similarity of 0.8."""
+    return keep_one_of_each(docs)

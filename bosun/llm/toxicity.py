@@ -179,7 +179,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None
     """Lexicon and trees trained on `labels.toxic` of at most `rows` documents whose `doc_id` meets `usable`."""
     texts = labelled_texts(documents, labels, "toxic", F.lit(True) if usable is None else usable, rows)
     lexicon = learn_lexicon(texts)
-    return lexicon, trees.fit(*collect_features(texts, lambda column: clause_weights(column, lexicon)), depth=3, least=1.0)
+    return lexicon, trees.fit(*collect_features(texts, lambda column: clause_weights(column, lexicon)), depth=3)
 
 
 def toxicity_score(text: Column, model: tuple[Lexicon, trees.Trees]) -> Column:

@@ -30,7 +30,7 @@ class Trees(NamedTuple):
 
 
 def fit(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.15, bins: int = 64,
-        least: float = 8.0, ridge: float = 2.0) -> Trees:
+        least: float = 1.0, ridge: float = 2.0) -> Trees:
     """Fits trees to logistic loss. `least`: the least sum of second derivatives in a child.
     With no rows, every score is one half; with one class, it is near that class."""
     x, y = np.asarray(x, float), np.asarray(y, float)
