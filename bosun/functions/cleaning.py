@@ -16,7 +16,7 @@ _DATE_PREFIX = r"^\\d{4}-\\d{2}-\\d{2}"
 # yyyy-MM-dd, optionally 'T' or one space and HH:mm[:ss[.f{1,6}]], then
 # optionally Z or a ±HH:mm offset. No white space around it.
 _TS_RE = (r"^\\d{4}-\\d{2}-\\d{2}"
-          r"([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:\\d{2})?)?$")
+          r"([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:\\d{2})?)?\\z")
 # An optionally signed decimal number with optional fraction and exponent,
 # white space allowed around it.
 _NUM_RE = r"^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*$"

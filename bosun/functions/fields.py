@@ -75,18 +75,20 @@ def _double(value: str) -> str:
 def number_text_sql(value: str) -> str:
     """Integral numbers as plain digits, others as their shortest plain decimal text.
 
-    Doubles print in Java's shortest round-trip form; scientific notation is
-    rewritten as plain decimal text. Decimal and integer values print as such.
+    Doubles print in Java's shortest round-trip form, `d.dddEn` when they are
+    very large or small; its digits are then moved to where the exponent says.
     """
-    s, d = _string(value), _double(value)
-    plain = (f"regexp_replace(regexp_replace(CAST(try_cast({s} AS DECIMAL(38,19)) AS STRING), "
-             r"'(\\.\\d*?)0+$', '$1'), '\\.$', '')")
-    double_text = (f"CASE WHEN isnan({d}) OR abs({d}) = double('inf') THEN {s} "
-                   f"WHEN {d} = floor({d}) AND try_cast({d} AS DECIMAL(38,0)) IS NOT NULL "
-                   f"THEN CAST(try_cast({d} AS DECIMAL(38,0)) AS STRING) "
-                   f"WHEN {s} RLIKE '[eE]' THEN coalesce({plain}, {s}) ELSE {s} END")
-    return (f"CASE WHEN schema_of_variant({q(value)}) IN ('DOUBLE', 'FLOAT') THEN {double_text} "
-            f"ELSE {s} END")
+    s = _string(value)
+    plain = f"regexp_replace({s}, '\\\\.0$', '')"
+    parts = (f"named_struct('sign', if({s} LIKE '-%', '-', ''), 'first', regexp_extract({s}, '([0-9])\\\\.', 1), "
+             f"'rest', regexp_replace(regexp_extract({s}, '\\\\.([0-9]+)E', 1), '^0$', ''), "
+             f"'e', CAST(regexp_extract({s}, 'E(-?[0-9]+)', 1) AS INT))")
+    moved = ("p.sign || CASE WHEN p.e < 0 THEN '0.' || repeat('0', -p.e - 1) || p.first || p.rest "
+             "WHEN length(p.rest) <= p.e THEN p.first || rpad(p.rest, p.e, '0') "
+             "ELSE p.first || left(p.rest, p.e) || '.' || substr(p.rest, p.e + 1) END")
+    far = f"element_at(transform(array({parts}), p -> {moved}), 1)"
+    return (f"CASE WHEN schema_of_variant({q(value)}) IN ('DOUBLE', 'FLOAT') THEN "
+            f"CASE WHEN {s} LIKE '%E%' THEN {far} ELSE {plain} END ELSE {s} END")
 
 
 def value_text_sql(value: str, vtype: str) -> str:

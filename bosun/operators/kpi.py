@@ -98,8 +98,7 @@ def fleet_summary(kpi: DataFrame) -> DataFrame:
     s = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     return kpi.agg(
         F.count(F.lit(1)).alias("vessels"),
-        F.coalesce(F.sum(F.col("engine_hours_total").cast("decimal(38,2)")), F.lit(0)).cast("decimal(38,0)")
-        .cast("bigint").alias("engine_hours"),
+        F.coalesce(F.sum(F.col("engine_hours_total").cast("decimal(38,2)")), F.lit(0)).cast("bigint").alias("engine_hours"),
         s("jobs_overdue").alias("jobs_overdue"), s("certs_expired").alias("certs_expired"),
         (s("certs_expiring_7d") + s("certs_expired")).alias("certs_critical"),
         s("rest_violations_30d").alias("rest_violations_30d"), s("qhse_overdue").alias("qhse_overdue"),

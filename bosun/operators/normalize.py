@@ -219,6 +219,14 @@ def normalize_crew(landed: DataFrame, contracts: DataFrame, as_of=None,
     ], keep_overflow)
 
 
+def recorded_rest_days(landed: DataFrame) -> DataFrame:
+    """The days for which a crew member has a readable rest record, compliant or not, once each."""
+    df = resolved_records(landed, "rest_feed").where(_id_ok("crewMemberId"))
+    days = df.where(_num("restHours")[0].isNotNull()).select(
+        _text("crewMemberId").alias("crew_member_id"), _date("date").alias("period_date"))
+    return days.dropna().distinct()
+
+
 def detect_rest_violations(landed: DataFrame, as_of=None, keep_overflow: bool = False,
                            min_rest: str = params.MIN_REST_HOURS) -> DataFrame:
     """Daily rest records below the minimum, each judged alone, with a severity."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bosun.operators.tables import ENTITY_ORDER, MERGED, normalised
+from bosun.operators.tables import ENTITY_ORDER, MERGED, OnDemand, normalised
 
 
 def _rule(cond: Column, name: str) -> Column:
@@ -41,52 +41,42 @@ def _fk_broken(df: DataFrame, parents: DataFrame, col: str, parent_key: str) ->
     return joined, broken
 
 
-def check_landings(feeds: dict[str, DataFrame], as_of=None, entities=ENTITY_ORDER,
-                   stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Normalised landings of every entity with `_rules`, the array of rules each breaks.
+PARENTS = {"vessels": (), "components": ("vessels",), "crew_members": ("vessels",), "running_hours": ("vessels", "components"),
+           "rest_hours": ("crew_members",)}
+_PARENT_KEY = {"vessels": ("vessel_id", "vessel_fk"), "components": ("component_id", "component_fk"), "crew_members": ("crew_member_id", "crew_fk")}
+_REQUIRED = {"running_hours": "recorded_at", "rest_hours": "period_date"}
+
+
+def check_entity(entity: str, feeds: dict[str, DataFrame], checked: dict[str, DataFrame], as_of=None,
+                 stored: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Normalised landings of one entity with `_rules`, the array of rules each breaks.
 
-    Overflowing landings are included (the normalisers would drop them), with
-    the 'overflow' rule. `as_of` None freezes statuses at each landing's run.
-    `stored` gives the tables of earlier loads, whose ids count as parents.
+    `checked` has its parents' checked landings. Overflowing landings are
+    included (the normalisers would drop them), with the 'overflow' rule.
+    `as_of` None freezes statuses at each landing's run. `stored` gives the
+    tables of earlier loads, whose ids count as parents.
     """
-    stored = stored or {}
-    out: dict[str, DataFrame] = {}
-    vessels = normalised("vessels", feeds, as_of, keep_overflow=True)
-    out["vessels"] = vessels.withColumn("_rules", _rules(_rule(F.col("_overflow"), "overflow"))).drop("_overflow")
-    vessel_first = first_accepted(out["vessels"], "vessel_id", stored.get("vessels"))
-
-    def vessel_checked(entity: str, extra: list[Column] | None = None, parents=None) -> DataFrame:
-        df = normalised(entity, feeds, as_of, keep_overflow=True)
-        df, broken = _fk_broken(df, vessel_first, "vessel_id", "vessel_id")
-        rules = [_rule(F.col("_overflow"), "overflow"), _rule(broken, "vessel_fk")] + (extra or [])
-        return df.withColumn("_rules", _rules(*rules)).drop("_overflow", "_p_vessel_id", "_first_batch")
-
-    needed = set(entities) | {"components", "crew_members"}
-    if "components" in needed:
-        out["components"] = vessel_checked("components")
-    if "crew_members" in needed:
-        out["crew_members"] = vessel_checked("crew_members")
-    for entity in ("maintenance_jobs", "certificates", "voyages", "parts", "qhse_reports"):
-        if entity in needed:
-            out[entity] = vessel_checked(entity)
-    if "running_hours" in needed:
-        comp_first = first_accepted(out["components"], "component_id", stored.get("components"))
-        df = normalised("running_hours", feeds, as_of, keep_overflow=True)
-        df, vbroken = _fk_broken(df, vessel_first, "vessel_id", "vessel_id")
-        df = df.withColumn("_vfk", vbroken).drop("_p_vessel_id", "_first_batch")
-        df, cbroken = _fk_broken(df, comp_first, "component_id", "component_id")
-        cbroken = cbroken | F.col("component_id").isNull()
-        out["running_hours"] = df.withColumn("_rules", _rules(
-            _rule(F.col("_overflow"), "overflow"), _rule(F.col("recorded_at").isNull(), "not_null"),
-            _rule(F.col("_vfk"), "vessel_fk"), _rule(cbroken, "component_fk"))
-        ).drop("_overflow", "_vfk", "_p_component_id", "_first_batch")
-    if "rest_hours" in needed:
-        crew_first = first_accepted(out["crew_members"], "crew_member_id", stored.get("crew_members"))
-        df = normalised("rest_hours", feeds, as_of, keep_overflow=True)
-        df, broken = _fk_broken(df, crew_first, "crew_member_id", "crew_member_id")
-        out["rest_hours"] = df.withColumn("_rules", _rules(
-            _rule(F.col("_overflow"), "overflow"), _rule(F.col("period_date").isNull(), "not_null"),
-            _rule(broken, "crew_fk"))).drop("_overflow", "_p_crew_member_id", "_first_batch")
+    df = normalised(entity, feeds, as_of, keep_overflow=True)
+    rules = [_rule(F.col("_overflow"), "overflow")]
+    if entity in _REQUIRED:
+        rules.append(_rule(F.col(_REQUIRED[entity]).isNull(), "not_null"))
+    helpers = ["_overflow"]
+    for parent in PARENTS.get(entity, ("vessels",)):
+        key, rule = _PARENT_KEY[parent]
+        first = first_accepted(checked[parent], key, (stored or {}).get(parent))
+        df, broken = _fk_broken(df, first, key, key)
+        if parent == "components":
+            broken = broken | F.col(key).isNull()
+        df = df.withColumn(f"_{rule}", broken).drop(f"_p_{key}", "_first_batch")
+        rules.append(_rule(F.col(f"_{rule}"), rule))
+        helpers.append(f"_{rule}")
+    return df.withColumn("_rules", _rules(*rules)).drop(*helpers)
+
+
+def check_landings(feeds: dict[str, DataFrame], as_of=None, entities=ENTITY_ORDER,
+                   stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Checked landings of the given entities, by name (see `check_entity`)."""
+    out = OnDemand(lambda entity: check_entity(entity, feeds, out, as_of, stored))
     return {e: out[e] for e in entities}
 
 

@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 from bosun.operators import normalize as N
 
 
+class OnDemand(dict):
+    """Values by name, each made when it is first asked for."""
+
+    def __init__(self, make):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, name):
+        self[name] = value = self.make(name)
+        return value
+
+
 @dataclass(frozen=True)
 class Entity:
     name: str                 # stored table name

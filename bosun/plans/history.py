@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bosun.operators import merge
-from bosun.operators.quality import accepted, check_landings, quarantine
-from bosun.operators.tables import ENTITY_ORDER, FEED_OF, MERGED, STORED_NAME
+from bosun.operators.quality import accepted, quarantine
+from bosun.operators.tables import ENTITY_ORDER, FEED_OF, STORED_NAME
 
 
 def restrict(feeds: dict[str, DataFrame], max_batch: int | None = None,
@@ -24,19 +24,19 @@ def restrict(feeds: dict[str, DataFrame], max_batch: int | None = None,
     return out
 
 
-def stored_tables(feeds: dict[str, DataFrame], checked: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The ten stored tables after loading every landing of `feeds` in arrival order."""
-    checked = checked or check_landings(feeds)
-    out = {e: merge.upsert(accepted(checked[e]), e) for e in MERGED}
-    out["running_hours_snapshots"] = merge.append_running_hours(accepted(checked["running_hours"]))
-    out["rest_hours_violations"] = merge.append_rest_violations(accepted(checked["rest_hours"]))
-    return out
+def stored_table(table: str, checked: dict[str, DataFrame]) -> DataFrame:
+    """One stored table after loading every checked landing in arrival order."""
+    entity = next(e for e, name in STORED_NAME.items() if name == table)
+    rows = accepted(checked[entity])
+    if entity == "running_hours":
+        return merge.append_running_hours(rows)
+    return merge.append_rest_violations(rows) if entity == "rest_hours" else merge.upsert(rows, entity)
 
 
-def load_audit(feeds: dict[str, DataFrame], checked: dict[str, DataFrame]) -> DataFrame:
+def load_audit(feeds: dict[str, DataFrame], checked: dict[str, DataFrame], entities=ENTITY_ORDER) -> DataFrame:
     """Per (run, entity): raw landings, normalised rows, rejected and loaded rows."""
     frames = []
-    for entity in ENTITY_ORDER:
+    for entity in entities:
         raw = (feeds[FEED_OF[entity]].groupBy("_batch_id")
                .agg(F.count_distinct("_seq").alias("raw_landings")))
         norm = (checked[entity].where(~F.array_contains("_rules", "overflow"))
@@ -60,4 +60,4 @@ def totals(audit: DataFrame) -> DataFrame:
                                          ("raw_landings", "normalised_rows", "rejected_rows", "loaded_rows")])
 
 
-__all__ = ["restrict", "stored_tables", "load_audit", "totals", "quarantine", "STORED_NAME"]
+__all__ = ["restrict", "stored_table", "load_audit", "totals", "quarantine", "STORED_NAME"]

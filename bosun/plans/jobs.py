@@ -2,8 +2,7 @@
 feed tables as `<feed>.parquet` — and returns the report as a DataFrame.
 
 Reports on stored tables compute those tables from the landed feeds as a
-full load would (`history.stored_tables`), lazily, so only what a report
-needs is read. The reporting day defaults to the day after the last load run.
+full load would, and only those that the report asks for. The reporting day defaults to the day after the last load run.
 """
 
 from __future__ import annotations
@@ -14,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun import params
+from bosun.operators import bundles as B
 from bosun.operators import kpi as K
 from bosun.operators import landing as L
 from bosun.operators import normalize as N
+from bosun.operators import planning as G
 from bosun.operators import readings as R
 from bosun.operators import reports as P
-from bosun.operators.quality import quarantine
+from bosun.operators.quality import accepted, quarantine
+from bosun.operators.tables import ENTITY_ORDER, STORED_NAME
 from bosun.plans import history as H
-from bosun.plans.state import last_run_day, load_state
+from bosun.plans.state import last_run_day, load_state, present_feeds
 from bosun.plans.store import TableStore
 from bosun.session import work_dir
 from bosun.sources.feeds import one_per_landing, read_feeds
@@ -80,7 +82,7 @@ def parse_failure_report(spark, root):
 def _normalized(fn, feed):
     def run(spark, root, as_of=None):
         feeds = feeds_of(spark, root, [feed])
-        stamp = _as_of(as_of or reporting_day(feeds_of(spark, root)))
+        stamp = _as_of(as_of or reporting_day(present_feeds(spark, root)))
         return one_per_landing(fn(feeds[feed], as_of=stamp))
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
@@ -99,8 +101,8 @@ normalize_qhse = _normalized(N.normalize_qhse, "qhse_feed")
 
 
 def normalize_crew(spark, root, as_of=None):
-    feeds = feeds_of(spark, root)
-    stamp = _as_of(as_of or reporting_day(feeds))
+    feeds = feeds_of(spark, root, ["crew_feed", "contract_feed"])
+    stamp = _as_of(as_of or reporting_day(present_feeds(spark, root)))
     return one_per_landing(N.normalize_crew(feeds["crew_feed"], feeds["contract_feed"], as_of=stamp))
 
 
@@ -108,7 +110,8 @@ def normalize_crew(spark, root, as_of=None):
 
 def constraint_check(spark, root):
     """Quarantined landings, written to a fresh quarantine table."""
-    out = quarantine(load_state(spark, root).checked)
+    checked = load_state(spark, root).checked
+    out = quarantine({entity: checked[entity] for entity in ENTITY_ORDER})
     return TableStore(spark, work_dir(spark, "quarantine")).write("quarantine", out)
 
 
@@ -295,8 +298,8 @@ def late_arrival_report(spark, root):
 
 def due_horizon_scan(spark, root, as_of=None):
     from bosun.plans.scans import due_horizon_scan as scan
-    feeds = feeds_of(spark, root)
-    return scan(feeds["qhse_feed"], _as_of(as_of or reporting_day(feeds)))
+    feeds = feeds_of(spark, root, ["qhse_feed"])
+    return scan(feeds["qhse_feed"], _as_of(as_of or reporting_day(present_feeds(spark, root))))
 
 
 # --- load jobs -------------------------------------------------------------------
@@ -316,16 +319,13 @@ def full_history_load(spark, root):
     return load(feeds, _store(spark, "full-load"), reporting_day(feeds))
 
 
-def resume_after_stop(spark, root, stop_after: int = 4):
-    """A full load stopped after `stop_after` committed steps, then run again."""
-    from bosun.plans.loads import StopRequested, full_history_load as load
+def resume_after_stop(spark, root, finished: int = 4):
+    """A full load that a stop had cut short after some modules, run to its end."""
+    from bosun.plans.loads import full_history_load as load
     feeds = feeds_of(spark, root)
     store = _store(spark, "resumed-load")
     day = reporting_day(feeds)
-    try:
-        load(feeds, store, day, stop_after=stop_after)
-    except StopRequested:
-        pass
+    load(feeds, store, day, ENTITY_ORDER[:finished])
     return load(feeds, store, day)
 
 
@@ -358,7 +358,6 @@ def daily_delta_load(spark, root, batch_id: int | None = None):
 
 
 def single_module_load(spark, root, entity: str = "certificates"):
-    from bosun.operators.tables import STORED_NAME
     from bosun.plans.loads import STORED_TABLES, single_module_load as load
     st = load_state(spark, root)
     store = _store(spark, "module-load")
@@ -391,3 +390,44 @@ def kpi_vessel_direct(spark, root, as_of=None):
     """Per-vessel KPI row straight from the feeds, under the direct-mode definitions."""
     feeds = feeds_of(spark, root)
     return K.kpi_vessel_direct(feeds, as_of or reporting_day(feeds))
+
+
+# --- planning and bundles ------------------------------------------------------------
+
+def stock_replenishment_plan(spark, root):
+    return G.stock_replenishment_plan(_stored(spark, root)["parts"])
+
+
+def rest_record_gaps(spark, root):
+    st = load_state(spark, root)
+    return G.rest_record_gaps(N.recorded_rest_days(st.feeds["rest_feed"]), st.tables["crew_members"])
+
+
+def maintenance_deferrals(spark, root):
+    st = load_state(spark, root)
+    return G.maintenance_deferrals(accepted(st.checked["maintenance_jobs"]), st.tables["maintenance_jobs"])
+
+
+def monthly_activity_report(spark, root, as_of=None):
+    st = load_state(spark, root)
+    return G.monthly_activity_report(st.tables, _as_of(as_of or st.day))
+
+
+def hours_due_forecast(spark, root, today=None):
+    st = load_state(spark, root)
+    return G.hours_due_forecast(st.tables, today or st.day)
+
+
+def _frames(spark, root, vessel_name):
+    st = load_state(spark, root)
+    return B.report_frames(st.tables, K.kpi_vessel_daily(st.tables, st.day), st.day, vessel_name)
+
+
+def dashboard_store_bundle(spark, root, vessel_name: str | None = None):
+    """The dashboard's nine report frames in one table, for one vessel name or the fleet."""
+    return B.as_one_table(_frames(spark, root, vessel_name))
+
+
+def report_export(spark, root, vessel_name: str | None = None, sections=tuple(B.SECTIONS)):
+    """The chosen report sections as formatted text, for one vessel name or the fleet."""
+    return B.export_sections(_frames(spark, root, vessel_name), sections)

@@ -9,15 +9,16 @@ again: finished steps are recorded and skipped, an interrupted step is redone.
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bosun.operators import kpi as K
 from bosun.operators import merge
-from bosun.operators.quality import accepted, check_landings, quarantine
+from bosun.operators.quality import accepted, check_entity, check_landings, quarantine
 from bosun.operators.sequence import with_previous
-from bosun.operators.tables import ENTITY_ORDER, FEED_OF, MERGED, STORED_NAME, arrival_order
+from bosun.operators.tables import ENTITY_ORDER, MERGED, STORED_NAME, OnDemand, arrival_order
 from bosun.plans import history as H
 from bosun.plans.store import TableStore
 
@@ -26,10 +27,6 @@ STORED_TABLES = ("vessels", "components", "crew_members", "running_hours_snapsho
 SNAPSHOT = "kpi_vessel_daily"
 
 
-class StopRequested(RuntimeError):
-    """Raised to interrupt a load after a given number of steps."""
-
-
 def _day(d) -> _dt.date:
     return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)[:10])
 
@@ -51,39 +48,37 @@ def read_snapshot(store: TableStore, kpi_date) -> DataFrame:
     return store.read(f"{SNAPSHOT}/kpi_date={_day(kpi_date).isoformat()}")
 
 
-def _summary(audit: DataFrame, store: TableStore) -> DataFrame:
-    spark = store.spark
-    counts = spark.createDataFrame(
-        [(e, store.read(STORED_NAME[e]).count()) for e in ENTITY_ORDER], "entity string, stored_rows bigint")
-    return H.totals(audit).join(counts, "entity").select(
-        "entity", "raw_landings", "normalised_rows", "rejected_rows", "loaded_rows", "stored_rows")
-
+def full_history_load(feeds: dict[str, DataFrame], store: TableStore, kpi_date, entities=ENTITY_ORDER) -> DataFrame:
+    """Load every landed run of the given modules into the stored tables; return counts per entity.
 
-def full_history_load(feeds: dict[str, DataFrame], store: TableStore, kpi_date,
-                      stop_after: int | None = None) -> DataFrame:
-    """Load every landed run into the stored tables, quarantine rejected
-    landings, write the audit and the KPI snapshot; return counts per entity.
-
-    Steps already recorded in the store are skipped, so running again after
-    a stop finishes the load exactly as an uninterrupted run would.
+    A module writes its table, its rejected landings and its audit, and is then
+    recorded as finished. Running again skips finished modules before any work
+    on them and redoes the others from their start, so a stopped load ends
+    exactly as an uninterrupted one. A module that fails is reported with a
+    warning, has NULL counts and doesn't stop the others. Once all ten modules
+    are there, the KPI snapshot is written too.
     """
     from bosun.plans.state import materialise
-    checked = {e: materialise(df) for e, df in check_landings(feeds).items()}
-    tables = H.stored_tables(feeds, checked)
-    steps = [(t, (lambda t=t: store.write(t, tables[t]))) for t in STORED_TABLES]
-    steps.append(("quarantine", lambda: store.write("quarantine", quarantine(checked))))
-    steps.append(("load_audit", lambda: store.write("load_audit", H.load_audit(feeds, checked))))
-    steps.append((f"snapshot-{_day(kpi_date)}", lambda: refresh_snapshot(store, kpi_date)))
-    done = 0
-    for name, step in steps:
-        if store.marked(name):
-            continue
-        if stop_after is not None and done >= stop_after:
-            raise StopRequested(f"stopped before {name}")
-        step()
-        store.mark(name)
-        done += 1
-    return _summary(store.read("load_audit"), store)
+    checked = OnDemand(lambda entity: materialise(check_entity(entity, feeds, checked)))
+    rows = []
+    for entity in entities:
+        try:
+            if not store.marked(entity):
+                store.write(STORED_NAME[entity], H.stored_table(STORED_NAME[entity], checked))
+                store.write(f"quarantine/entity={entity}", quarantine({entity: checked[entity]}))
+                store.write(f"load_audit/entity={entity}", H.load_audit(feeds, checked, [entity]))
+                store.mark(entity)
+            counts = H.totals(store.read(f"load_audit/entity={entity}")).drop("entity").first() or (0,) * 4
+            rows.append((entity, *counts, store.read(STORED_NAME[entity]).count()))
+        except Exception as problem:
+            warnings.warn(f"{entity} was not loaded: {problem}")
+            rows.append((entity, *[None] * 5))
+    snapshot = f"snapshot-{_day(kpi_date)}"
+    if all(store.marked(e) for e in ENTITY_ORDER) and not store.marked(snapshot):
+        refresh_snapshot(store, kpi_date)
+        store.mark(snapshot)
+    return store.spark.createDataFrame(rows, "entity string, raw_landings bigint, normalised_rows bigint, "
+                                             "rejected_rows bigint, loaded_rows bigint, stored_rows bigint")
 
 
 def dry_run_validation(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -130,26 +125,19 @@ def apply_run(store: TableStore, run_feeds: dict[str, DataFrame], batch_id: int,
 
 def daily_delta_load(feeds: dict[str, DataFrame], store: TableStore, batch_id: int, kpi_date) -> DataFrame:
     """Build the store from runs before `batch_id`, then apply that run alone."""
-    earlier = H.restrict(feeds, max_batch=batch_id - 1)
-    tables = H.stored_tables(earlier)
+    checked = check_landings(H.restrict(feeds, max_batch=batch_id - 1))
     for t in STORED_TABLES:
-        store.write(t, tables[t])
+        store.write(t, H.stored_table(t, checked))
     return apply_run(store, H.restrict(feeds, only_batch=batch_id), batch_id, kpi_date)
 
 
 def single_module_load(feeds: dict[str, DataFrame], store: TableStore, entity: str, kpi_date) -> DataFrame:
     """Reload one module's table from all its landings against the stored
     vessels; other stored tables are left as they are. Returns its audit rows."""
-    checked = check_landings(feeds)
-    table = STORED_NAME[entity]
-    if entity in MERGED:
-        rows = merge.upsert(accepted(checked[entity]), entity)
-    else:
-        rows = H.stored_tables(feeds, checked)[table]
-    store.write(table, rows)
+    checked = check_landings(feeds, entities=[entity])
+    store.write(STORED_NAME[entity], H.stored_table(STORED_NAME[entity], checked))
     refresh_snapshot(store, kpi_date)
-    audit = H.load_audit(feeds, checked).where(F.col("entity") == entity)
-    return store.write(f"load_audit_module/entity={entity}", audit)
+    return store.write(f"load_audit_module/entity={entity}", H.load_audit(feeds, checked, [entity]))
 
 
 def cascade_delete(store: TableStore, vessel_id: str) -> DataFrame:
@@ -210,4 +198,5 @@ def batch_change_summary(checked: dict[str, DataFrame]) -> DataFrame:
 
 def table_state_as_of_batch(feeds: dict[str, DataFrame], table: str, batch_id: int) -> DataFrame:
     """A stored table exactly as it stood right after run `batch_id`."""
-    return H.stored_tables(H.restrict(feeds, max_batch=batch_id))[table]
+    entity = next(e for e, name in STORED_NAME.items() if name == table)
+    return H.stored_table(table, check_landings(H.restrict(feeds, max_batch=batch_id), entities=[entity]))

@@ -1,54 +1,56 @@
-"""The stored state a full load leaves, materialised once per landed set.
-
-Reports read stored tables, not raw feeds. Within a session, the first report
-on a landed folder runs the load: checked landings and stored tables are
-written as reliable checkpoints under `spark.checkpoint.dir`, which also cuts
-the long parse-and-merge lineage, and later reports plan against those small
-tables. The cache key includes a fingerprint of the folder's files, so
-changed input is loaded again.
+"""The stored state a full load leaves, built as far as a report asks for it.
+
+Reports read stored tables, not raw feeds. A table, its landings and those of
+its parents are worked out when a report first needs them, parents first. Each
+result is written as a reliable checkpoint under `spark.checkpoint.dir`, which
+also cuts the long parse-and-merge lineage, and serves later reports of the
+session. Input that was changed since is loaded again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun import params
-from bosun.operators.quality import check_landings
+from bosun.operators.quality import check_entity
+from bosun.operators.tables import OnDemand
 from bosun.plans import history as H
 from bosun.session import ensure_checkpoint_dir
-from bosun.sources.feeds import feed_path, read_feeds
+from bosun.sources.feeds import feed_path, read_feed
 
 
-@dataclass
 class LoadState:
-    feeds: dict[str, DataFrame]
-    checked: dict[str, DataFrame]
-    tables: dict[str, DataFrame]
-    day: _dt.date
+    """`feeds` by feed, `checked` landings by entity, stored `tables` by name, and the reporting day."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.feeds = OnDemand(lambda feed: read_feed(spark, root, feed))
+        self.checked = OnDemand(lambda entity: materialise(check_entity(entity, self.feeds, self.checked)))
+        self.tables = OnDemand(lambda table: materialise(H.stored_table(table, self.checked)))
+        self.day = last_run_day(present_feeds(spark, root))
 
 
 _STATES: dict[tuple, LoadState] = {}
 
 
-def fingerprint(spark: SparkSession, root: str) -> tuple:
-    """(path, size, modification time) of every file of the landed feeds."""
+def _changed(spark: SparkSession, root: str) -> dict[str, int]:
+    """When each landed feed there is last changed, by feed: one look-up a feed, however many files it has."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
+    out = {}
     for feed in params.ALL_FEEDS:
         path = jvm.org.apache.hadoop.fs.Path(feed_path(root, feed))
         fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+        if fs.exists(path):
+            out[feed] = fs.getFileStatus(path).getModificationTime()
+    return out
+
+
+def present_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Scans of the landed feeds that exist."""
+    return {feed: spark.read.parquet(feed_path(root, feed)) for feed in _changed(spark, root)}
 
 
 def last_run_day(feeds: dict[str, DataFrame]) -> _dt.date:
@@ -70,12 +72,7 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def load_state(spark: SparkSession, root: str) -> LoadState:
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), fingerprint(spark, root))
-    state = _STATES.get(key)
-    if state is None:
-        feeds = read_feeds(spark, root)
-        checked = {e: materialise(df) for e, df in check_landings(feeds).items()}
-        tables = {t: materialise(df) for t, df in H.stored_tables(feeds, checked).items()}
-        state = LoadState(feeds, checked, tables, last_run_day(feeds))
-        _STATES[key] = state
-    return state
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), *_changed(spark, root).items())
+    if key not in _STATES:
+        _STATES[key] = LoadState(spark, root)
+    return _STATES[key]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -40,15 +41,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a scratch one if unset."""
+    """Return the session's checkpoint folder, setting a scratch one if a local session has none.
+
+    On a cluster the folder must be one that all executors share, so it has to be named."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="bosun-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Set what results depend on: instants are read in UTC, and JSON objects may repeat a key."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        spark.conf.set(key, RECOMMENDED_CONF[key])
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's checkpoint folder for one job run."""
     import uuid

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun import params
+from bosun.session import prepare_session
 
 ENVELOPE = ["_vessel_id", "_source", "_batch_id", "_seq", "_landed_at"]
 
@@ -24,15 +25,15 @@ def feed_path(root: str, feed: str) -> str:
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Scan one landed feed; columns are pruned later by Catalyst.
 
-    A feed stored in fewer files than the cluster has cores (one file with
-    one row group, say) is spread over all cores before the JSON parse, which
-    is the costly step; feeds landed as many files are read as they are.
+    Spark can't split a feed that was landed as one small file, and parsing
+    its JSON would keep one core busy. The setting `bosun.feed.partitions`
+    deals such feeds out to that many tasks first; leave it unset for feeds
+    of many files.
     """
+    prepare_session(spark)
     df = spark.read.parquet(feed_path(root, feed))
-    cores = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        df = df.repartition(cores)
-    return df
+    partitions = spark.conf.get("bosun.feed.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_feeds(spark: SparkSession, root: str, feeds=params.ALL_FEEDS) -> dict[str, DataFrame]:

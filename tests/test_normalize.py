@@ -1,76 +1,78 @@
+"""Typed rows from landed records of an invented harbour fleet, at and around every limit."""
+
 import datetime as dt
+import json
 from decimal import Decimal
 
+import pytest
+
 from bosun.operators import normalize as N
 from tests.conftest import landed
 
-AS_OF = dt.datetime(2026, 5, 30)
-
-
-def test_certificate_status_and_days(spark):
-    rows = ['{"certificateId": "CERT001", "name": "A", "expiryDate": "2026-06-05"}',
-            '{"certificateId": "CERT002", "expiryDate": "2027-06-01"}',
-            '{"CertificateId": "CERT003", "expiryDate": "2026-05-10", "crewMemberId": ""}',
-            '{"id": "CERT004"}',
-            '{"id": 0, "expiryDate": "2026-06-01"}']
-    df = N.normalize_certificates(landed(spark, "cert_feed", rows, vessel="V001"), as_of=AS_OF)
-    got = {r["cert_id"]: (r["status"], r["days_until_expiry"], r["crew_member_id"]) for r in df.collect()}
-    assert got == {"CERT001": ("critical", 6, None), "CERT002": ("valid", 367, None),
-                   "CERT003": ("expired", -20, None), "CERT004": ("unknown", None, None)}
-
-
-def test_rest_violations_are_exact_decimals(spark):
-    rows = ['{"crewMemberId": "CM1", "date": "2026-05-27", "restHours": 11.0}',
-            '{"crewMemberId": "CM1", "date": "2026-05-28", "restHours": 8.5}',
-            '{"crewMemberId": "CM2", "date": "2026-05-28", "restHours": "9.999"}',
-            '{"crewMemberId": "CM3", "date": "2026-05-28", "restHours": 2.675}',
-            '{"crewMemberId": "CM4", "date": "2026-05-28", "restHours": 10}',
-            '{"crewMemberId": "CM5", "date": "2026-05-28", "restHours": "nan"}']
-    df = N.detect_rest_violations(landed(spark, "rest_feed", rows, vessel="V001"))
-    got = {r["crew_member_id"]: (r["rest_hours_actual"], r["deficit_hours"], r["severity"]) for r in df.collect()}
-    assert got == {"CM1": (Decimal("8.50"), Decimal("1.50"), "major"),
-                   "CM2": (Decimal("10.00"), Decimal("0.00"), "minor"),
-                   "CM3": (Decimal("2.68"), Decimal("7.33"), "critical")}
-
-
-def test_parts_reset_both_numbers_when_one_is_bad(spark):
-    rows = ['{"partId": "P1", "quantity": 5, "minimumQuantity": 3}',
-            '{"partId": "P2", "quantity": "3.9", "minimumQuantity": "n/a"}',
-            '{"partId": "P3", "quantity": 0}',
-            '{"partId": "P4", "qty": 1, "minStock": "2.5"}']
-    df = N.normalize_parts(landed(spark, "stock_feed", rows, vessel="V001"))
-    got = {r["part_id"]: (r["quantity"], r["min_quantity"], r["below_minimum"], r["unit"]) for r in df.collect()}
-    assert got == {"P1": (5, 3, False, "pcs"), "P2": (None, 2, False, "pcs"), "P3": (0, 2, True, "pcs"),
-                   "P4": (1, 2, True, "pcs")}
-
-
-def test_voyage_duration_and_default_type(spark):
-    rows = ['{"voyageId": "VY1", "departureDate": "2026-05-01T00:00:00Z", "arrivalDate": "2026-05-03T08:00:00Z"}',
-            '{"voyageId": "VY2", "departureDate": "2026-05-01T10:00:00", "arrivalDate": "2026-05-01T00:00:00"}',
-            '{"voyageId": "VY3", "startDate": "2026-05-01T10:00:00", "type": "ballast"}']
-    df = N.normalize_voyages(landed(spark, "voyage_feed", rows, vessel="V001"))
-    got = {r["voyage_id"]: (r["duration_days"], r["voyage_type"]) for r in df.collect()}
-    assert got == {"VY1": (Decimal("2.3"), "sea"), "VY2": (Decimal("-0.4"), "sea"), "VY3": (None, "ballast")}
-
-
-def test_job_status(spark):
-    rows = [('{"jobId": "J1", "dueDate": "2026-06-15", "hoursAtDue": 0}', {"source": "active"}),
-            ('{"jobId": "J2", "dueDate": "2026-04-01", "hoursAtDue": "12.345"}', {"source": "active"}),
-            ('{"jobId": "J3", "closedDate": "2026-05-20T10:00:00Z"}', {"source": "active"}),
-            ('{"jobId": "J4"}', {"source": "history"})]
-    df = N.normalize_maintenance_jobs(landed(spark, "job_feed", rows, vessel="V001"), as_of=AS_OF)
-    got = {r["job_id"]: (r["status"], r["hours_at_due"], r["component_id"]) for r in df.collect()}
-    assert got == {"J1": ("open", None, ""), "J2": ("overdue", Decimal("12.35"), ""), "J3": ("done", None, ""),
-                   "J4": ("done", None, "")}
-
-
-def test_crew_contract_from_same_run(spark):
-    crew = landed(spark, "crew_feed", ['{"crewMemberId": "CM1", "vesselId": "V1", "firstName": "A"}',
-                                       '{"id": "CM2", "vesselId": "", "contractEnd": "2026-07-01"}'])
-    contracts = landed(spark, "contract_feed", [
-        ('{"startDate": "2026-01-01", "endDate": "2026-07-15"}', {"crew": "CM1", "seq": 1}),
-        ('null', {"crew": "CM2", "seq": 2})])
-    got = {r["crew_member_id"]: (r["vessel_id"], r["contract_start"], r["contract_end"])
-           for r in N.normalize_crew(crew, contracts).collect()}
-    assert got == {"CM1": ("V1", dt.date(2026, 1, 1), dt.date(2026, 7, 15)),
-                   "CM2": (None, None, dt.date(2026, 7, 1))}
+NOW = dt.datetime(2031, 3, 15)
+
+
+def _in(days):
+    return str(NOW.date() + dt.timedelta(days=days))
+
+
+def _rows(spark, normalise, feed, records, key, *columns, **options):
+    """The chosen columns by key, from records given as objects or as (object, envelope)."""
+    records = [(json.dumps(r[0]), r[1]) if isinstance(r, tuple) else json.dumps(r) for r in records]
+    got = normalise(landed(spark, feed, records, vessel="tug"), **options).collect()
+    return {r[key]: tuple(r[c] for c in columns) if len(columns) > 1 else r[columns[0]] for r in got}
+
+
+@pytest.mark.parametrize("days,status", [(-1, "expired"), (0, "critical"), (7, "critical"), (8, "expiring_soon"), (30, "expiring_soon"), (31, "valid")])
+def test_certificate_limits(spark, days, status):
+    got = _rows(spark, N.normalize_certificates, "cert_feed", [{"certificateId": "k", "validTo": _in(days)}], "cert_id", "status",
+                "days_until_expiry", as_of=NOW)
+    assert got == {"k": (status, days)}
+
+
+def test_certificates_without_expiry_or_usable_id(spark):
+    records = [{"Id": "open-ended", "expiryDate": None}, {"certificateId": "", "expiryDate": _in(3)}, {"certificateId": "0?", "crewMemberId": "mia"}]
+    assert _rows(spark, N.normalize_certificates, "cert_feed", records, "cert_id", "status", "crew_member_id", as_of=NOW) == {
+        "open-ended": ("unknown", None), "0?": ("unknown", "mia")}
+
+
+def test_rest_shortfalls(spark):
+    hours = {"full": 10, "more": "13.75", "bare": 9.99, "one": 9, "two": "8.0", "none": 0, "unreadable": "ten"}
+    records = [{"crewMemberId": k, "period": _in(-1), "hoursRest": v} for k, v in hours.items()]
+    got = _rows(spark, N.detect_rest_violations, "rest_feed", records, "crew_member_id", "deficit_hours", "severity")
+    assert got == {"bare": (Decimal("0.01"), "minor"), "one": (Decimal("1.00"), "major"), "two": (Decimal("2.00"), "critical"),
+                   "none": (Decimal("10.00"), "critical")}
+
+
+def test_job_states(spark):
+    active, history = {"source": "active"}, {"source": "history"}
+    records = [({"jobId": "due today", "dueDate": _in(0), "HoursAtDue": "77.125"}, active), ({"jobId": "late", "nextDueDate": _in(-1)}, active),
+               ({"jobId": "finished", "doneDate": "2031-01-02 03:04", "dueDate": _in(-9)}, active), ({"jobId": "old"}, history)]
+    got = _rows(spark, N.normalize_maintenance_jobs, "job_feed", records, "job_id", "status", "hours_at_due", as_of=NOW)
+    assert got == {"due today": ("open", Decimal("77.13")), "late": ("overdue", None), "finished": ("done", None), "old": ("done", None)}
+
+
+def test_report_states(spark):
+    records = [{"reportId": "past", "dueDate": _in(-1)}, {"reportId": "near", "dueDate": _in(30)}, {"reportId": "far", "dueDate": _in(31)},
+               {"reportId": "undated"}, {"reportId": "shut", "dueDate": _in(-5), "completedAt": "2031-03-01T00:00:00Z"}]
+    assert _rows(spark, N.normalize_qhse, "qhse_feed", records, "report_id", "status", as_of=NOW) == {
+        "past": "overdue", "near": "due_soon", "far": "open", "undated": "open", "shut": "closed"}
+
+
+def test_voyage_lengths(spark):
+    records = [{"voyageId": "loop", "startDate": "2031-02-27T18:00:00Z", "endDate": "2031-03-01T06:00:00Z"}, {"id": "out", "departureDate": "2031-03-14"}]
+    assert _rows(spark, N.normalize_voyages, "voyage_feed", records, "voyage_id", "duration_days", "voyage_type") == {
+        "loop": (Decimal("1.5"), "sea"), "out": (None, "sea")}
+
+
+def test_crew_takes_the_contract_of_its_run(spark):
+    crew = landed(spark, "crew_feed", ['{"crewMemberId": "mia", "VesselId": "tug"}', '{"crewMemberId": "noa", "contractEnd": "2031-09-09"}'])
+    looked_up = landed(spark, "contract_feed", [('{"StartDate": "2030-10-01", "EndDate": "2031-04-30"}', {"crew": "mia"}), ("null", {"crew": "noa", "seq": 9})])
+    got = {r["crew_member_id"]: (r["vessel_id"], r["contract_start"], r["contract_end"]) for r in N.normalize_crew(crew, looked_up).collect()}
+    assert got == {"mia": ("tug", dt.date(2030, 10, 1), dt.date(2031, 4, 30)), "noa": (None, None, dt.date(2031, 9, 9))}
+
+
+def test_stock_flag(spark):
+    records = [{"partId": "belt", "qty": 4, "minStock": 4}, {"partId": "lamp", "qty": 3, "minStock": 4, "Unit": "box"}, {"partId": "seal", "qty": 0, "minStock": 0}]
+    assert _rows(spark, N.normalize_parts, "stock_feed", records, "part_id", "below_minimum", "unit") == {
+        "belt": (False, "pcs"), "lamp": (True, "box"), "seal": (False, "pcs")}
