@@ -22,12 +22,12 @@ def test_normaliser_has_no_python_udf(spark, data_dir):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
-def test_reading_window_is_partitioned_by_slice(spark):
+def test_reading_window_is_partitioned_by_month(spark):
     import datetime as dt
     from decimal import Decimal
     rows = [("C1", dt.datetime(2026, 1, 1, h), "V1", Decimal(h)) for h in range(10)]
     df = spark.createDataFrame(rows, "component_id string, recorded_at timestamp, vessel_id string, "
                                      "hours_value decimal(10,2)")
-    plan = _plan(running_hours_delta(df, slice_rows=3))
+    plan = _plan(running_hours_delta(df))
     assert "EvalPython" not in plan
-    assert "_slice" in plan and "Window" in plan
+    assert "_month" in plan and "Window" in plan
