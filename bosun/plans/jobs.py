@@ -431,3 +431,11 @@ def dashboard_store_bundle(spark, root, vessel_name: str | None = None):
 def report_export(spark, root, vessel_name: str | None = None, sections=tuple(B.SECTIONS)):
     """The chosen report sections as formatted text, for one vessel name or the fleet."""
     return B.export_sections(_frames(spark, root, vessel_name), sections)
+
+
+def kpi_history_backfill(spark, root):
+    """The KPI snapshot of every past day, stored with one partition for each."""
+    from bosun.operators.kpi_history import kpi_history
+    st = load_state(spark, root)
+    stored = _store(spark, "kpi-history").write("kpi_vessel_daily", kpi_history(st.checked, st.day), ["kpi_date"])
+    return stored.select(*K.KPI_COLUMNS)
