@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bosun.llm.plans import limit_batches
 from bosun.llm.text import PUNCTUATION, Chunk, chunks, find_words, hash_ngrams, hash_words, mix, within_rows
 
 SPAN, PARTS, EXCHANGED = 12, 4, 2
@@ -98,6 +99,7 @@ def _meet(items: Items, rare: np.ndarray, chunk: Chunk):
 
 def overlaps(text: Column, items: Items) -> Column:
     """The items that a text overlaps with, as an array of `item_id` and `n_words`; null overlaps with none."""
+    limit_batches()
     bits = max(16, int(32 * len(items.hashes)).bit_length())
 
     @F.arrow_udf("array<struct<item_id: long, n_words: long>>")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.llm import trees
+from bosun.llm.plans import limit_batches
 
 FILLER_PAGES, FILLER_BYTES = 200, 100_000
 LAYOUTS = 500
@@ -284,6 +285,8 @@ def main_text(html: Column, model: trees.Trees) -> Column:
     """The main text of a page, its blocks in page order with an empty line between them; "" if there is none.
 
     White space inside a block is one space. Null counts as an empty page."""
+    limit_batches()
+
     @F.arrow_udf("string")
     def extract(column: pa.Array) -> pa.Array:
         out = []

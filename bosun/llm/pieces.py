@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bosun.llm.plans import limit_batches
 from bosun.llm.text import chunks, hash_runs, mix
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _BYTE_WEIGHT = -20.0
 _STEP = 2.0**-28
 _OTHER_VALUES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64) | np.uint64(1)
@@ -194,6 +195,8 @@ def decode(lists: pa.Array, vocabulary: tuple) -> pa.Array:
 
 def sample_pieces(text: Column, key: Column, vocabulary: tuple) -> Column:
     """`pieces`, a segmentation drawn for the row's key, and `restored`: whether it decodes to the very text."""
+    limit_batches()
+
     @F.arrow_udf("struct<pieces: array<int>, restored: boolean>")
     def draw(texts: pa.Array, keys: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string()).fill_null("")

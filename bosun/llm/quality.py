@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bosun.llm import trees
 from bosun.llm.labels import collect_features, id_fold, labelled_texts
+from bosun.llm.plans import limit_batches
 from bosun.llm.text import chunks, find_words, hash_ngrams, hash_words, within_rows
 
 TRAINING_ROWS = 12_000
@@ -66,6 +67,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, usable: Column | None =
 
 def quality_score(text: Column, model: trees.Trees) -> Column:
     """The probability that a whole text is good; null scores as the empty text."""
+    limit_batches()
+
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(document_statistics(texts)))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bosun.llm.fm_index import FmIndex
+from bosun.llm.plans import limit_batches
 from bosun.llm.text import chunks, find_words, hash_ngrams, hash_words, mix, within_rows
 from bosun.session import ensure_checkpoint_dir
 
@@ -229,6 +230,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < _ANCHOR:
         raise ValueError(f"a window has {_ANCHOR} words at least")
     ensure_checkpoint_dir(documents.sparkSession)
+    limit_batches()
     others = {c: f"other{i}" for i, c in enumerate(documents.columns) if c not in ("doc_id", "text")}
     texts = documents.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text", *(F.col(f"`{c}`").alias(o) for c, o in others.items()))
     anchored = texts.select("doc", "text").mapInArrow(partial(_anchored, window=window), "anchor long, passage long, doc long, known boolean")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bosun.llm.components import connected_components
+from bosun.llm.plans import broadcast_if_small, limit_batches
 from bosun.llm.text import chunks, find_words, hash_ngrams, hash_words, mix, within_rows
 
 PART_BYTES = 8 << 20
@@ -112,6 +113,9 @@ def _meeting_points(batches, n: int, percent: int):
             link, at = np.unique(mix(leader[other].view(np.uint64) + mix(ids[other].view(np.uint64))), return_index=True)
             found = np.concatenate([found[first], link, link])
             ids = np.concatenate([least, leader[other][at], ids[other][at]])
+            # Rows of one text side by side compress better on their way.
+            order = np.argsort(ids, kind="stable")
+            found, ids = found[order], ids[order]
         yield pa.record_batch({"signature": pa.array(found.view(np.int64)), "text_id": pa.array(ids, pa.int64())})
 
 
@@ -193,6 +197,7 @@ def similar_texts(texts: DataFrame, n: int, percent: int) -> DataFrame:
     Two texts link when 100 x shared shingles >= percent x all shingles of both. `texts` has a
     column `text`. Groups found by signature that are too large for one task are cut into parts,
     and every two parts are compared in a task of their own."""
+    limit_batches()
     named = texts.select(text_id(F.col("text")).alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
     meeting = named.mapInArrow(partial(_meeting_points, n=n, percent=percent), "signature long, text_id long")
     least = F.min("text_id").over(Window.partitionBy("signature"))
@@ -205,7 +210,7 @@ def similar_texts(texts: DataFrame, n: int, percent: int) -> DataFrame:
         F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: other != own))
     placed = (near.join(parts, "component").withColumn("other", F.explode(others))
               .select("text_id", F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("part")))
-    compared = named.join(placed, "text_id").dropDuplicates(["text_id", "part"])
+    compared = named.join(broadcast_if_small(placed.checkpoint()), "text_id").dropDuplicates(["text_id", "part"])
     compared = compared.repartition("part").sortWithinPartitions("part", "text_id")
     return connected_components(compared.mapInArrow(partial(_checked_links, n=n, percent=percent), "a long, b long"))
 
@@ -239,16 +244,21 @@ def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
 
     A null id counts as the largest. Of rows that share id and text one stays. Documents without
     words are similar to none, so all of them stay."""
-    last = F.lit(2**63 - 1)
-    given = documents.columns
+    given, last = documents.columns, F.lit(2**63 - 1)
+    worded = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
     rows = documents.select(F.struct("*").alias("row"), text_id(F.col("text")).alias("node"), F.coalesce("doc_id", last).alias("doc"),
-                            F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False)).alias("worded"))
-    grouped = rows.where("worded").select("node", "doc").join(similar_texts(documents, n, percent), "node", "left")
-    first = (grouped.groupBy(F.coalesce("component", "node")).agg(F.min(F.struct("doc", "node")).alias("first"))
-             .select("first.node", "first.doc", F.lit(True).alias("stays")))
-    copies = Window.partitionBy("node", "doc").orderBy("worded")
-    kept = rows.where("worded").join(first, ["node", "doc"]).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return kept.select("row").union(rows.where("not worded").select("row")).select(*(F.col(f"row.`{c}`") for c in given))
+                            worded.alias("worded"))
+    same = rows.where("worded").groupBy("node", "doc").agg(F.count("*").alias("rows"))
+    grouped = same.join(similar_texts(documents, n, percent), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    first = grouped.groupBy("group").agg(F.min(F.struct("doc", "node")).alias("first"))
+    # Most documents are alone: only those that go, or that stay once of several equal rows, are told apart.
+    told = (grouped.join(first, "group").select("node", "doc", (F.struct("doc", "node") != F.col("first")).alias("goes"), F.col("rows").alias("copies"))
+            .where("goes or copies > 1").checkpoint())
+    told = rows.join(broadcast_if_small(told), ["node", "doc"], "left")
+    copy = F.row_number().over(Window.partitionBy("node", "doc").orderBy("worded"))
+    once = told.where("worded and not goes and copies > 1").withColumn("copy", copy).where("copy = 1")
+    kept = told.where("not worded or goes is null").select("row").union(once.select("row"))
+    return kept.select(*(F.col(f"row.`{c}`") for c in given))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

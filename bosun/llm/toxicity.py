@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bosun.llm import trees
 from bosun.llm.labels import collect_features, id_fold, labelled_texts
+from bosun.llm.plans import limit_batches
 from bosun.llm.text import PUNCTUATION, Chunk, Words, chunks, find_words, hash_runs, hash_words, mix
 
 TRAINING_ROWS = 12_000
@@ -185,6 +186,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None
 def toxicity_score(text: Column, model: tuple[Lexicon, trees.Trees]) -> Column:
     """The probability that a whole text is toxic; null scores as the empty text."""
     lexicon, forest = model
+    limit_batches()
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
