@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bosun.operators.readings import running_hours_delta
+from bosun.operators.sequence import with_previous
 from bosun.operators.tables import arrival_order
 
 FORECAST_DAYS = 90
@@ -123,3 +124,34 @@ def hours_due_forecast(tables: dict[str, DataFrame], today: _dt.date, days: int
     wait = F.when(left <= 0, 0).when(F.col("hours_per_day") > 0, F.ceil(F.least(left / F.col("hours_per_day"), F.lit(36500.0))))
     return rows.select("job_id", "vessel_id", "component_id", "job_name", "due_date", "hours_at_due", "hours_now", "hours_per_day",
                        F.date_add(F.lit(today), wait.cast("int")).alias("due_by_hours"))
+
+
+def _by_day(rows: DataFrame, begin: Column, end: Column) -> DataFrame:
+    """Each row once for every day that it touches, so that spans of time can be joined by day."""
+    return rows.withColumn("_day", F.explode(F.sequence(F.to_date(begin), F.to_date(end))))
+
+
+def voyage_engine_hours(voyages: DataFrame, readings: DataFrame) -> DataFrame:
+    """Engine hours that each voyage cost, counter increases spread evenly over the time between two readings.
+
+    Voyages under way count up to the vessel's last reading. A voyage without a
+    departure, or that ends before it starts, has NULL hours."""
+    runs = with_previous(readings.select("component_id", "recorded_at", "vessel_id", "hours_value"), "component_id", "recorded_at", ["hours_value"])
+    runs = runs.withColumn("_delta", (F.col("hours_value") - F.col("_prev.hours_value")).cast("double")).where("_delta >= 0").select(
+        F.col("vessel_id").alias("_vessel"), "component_id", "_delta", F.col("_prev.recorded_at").alias("_since"), F.col("recorded_at").alias("_until"))
+    last = runs.groupBy(F.col("_vessel").alias("vessel_id")).agg(F.max("_until").alias("_last"))
+    known = F.col("departure_date").isNotNull() & (F.col("arrival_date").isNull() | (F.col("arrival_date") > F.col("departure_date")))
+    trips = voyages.where(known).join(last, "vessel_id").select(
+        "voyage_id", "vessel_id", "departure_date", F.least(F.coalesce("arrival_date", "_last"), "_last").alias("_end")).where("departure_date < _end")
+    met = _by_day(trips, F.col("departure_date"), F.col("_end")).join(
+        _by_day(runs, F.col("_since"), F.col("_until")).withColumnRenamed("_day", "_on"), (F.col("vessel_id") == F.col("_vessel")) & (F.col("_day") == F.col("_on")))
+    micros = lambda c: F.unix_micros(c)
+    day = F.col("_day").cast("timestamp")
+    shared = (micros(F.least("_end", "_until", day + F.expr("INTERVAL 1 DAY"))) - micros(F.greatest("departure_date", "_since", day)))
+    met = met.withColumn("_shared", shared).where("_shared > 0")
+    sums = met.groupBy("voyage_id").agg(
+        F.sum(F.col("_delta") * F.col("_shared") / (micros(F.col("_until")) - micros(F.col("_since")))).alias("_hours"),
+        F.count_distinct("component_id").alias("_components"))
+    return voyages.join(sums, "voyage_id", "left").select(
+        "voyage_id", "vessel_id", "departure_date", "arrival_date", F.when(known, F.coalesce("_hours", F.lit(0.0))).alias("engine_hours"),
+        F.coalesce("_components", F.lit(0)).cast("bigint").alias("components"))

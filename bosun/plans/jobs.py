@@ -413,6 +413,11 @@ def monthly_activity_report(spark, root, as_of=None):
     return G.monthly_activity_report(st.tables, _as_of(as_of or st.day))
 
 
+def voyage_engine_hours(spark, root):
+    tables = _stored(spark, root)
+    return G.voyage_engine_hours(tables["voyages"], tables["running_hours_snapshots"])
+
+
 def hours_due_forecast(spark, root, today=None):
     st = load_state(spark, root)
     return G.hours_due_forecast(st.tables, today or st.day)

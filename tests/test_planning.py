@@ -73,6 +73,17 @@ def test_monthly_activity(spark):
     assert got == {D(2031, 1, 1): (5.0, 12.0, 0, 0, 1), D(2031, 2, 1): (8.0, 30.0, 2, 1, 0)}
 
 
+def test_voyages_share_counter_increases_by_time(spark):
+    t = lambda *a: dt.datetime(2031, 3, *a)
+    readings = spark.createDataFrame([("e", t(1), "tug", 100), ("e", t(3), "tug", 148), ("e", t(4), "tug", 0), ("e", t(5), "tug", 12), ("p", t(2), "tug", 5), ("p", t(3), "tug", 5)],
+                                     "component_id string, recorded_at timestamp, vessel_id string, hours_value int").selectExpr(
+        "component_id", "recorded_at", "vessel_id", "cast(hours_value as decimal(10,2)) hours_value")
+    voyages = [("a", "tug", t(1, 18), t(2, 6)), ("b", "tug", t(2, 12), None), ("c", "tug", None, t(3)), ("d", "tug", t(3), t(2)), ("e", "tug", t(3), t(4)), ("f", "brig", t(1), t(9))]
+    table = spark.createDataFrame(voyages, "voyage_id string, vessel_id string, departure_date timestamp, arrival_date timestamp")
+    got = {r["voyage_id"]: (r["engine_hours"], r["components"]) for r in G.voyage_engine_hours(table, readings).collect()}
+    assert got == {"a": (12.0, 2), "b": (24.0, 2), "c": (None, 0), "d": (None, 0), "e": (0.0, 0), "f": (0.0, 0)}
+
+
 def test_due_by_hours(spark):
     tables = _activity(spark)
     tables["maintenance_jobs"] = tables["maintenance_jobs"].selectExpr("*", "'oil' job_name")
