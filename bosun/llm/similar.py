@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bosun.llm.components import connected_components
-from bosun.llm.plans import broadcast_if_small, limit_batches
+from bosun.llm.plans import broadcast_if_small, limit_batches, sample_by_hash
 from bosun.llm.text import chunks, find_words, hash_ngrams, hash_words, mix, within_rows
 
 PART_BYTES = 8 << 20
-_PARTS = 3
+COMMON_SAMPLE, COMMON_TEXTS, COMMON_SHINGLES = 5_000, 3, 200_000
+_PARTS, _HASHES = 3, 4
+_NONE = np.zeros(0, np.uint64)
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,31 +53,56 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(values), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
 
-def signatures(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(values: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray = _NONE) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of sets, and the set that each belongs to.
 
     Size bands are so wide that similar sets lie in the same or in neighbouring bands. A set has
     the signatures of its own band and, if a larger similar set can lie in the next, of that one.
-    Parts without members would make unrelated sets meet. There are spare groups, so that such
-    parts can be left out; only a set with more of them than spare groups keeps them."""
+
+    `common` lists members that very many sets have, in order. Sets that differ little also differ
+    little in their other members, so that signatures can do without the common ones; unrelated
+    sets then don't meet over a widespread line. Sets that mostly consist of common members use all
+    of them. Those in between do both, and similar sets are never further apart than that."""
     size = np.diff(bounds)
     alike = percent / 100
     step = -2 * np.log(alike)
     band = np.floor(np.log(np.maximum(size, 1)) / step + 1e-9).astype(np.int64)
     next_band = np.floor(np.log(np.maximum(size / alike, 1)) / step + 1e-9).astype(np.int64)
-    out, of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for scheme, sets in ((band, np.flatnonzero(size)), (band + 1, np.flatnonzero((size > 0) & (next_band > band)))):
-        scheme = scheme[sets]
-        differ = np.floor((1 - alike) / (1 + alike) * 2 * np.exp(step * (scheme + 1)) + 1e-6).astype(np.int64)
+    rare = np.ones(len(values), bool)
+    if len(common):
+        rare = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] != values
+    until = np.concatenate([[0], np.cumsum(rare)])[bounds]
+    share = np.diff(until) / np.maximum(size, 1)
+    # Groups have fewer members the lower the threshold is, and then more parts without any.
+    spare, out = min(1.0, 24 * np.exp(-0.467 * (1 + alike) / (1 - alike + 1e-9))), []
+    for member, where, use, salt in ((values[rare], until, share >= 0.5, 0), (values, bounds, share <= 0.5 + 1.25 * (1 - alike), 1 << 60)):
+        for scheme, sets in ((band, np.flatnonzero(use & (size > 0))), (band + 1, np.flatnonzero(use & (size > 0) & (next_band > band)))):
+            differ = np.floor((1 - alike) / (1 + alike) * 2 * np.exp(step * (scheme[sets] + 1)) + 1e-6).astype(np.int64)
+            out += _of_scheme(member, where, sets, scheme[sets], differ, spare, salt)
+    return np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in out)]), np.concatenate([np.zeros(0, np.int64), *(o for _, o in out)])
+
+
+def _of_scheme(values: np.ndarray, bounds: np.ndarray, sets: np.ndarray, scheme: np.ndarray, differ: np.ndarray, spare_share: float, salt: int):
+    """Signatures of some sets that differ from similar ones in `differ` members at most.
+
+    Parts without members would make unrelated sets meet. There are spare groups, so that they can
+    be left out. A set with more such parts than spare groups is divided again by another hash; so
+    is every similar set for which this matters. After the last hash such parts are kept."""
+    size = np.diff(bounds)
+    for attempt in range(_HASHES):
         needed = differ // 2 + 1
-        spare = np.where(differ, 1 + needed // 16, 0)
+        spare = np.where(differ, 1 + (needed * spare_share).astype(np.int64), 0)
         groups = needed + spare
         base = np.concatenate([[0], np.cumsum(groups)])
         where = np.repeat(np.arange(len(sets)), size[sets])
         member = values[np.repeat(bounds[sets] - np.cumsum(size[sets]) + size[sets], size[sets]) + np.arange(len(where))]
-        cell = base[where] + ((member >> np.uint64(32)) * groups[where].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        hashed = mix(member + np.uint64(attempt)) if attempt else member
+        cell = base[where] + ((hashed >> np.uint64(32)) * groups[where].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        if attempt:
+            order = np.argsort(cell, kind="stable")
+            cell, hashed = cell[order], hashed[order]
         edges = np.searchsorted(cell, np.arange(base[-1] + 1))
-        mixed, part = mix(member), member % np.uint64(_PARTS)
+        mixed, part = mix(hashed), hashed % np.uint64(_PARTS)
         sums, filled = [], []
         for p in range(_PARTS):
             there = part == p
@@ -84,25 +111,25 @@ def signatures(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
             sums.append(total[edges[1:]] - total[edges[:-1]])
             filled.append(count[edges[1:]] - count[edges[:-1]])
         owner = np.repeat(np.arange(len(sets)), groups)
-        place = (np.arange(base[-1]) - base[owner]).astype(np.uint64) + (scheme[owner].astype(np.uint64) << np.uint64(32))
-        chosen = [[q for q in range(_PARTS) if q != p] for p in range(_PARTS)]
-        empty = np.stack([sum(filled[q] for q in c) == 0 for c in chosen])
-        keeps = np.bincount(owner, empty.any(0), len(sets)) > spare
+        place = (np.arange(base[-1]) - base[owner]).astype(np.uint64) + (scheme[owner].astype(np.uint64) << np.uint64(32)) + np.uint64(salt + (attempt << 56))
+        empty = np.stack([sum(filled) == filled[p] for p in range(_PARTS)])
         exact = differ[owner] == 0
-        for p, c in enumerate(chosen):
-            content = np.where(exact, sum(sums), sum(sums[q] for q in c))
-            use = np.where(exact, p == 0, ~empty[p] | keeps[owner])
-            out.append(mix(content + mix(place * np.uint64(_PARTS) + np.uint64(p)))[use])
-            of.append(sets[owner[use]])
-    return np.concatenate(out), np.concatenate(of)
+        short = (np.bincount(owner, empty.any(0), len(sets)) > spare) & (differ > 0)
+        for p in range(_PARTS):
+            content = np.where(exact, sum(sums), sum(sums) - sums[p])
+            use = np.where(exact, p == 0, ~empty[p] | (short[owner] & (attempt == _HASHES - 1)))
+            yield mix(content + mix(place * np.uint64(_PARTS) + np.uint64(p)))[use], sets[owner[use]]
+        sets, scheme, differ = sets[short], scheme[short], differ[short]
+        if not len(sets):
+            return
 
 
-def _meeting_points(batches, n: int, percent: int):
+def _meeting_points(batches, n: int, percent: int, common: np.ndarray):
     """Rows (signature, text). Texts of a batch that share a signature are linked here, by a
     signature of their own, and only the first of them goes on: large groups shrink before the shuffle."""
     for batch in batches:
         ids = batch.column("text_id").to_numpy(zero_copy_only=False)
-        found, of = signatures(*shingle_sets(batch.column("text"), n), percent)
+        found, of = signatures(*shingle_sets(batch.column("text"), n), percent, common)
         order = np.argsort(found)
         found, ids = found[order], ids[of[order]]
         first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[:len(found)])
@@ -186,6 +213,18 @@ def _checked_links(batches, n: int, percent: int):
         yield emit(links(rows["text_id"].to_numpy(), rows["text"].combine_chunks()))
 
 
+def common_shingles(texts: DataFrame, n: int) -> np.ndarray:
+    """Shingles that at least COMMON_TEXTS of COMMON_SAMPLE different texts have, at most COMMON_SHINGLES, in order.
+
+    The list makes signatures more telling; links don't depend on it."""
+    def shingles(batches):
+        for batch in batches:
+            yield pa.record_batch({"shingle": shingle_sets(batch.column("text"), n)[0].view(np.int64)})
+    counts = sample_by_hash(texts, COMMON_SAMPLE, "text").mapInArrow(shingles, "shingle long").groupBy("shingle").count()
+    found = counts.where(F.col("count") >= COMMON_TEXTS).orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().view(np.uint64))
+
+
 def text_id(text: Column) -> Column:
     """Names a text by its hash; equal texts have one name, and null counts as empty."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
@@ -199,7 +238,8 @@ def similar_texts(texts: DataFrame, n: int, percent: int) -> DataFrame:
     and every two parts are compared in a task of their own."""
     limit_batches()
     named = texts.select(text_id(F.col("text")).alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
-    meeting = named.mapInArrow(partial(_meeting_points, n=n, percent=percent), "signature long, text_id long")
+    common = common_shingles(named.select("text"), n)
+    meeting = named.mapInArrow(partial(_meeting_points, n=n, percent=percent, common=common), "signature long, text_id long")
     least = F.min("text_id").over(Window.partitionBy("signature"))
     near = connected_components(meeting.select("text_id", least.alias("least")).where("text_id != least").distinct())
     near = near.withColumnRenamed("node", "text_id")
