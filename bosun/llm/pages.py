@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.llm import trees
-from bosun.llm.plans import limit_batches
+from bosun.llm.plans import limit_batches, sample_by_hash
 
 FILLER_PAGES, FILLER_BYTES = 200, 100_000
 LAYOUTS = 500
@@ -262,8 +262,7 @@ def _layout(rng: random.Random, filler: list[str]) -> tuple[str, list[bool]]:
 
 def fit_pages(pages: DataFrame, layouts: int = LAYOUTS) -> trees.Trees:
     """Trees trained on made-up layouts that hold text of at most FILLER_PAGES pages."""
-    rows = (pages.where(F.octet_length("html").between(1, FILLER_BYTES)).select("html", F.xxhash64("html").alias("h"))
-            .orderBy("h", "html").limit(FILLER_PAGES).collect())
+    rows = sample_by_hash(pages.where(F.octet_length("html").between(1, FILLER_BYTES)).select("html"), FILLER_PAGES, "html").collect()
     filler = sorted({t for r in rows for t in read_page(r["html"]).text if t}) or ["Some words, and more of them."]
     rng, x, y = random.Random(11), [], []
     for _ in range(layouts):

@@ -21,3 +21,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     The caller has it computed already, so that counting is cheap. Larger tables are joined by a shuffle."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def sample_by_hash(table: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """At most `rows` rows that differ in the given columns, chosen by a hash of these.
+
+    Only hashes are sorted, so that long values stay where they are."""
+    key = F.xxhash64(*columns)
+    last = table.select(key.alias("key")).distinct().orderBy("key").limit(rows).agg(F.max("key")).first()[0]
+    return table.where(key <= F.lit(last).cast("long")).dropDuplicates(list(columns))
