@@ -10,6 +10,7 @@ full sets."""
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from bosun.llm.plans import broadcast_if_small, limit_batches, sample_by_hash
 from bosun.llm.text import chunks, find_words, hash_ngrams, hash_words, mix, within_rows
 
 PART_BYTES = 8 << 20
+BUCKETS = 128
 COMMON_SAMPLE, COMMON_TEXTS, COMMON_SHINGLES = 5_000, 3, 200_000
 _PARTS, _HASHES = 3, 4
 _NONE = np.zeros(0, np.uint64)
@@ -125,25 +127,70 @@ def _of_scheme(values: np.ndarray, bounds: np.ndarray, sets: np.ndarray, scheme:
 
 
 def _meeting_points(batches, n: int, percent: int, common: np.ndarray):
-    """Rows (signature, text). Texts of a batch that share a signature are linked here, by a
-    signature of their own, and only the first of them goes on: large groups shrink before the shuffle."""
+    """Rows (signature, text), each once for a batch, so that copies of a text shrink before the shuffle."""
     for batch in batches:
-        ids = batch.column("text_id").to_numpy(zero_copy_only=False)
-        found, of = signatures(*shingle_sets(batch.column("text"), n), percent, common)
-        order = np.argsort(found)
-        found, ids = found[order], ids[of[order]]
-        first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[:len(found)])
-        if len(first):
-            least = np.minimum.reduceat(ids, first)
-            leader = np.repeat(least, np.diff(np.append(first, len(ids))))
-            other = leader != ids
-            link, at = np.unique(mix(leader[other].view(np.uint64) + mix(ids[other].view(np.uint64))), return_index=True)
-            found = np.concatenate([found[first], link, link])
-            ids = np.concatenate([least, leader[other][at], ids[other][at]])
-            # Rows of one text side by side compress better on their way.
-            order = np.argsort(ids, kind="stable")
-            found, ids = found[order], ids[order]
-        yield pa.record_batch({"signature": pa.array(found.view(np.int64)), "text_id": pa.array(ids, pa.int64())})
+        names, first = np.unique(batch.column("text_id").to_numpy(), return_index=True)
+        found, of = signatures(*shingle_sets(batch.column("text").take(pa.array(first)), n), percent, common)
+        # Rows of one text side by side compress better on their way.
+        order = np.argsort(of, kind="stable")
+        yield pa.record_batch({"signature": found[order].view(np.int64), "text_id": names[of[order]]})
+
+
+def _sketch(text: Column, n: int) -> Column:
+    """The size of a text's set and how many members fall into each of BUCKETS parts of the hash domain, 255 at most."""
+    @F.arrow_udf("binary")
+    def count(texts: pa.Array) -> pa.Array:
+        values, bounds = shingle_sets(texts, n)
+        owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        cell = owner * BUCKETS + (mix(values) % np.uint64(BUCKETS)).astype(np.int64)
+        counts = np.minimum(np.bincount(cell, minlength=len(texts) * BUCKETS), 255).astype(np.uint8).reshape(-1, BUCKETS)
+        sizes = np.diff(bounds).astype("<i4")
+        return pa.array([size.tobytes() + row.tobytes() for size, row in zip(sizes, counts)], pa.binary())
+    return count(text)
+
+
+def _possible_links(batches, percent: int):
+    """Links between texts that share a signature and may be similar, enough to join all such pairs.
+
+    Sets differ at least as much as their counts by bucket do, so no similar pair is lost. Rows come
+    in order of signature."""
+    def alike(size, counts, other_size, other_counts):
+        differ = np.abs(counts - other_counts).sum(-1, dtype=np.int64)
+        return differ * (100 + percent) <= (100 - percent) * (size + other_size)
+
+    held = None
+    for batch in chain(batches, [None]):
+        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks() if held is not None or batch is not None else None
+        if rows is None or not len(rows):
+            continue
+        signature, ids = rows["signature"].to_numpy(), rows["text_id"].to_numpy()
+        cuts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1], [True]]))
+        if batch is not None:
+            held, cuts = rows.slice(cuts[-2]).combine_chunks().to_batches()[0], cuts[:-1]
+        sketches = np.frombuffer(b"".join(rows["sketch"].slice(0, cuts[-1]).to_pylist()), np.uint8).reshape(-1, BUCKETS + 4)
+        sizes, counts = sketches[:, :4].copy().view("<i4")[:, 0].astype(np.int64), sketches[:, 4:].astype(np.int16)
+        pairs = cuts[:-1][np.diff(cuts) == 2]
+        pairs = pairs[alike(sizes[pairs], counts[pairs], sizes[pairs + 1], counts[pairs + 1])]
+        a, b = [ids[pairs]], [ids[pairs + 1]]
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            if last - first < 3:
+                continue
+            _, own = np.unique(ids[first:last], return_index=True)
+            own += first
+            root = np.arange(len(own))
+            for i in range(1, len(own)):
+                done, width = 0, 32
+                while done < i:
+                    end = min(i, done + width)
+                    if (root[done:end] != root[i]).any():
+                        near = own[done:end]
+                        for j in np.flatnonzero(alike(sizes[own[i]], counts[own[i]], sizes[near], counts[near])) + done:
+                            if root[j] != root[i]:
+                                root[root == root[j]] = root[i]
+                                a.append(ids[own[i:i + 1]])
+                                b.append(ids[own[j:j + 1]])
+                    done, width = end, width * 8
+        yield pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
 def link_group(values: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -240,8 +287,13 @@ def similar_texts(texts: DataFrame, n: int, percent: int) -> DataFrame:
     named = texts.select(text_id(F.col("text")).alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
     common = common_shingles(named.select("text"), n)
     meeting = named.mapInArrow(partial(_meeting_points, n=n, percent=percent, common=common), "signature long, text_id long")
-    least = F.min("text_id").over(Window.partitionBy("signature"))
-    near = connected_components(meeting.select("text_id", least.alias("least")).where("text_id != least").distinct())
+    of_signature = Window.partitionBy("signature")
+    meeting = meeting.withColumn("least", F.min("text_id").over(of_signature)).withColumn("most", F.max("text_id").over(of_signature))
+    meeting = meeting.where("least != most").select("signature", "text_id").checkpoint()
+    met = broadcast_if_small(meeting.select("text_id").distinct().checkpoint())
+    sketches = named.join(met, "text_id").select("text_id", _sketch(F.col("text"), n).alias("sketch")).dropDuplicates(["text_id"])
+    possible = meeting.join(sketches, "text_id").repartition("signature").sortWithinPartitions("signature")
+    near = connected_components(possible.mapInArrow(partial(_possible_links, percent=percent), "a long, b long"))
     near = near.withColumnRenamed("node", "text_id")
     sizes = named.groupBy("text_id").agg(F.max(F.octet_length("text")).alias("bytes"))
     parts = near.join(sizes, "text_id").groupBy("component").agg(F.ceil(F.sum("bytes") / PART_BYTES).cast("int").alias("parts"))
