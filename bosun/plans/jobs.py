@@ -42,10 +42,6 @@ def _as_of(day: _dt.date) -> _dt.datetime:
     return _dt.datetime.combine(day, _dt.time())
 
 
-def _day(spark, root, day):
-    return day or reporting_day(feeds_of(spark, root))
-
-
 # --- landing inspection -----------------------------------------------------
 
 def parse_landed_payloads(spark, root):
