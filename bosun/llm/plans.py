@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 BROADCAST_ROWS = 1_000_000
 
 
