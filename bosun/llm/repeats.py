@@ -5,7 +5,11 @@ it. Neighbouring runs with the same smallest hash form a passage, and equal runs
 documents always lie in passages with the same hash. Only passages whose hash occurs in several
 documents go on, each distinct one once, to shards by that hash. A shard keeps a compressed index
 of its passages and searches it backwards for every run; the documents that hold the matches
-tell the earliest one that has it."""
+tell the earliest one that has it.
+
+Where a widespread paragraph begins or ends, each document has other words beside it, and so a
+passage of its own with the same smallest hash. Runs with such a hash are assigned to a hash of all
+their words instead: equal runs still meet, and no shard gets a whole crowd of passages."""
 
 from __future__ import annotations
 
@@ -24,8 +28,11 @@ from bosun.session import ensure_checkpoint_dir
 
 WINDOW = 13
 SHARD_WORDS = 1_000_000
+#: One in SAMPLED documents tells which anchors are crowded: those with CROWD different passages there.
+SAMPLED, CROWD = 256, 16
 _ANCHOR = 5
 _LAST = 2**63 - 1
+_NONE = np.zeros(0, np.int64)
 
 
 class Passages(NamedTuple):
@@ -37,13 +44,14 @@ class Passages(NamedTuple):
     name: np.ndarray
 
 
-def find_passages(chunk, words, window: int) -> Passages:
-    """Cuts texts into passages; texts shorter than a window have none."""
+def find_passages(chunk, words, window: int, crowded: np.ndarray = _NONE) -> Passages:
+    """Cuts texts into passages; texts shorter than a window have none.
+
+    `crowded` lists anchors in order; each window that has one of them gets an anchor of its own."""
     hashes = hash_words(chunk, words)
     at = np.flatnonzero(within_rows(words, window))
     if not len(at):
-        none = np.zeros(0, np.int64)
-        return Passages(none, none, none, none, none)
+        return Passages(_NONE, _NONE, _NONE, _NONE, _NONE)
     reach = window - _ANCHOR + 1
     least, width = hash_ngrams(hashes, _ANCHOR), 1
     while 2 * width <= reach:
@@ -51,26 +59,43 @@ def find_passages(chunk, words, window: int) -> Passages:
         width *= 2
     if width < reach:
         least = np.minimum(least[:width - reach], least[reach - width:])
-    anchor = least[at]
+    anchor, runs = least[at], hash_ngrams(hashes, window)[at]
+    if len(crowded):
+        own = anchor.view(np.int64)
+        anchor = np.where(crowded[np.minimum(np.searchsorted(crowded, own), len(crowded) - 1)] == own, mix(runs), anchor)
     new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)])
     place = np.arange(len(at)) - np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
     place %= reach
     start = np.flatnonzero(place == 0)
     weight = mix(np.arange(1, reach + 1).astype(np.uint64)) | np.uint64(1)
-    name = mix(np.add.reduceat(hash_ngrams(hashes, window)[at] * weight[place], start))
+    name = mix(np.add.reduceat(runs * weight[place], start))
     first = at[start]
     return Passages(np.searchsorted(words.bounds, first, "right") - 1, first, np.diff(np.append(start, len(at))),
                     anchor[start].view(np.int64), name.view(np.int64))
 
 
-def _anchored(batches, window: int):
+def crowded_anchors(texts: DataFrame, window: int) -> np.ndarray:
+    """Anchors that very many different passages have, in order, judged by a fixed share of the documents.
+
+    The list keeps shards small; what is found doesn't depend on it."""
+    def anchors(batches):
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                found = find_passages(chunk, find_words(chunk), window)
+                yield pa.record_batch({"anchor": found.anchor, "passage": found.name})
+    some = texts.where(F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0).select("text")
+    passages = some.mapInArrow(anchors, "anchor long, passage long").distinct()
+    return np.sort(passages.groupBy("anchor").count().where(F.col("count") >= CROWD).select("anchor").toArrow()["anchor"].to_numpy())
+
+
+def _anchored(batches, window: int, crowded: np.ndarray):
     """Rows (anchor, passage, doc). An anchor that several documents of a batch have is known to be
     shared: its passages get anchors of their own, so that a passage which very many documents
     have doesn't gather in one task, and two rows without a passage tell the other batches."""
     for batch in batches:
         docs = batch.column("doc").to_numpy()
         found = [(p.anchor, p.name, docs[c.first + p.row]) for c in chunks(batch.column("text"))
-                 for p in [find_passages(c, find_words(c), window)]]
+                 for p in [find_passages(c, find_words(c), window, crowded)]]
         anchor, name, doc = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), (), ())))
         order = np.argsort(anchor)
         anchor, name, doc = anchor[order], name[order], doc[order]
@@ -89,13 +114,13 @@ def _anchored(batches, window: int):
         yield pa.record_batch({"anchor": anchor, "passage": name, "doc": doc, "known": known})
 
 
-def _read_passages(batches, window: int):
+def _read_passages(batches, window: int, crowded: np.ndarray):
     """The words of the passages that each document was asked for: (anchor, passage, doc, words)."""
     for batch in batches:
         docs, wanted = batch.column("doc").to_numpy(), batch.column("passages")
         for chunk in chunks(batch.column("text")):
             words = find_words(chunk)
-            found = find_passages(chunk, words, window)
+            found = find_passages(chunk, words, window, crowded)
             bounds = np.searchsorted(found.row, np.arange(chunk.last - chunk.first + 1))
             data, use = chunk.data.tobytes(), []
             for row in range(chunk.last - chunk.first):
@@ -180,14 +205,14 @@ def _search(batches, window: int):
         yield answer(held)
 
 
-def _without(text: Column, found: Column, window: int) -> Column:
+def _without(text: Column, found: Column, window: int, crowded: np.ndarray) -> Column:
     """What is left of a text: its words, how many go, and the others joined by spaces."""
     @F.arrow_udf("struct<n_words: long, n_removed: long, kept: string>")
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
         total, removed, kept = [], [], []
         for chunk in chunks(texts):
             words = find_words(chunk)
-            passages = find_passages(chunk, words, window)
+            passages = find_passages(chunk, words, window, crowded)
             covered = np.zeros(len(words.start) + 1, np.int64)
             bounds = np.searchsorted(passages.row, np.arange(chunk.last - chunk.first + 1))
             for row in range(chunk.last - chunk.first):
@@ -233,20 +258,21 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     limit_batches()
     others = {c: f"other{i}" for i, c in enumerate(documents.columns) if c not in ("doc_id", "text")}
     texts = documents.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text", *(F.col(f"`{c}`").alias(o) for c, o in others.items()))
-    anchored = texts.select("doc", "text").mapInArrow(partial(_anchored, window=window), "anchor long, passage long, doc long, known boolean")
+    crowded = crowded_anchors(texts, window)
+    anchored = texts.select("doc", "text").mapInArrow(partial(_anchored, window=window, crowded=crowded), "anchor long, passage long, doc long, known boolean")
     of_anchor = Window.partitionBy("anchor")
     shared = (anchored.withColumn("least", F.min("doc").over(of_anchor)).withColumn("most", F.max("doc").over(of_anchor))
               .where("(known or least < most) and passage != 0").select("passage", "doc").checkpoint())
     wanted = shared.groupBy("passage").agg(F.min("doc").alias("doc")).groupBy("doc").agg(F.collect_list("passage").alias("passages"))
     # Both joins read the same columns of the documents, so that Spark shuffles these once.
-    passages = texts.join(wanted, "doc").mapInArrow(partial(_read_passages, window=window),
+    passages = texts.join(wanted, "doc").mapInArrow(partial(_read_passages, window=window, crowded=crowded),
                                                     "anchor long, passage long, doc long, words string")
     owners = (passages.repartition("anchor").sortWithinPartitions("anchor", "passage")
               .mapInArrow(partial(_search, window=window), "passage long, earliest array<long>"))
     bits = F.expr("aggregate(earliest, 0, (bits, e) -> bits * 2 + if(e < doc, 1, 0))")
     found = (shared.join(owners, "passage").select("doc", F.struct("passage", bits.alias("bits")).alias("found"))
              .where("found.bits != 0").groupBy("doc").agg(F.collect_list("found").alias("found")))
-    left = texts.join(found, "doc", "left").withColumn("left", _without(F.col("text"), F.col("found"), window))
+    left = texts.join(found, "doc", "left").withColumn("left", _without(F.col("text"), F.col("found"), window, crowded))
     columns = {"doc_id": F.nullif("doc", F.lit(_LAST)), "text": F.col("text")} | {c: F.col(o) for c, o in others.items()}
     return left.select(F.struct(*(columns[c].alias(c) for c in documents.columns)).alias("row"), "left.*")
 

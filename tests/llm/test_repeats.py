@@ -1,6 +1,7 @@
 """Removal of repeated passages against a plain search."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,6 +46,27 @@ def test_matches_plain_search(spark, monkeypatch, window, shard_words):
     assert sorted((tuple(r) for r in got.collect()), key=str) == _left(rows, window)
 
 
+def test_widespread_paragraph_is_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    rng = random.Random(5)
+    some = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    shared = some(40)
+    rows = [(i, " ".join(some(20) + shared + some(20))) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    largest, search = spark.sparkContext.accumulator(0), repeats._search
+
+    def watched(batches, window):
+        def seen():
+            for batch in batches:
+                largest.add(sum(n - 1 for n in Counter(batch.column("anchor").to_pylist()).values()))
+                yield batch
+        return search(seen(), window)
+    monkeypatch.setattr(repeats, "_search", watched)
+    got = repeats.remove_repeats(documents).select("row.doc_id", "n_words", "n_removed", "kept").collect()
+    assert sorted((tuple(r) for r in got), key=str) == _left(rows, 13)
+    assert largest.value < 50
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
