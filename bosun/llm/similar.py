@@ -22,6 +22,7 @@ from bosun.llm.plans import broadcast_if_small, limit_batches, sample_by_hash
 from bosun.llm.text import chunks, find_words, hash_ngrams, hash_words, mix, within_rows
 
 PART_BYTES = 8 << 20
+PART_TEXTS = 20_000
 BUCKETS = 128
 COMMON_SAMPLE, COMMON_TEXTS, COMMON_SHINGLES = 5_000, 3, 200_000
 _PARTS, _HASHES = 3, 4
@@ -277,23 +278,52 @@ def text_id(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def _across_parts(crowds: DataFrame, near: DataFrame) -> DataFrame:
+    """Where texts of crowded signatures meet that a comparison inside parts hasn't joined: `text_id`, `signature`.
+
+    Most texts of a crowd hang together by then and needn't meet each other again. The others meet
+    everyone: both sides are cut into parts, and every two parts that may hold something new share a name."""
+    known = (crowds.join(near.withColumnRenamed("node", "text_id"), "text_id", "left")
+             .select("signature", "text_id", F.coalesce("component", "text_id").alias("component")))
+    most = (known.groupBy("signature", "component").agg(F.count("*").alias("rows")).groupBy("signature")
+            .agg(F.max(F.struct("rows", "component")).alias("most"), F.sum("rows").alias("rows"))
+            .select("signature", F.col("most.component").alias("main"), F.ceil(F.col("most.rows") / PART_TEXTS).cast("int").alias("inside"),
+                    F.ceil((F.col("rows") - F.col("most.rows")) / PART_TEXTS).cast("int").alias("outside")).where("outside > 0"))
+    joined, name, parts = F.col("component") == F.col("main"), F.xxhash64("text_id"), F.col("inside") + F.col("outside")
+    own = F.when(joined, F.pmod(name, "inside")).otherwise(F.col("inside") + F.pmod(name, "outside")).cast("int")
+    others = F.filter(F.sequence(F.when(joined, F.col("inside")).otherwise(0), parts - 1), lambda other: other != F.col("own"))
+    return (known.join(most, "signature").withColumn("own", own).withColumn("other", F.explode(others))
+            .select("text_id", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("signature")))
+
+
 def similar_texts(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Groups texts joined by links: `node` (a text_id) and `component`; texts without a link don't appear.
 
     Two texts link when 100 x shared shingles >= percent x all shingles of both. `texts` has a
-    column `text`. Groups found by signature that are too large for one task are cut into parts,
-    and every two parts are compared in a task of their own."""
+    column `text`. Texts that share a signature are compared in parts of about PART_TEXTS, first
+    inside each part and then across parts. Groups found that way that are too large for one task are
+    cut into parts too, and every two parts are compared in a task of their own."""
     limit_batches()
     named = texts.select(text_id(F.col("text")).alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
     common = common_shingles(named.select("text"), n)
     meeting = named.mapInArrow(partial(_meeting_points, n=n, percent=percent, common=common), "signature long, text_id long")
     of_signature = Window.partitionBy("signature")
     meeting = meeting.withColumn("least", F.min("text_id").over(of_signature)).withColumn("most", F.max("text_id").over(of_signature))
-    meeting = meeting.where("least != most").select("signature", "text_id").checkpoint()
+    meeting = meeting.withColumn("parts", F.ceil(F.count("*").over(of_signature) / PART_TEXTS))
+    meeting = meeting.where("least != most").select("signature", "text_id", "parts").checkpoint()
     met = broadcast_if_small(meeting.select("text_id").distinct().checkpoint())
     sketches = named.join(met, "text_id").select("text_id", _sketch(F.col("text"), n).alias("sketch")).dropDuplicates(["text_id"])
-    possible = meeting.join(sketches, "text_id").repartition("signature").sortWithinPartitions("signature")
-    near = connected_components(possible.mapInArrow(partial(_possible_links, percent=percent), "a long, b long"))
+
+    def possible_links(meeting):
+        possible = meeting.join(sketches, "text_id").repartition("signature").sortWithinPartitions("signature")
+        return possible.mapInArrow(partial(_possible_links, percent=percent), "a long, b long")
+
+    # Each signature deals its texts out differently, so that parts soon hang together.
+    part = F.xxhash64("signature", F.pmod(F.xxhash64("text_id", "signature"), "parts"))
+    near = connected_components(possible_links(meeting.select("text_id", F.when(F.col("parts") > 1, part).otherwise(F.col("signature")).alias("signature"))))
+    crowds = meeting.where("parts > 1")
+    if not crowds.isEmpty():
+        near = connected_components(near.union(possible_links(_across_parts(crowds, near))))
     near = near.withColumnRenamed("node", "text_id")
     sizes = named.groupBy("text_id").agg(F.max(F.octet_length("text")).alias("bytes"))
     parts = near.join(sizes, "text_id").groupBy("component").agg(F.ceil(F.sum("bytes") / PART_BYTES).cast("int").alias("parts"))

@@ -1,6 +1,7 @@
 """Similar documents against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,9 +46,10 @@ def _texts(rng, count):
     return out
 
 
-@pytest.mark.parametrize("n,percent,part_bytes", [(4, 85, 8 << 20), (5, 80, 3000)])
-def test_groups_match_comparison_of_all_pairs(spark, monkeypatch, n, percent, part_bytes):
+@pytest.mark.parametrize("n,percent,part_bytes,part_texts", [(4, 85, 8 << 20, 20_000), (5, 80, 3000, 20_000), (4, 85, 8 << 20, 2)])
+def test_groups_match_comparison_of_all_pairs(spark, monkeypatch, n, percent, part_bytes, part_texts):
     monkeypatch.setattr(similar, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(similar, "PART_TEXTS", part_texts)
     rng = random.Random(n)
     rows = [(i, t) for i, t in enumerate(_texts(rng, 400))]
     rows += [(900, None), (901, ""), (902, "  "), (None, rows[5][1]), (5, rows[5][1]), (903, "é É x y z"), (903, "w1 w2")]
@@ -57,6 +59,25 @@ def test_groups_match_comparison_of_all_pairs(spark, monkeypatch, n, percent, pa
     assert sorted(got, key=str) == _groups(rows, n, percent)
 
 
+def test_crowded_signatures_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(similar, "PART_TEXTS", 20)
+    links = similar._possible_links
+
+    def watched(batches, percent):
+        def seen():
+            met = Counter()
+            for batch in batches:
+                met.update(batch.column("signature").to_pylist())
+                yield batch
+            assert max(met.values(), default=0) < 100
+        return links(seen(), percent)
+    monkeypatch.setattr(similar, "_possible_links", watched)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(base[:i % 200] + [f"x{i}"] + base[i % 200 + 1:])) for i in range(300)]
+    got = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert len(got) == 300 and {r["component_id"] for r in got} == {0}
+
+
 def test_no_documents(spark):
     assert similar.similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
