@@ -3,8 +3,8 @@
 All ways to write a stretch of text as pieces form a lattice. Going forward, each place gets the
 total weight of the ways that lead to it; going backward from the end, each piece is drawn in
 proportion to the weight that it brings. That draws a segmentation with exactly its probability
-under the vocabulary. Pieces don't reach over the start of a word, so the lattice of each distinct
-word is built once for many texts. Draws depend on the row's key alone: the same row always gets
+under the vocabulary. Pieces don't reach over the end of a word, so the lattice of each distinct
+word, with all spaces before it, is built once for many texts. Draws depend on the row's key alone: the same row always gets
 the same pieces."""
 
 from __future__ import annotations
@@ -162,7 +162,10 @@ def encode(texts: pa.Array, keys: np.ndarray, vocabulary: tuple) -> pa.Array:
         if not len(data):
             sizes.append(np.zeros(len(filled), np.int64))
             continue
-        starts = np.flatnonzero(data == 32)
+        opens = data == 32
+        opens[1:] &= data[:-1] != 32
+        opens[chunk.offsets[:-1][filled] + np.arange(filled.sum())] = True
+        starts = np.flatnonzero(opens)
         bounds = np.searchsorted(starts, chunk.offsets + np.concatenate([[0], np.cumsum(filled)]))
         rows = np.repeat(np.arange(len(filled)), np.diff(bounds))
         place = (np.arange(len(starts)) - bounds[rows]).astype(np.uint64)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ def test_round_trip(texts):
     assert pieces.decode(encoded, VOCABULARY).to_pylist() == [t or "" for t in texts]
 
 
-def test_probabilities():
+@pytest.mark.parametrize("text", ["thes", "   a"])
+def test_probabilities(text):
     content = {piece: (i, weight) for i, (piece, weight, single) in enumerate(VOCABULARY) if piece and not single}
 
     def ways(text):
@@ -32,8 +34,8 @@ def test_probabilities():
                 for rest, weight in ways(text[n:]):
                     yield (content[text[:n]][0], *rest), weight + content[text[:n]][1]
 
-    n, expected = 20_000, {way: math.exp(w) for way, w in ways(b" thes")}
-    drawn = Counter(map(tuple, pieces.encode(pa.array(["thes"] * n), np.arange(n), VOCABULARY).to_pylist()))
+    n, expected = 20_000, {way: math.exp(w) for way, w in ways(b" " + text.encode())}
+    drawn = Counter(map(tuple, pieces.encode(pa.array([text] * n), np.arange(n), VOCABULARY).to_pylist()))
     for way, weight in expected.items():
         assert abs(drawn[way] / n - weight / sum(expected.values())) < 0.015
 
