@@ -3,7 +3,10 @@
 Twelve neighbouring words are cut into four parts of three. A mask looks at two parts and
 ignores the other six words; there are six masks. Two exchanged words spoil two parts at most,
 so some mask sees only equal words. Where masked hashes of a benchmark item and a document
-meet, the full twelve words are compared."""
+meet, the full twelve words are compared. Items of five to eleven words are looked for as a whole:
+they are cut into three parts, and one word may be exchanged.
+
+Scripts that put no spaces between words count by character."""
 
 from __future__ import annotations
 
@@ -18,10 +21,14 @@ from pyspark.sql import functions as F
 from bosun.llm.plans import limit_batches
 from bosun.llm.text import PUNCTUATION, Chunk, chunks, find_words, hash_ngrams, hash_words, mix, within_rows
 
-SPAN, PARTS, EXCHANGED = 12, 4, 2
+SPAN, EXCHANGED = 12, 2
 LEAST_WORDS = 5
 BLOCK_WORDS = 100_000
-_MASKS = list(combinations(range(PARTS), PARTS - EXCHANGED))
+#: Thai to Tibetan, Burmese, Khmer, Japanese kana, and Chinese characters: first and last code point.
+_UNSPACED = [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+             (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+#: Punctuation of these scripts, and full-width forms of that in ASCII.
+_MARKS = [(0x3000, 0x3004), (0x3008, 0x3020), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
 
 
 class Items(NamedTuple):
@@ -35,34 +42,59 @@ class Items(NamedTuple):
     spans: np.ndarray
 
 
+def _spaced(chunk: Chunk) -> Chunk:
+    """The texts with spaces around each character of a script that has none, and instead of its punctuation."""
+    data = chunk.data
+    at = np.flatnonzero(data >= 0xE0)
+    if not len(at):
+        return chunk
+    size = np.where(data[at] >= 0xF0, 4, 3)
+    code = (data[at] & np.where(size == 4, 7, 15)).astype(np.int64)
+    for i in range(1, 4):
+        code = np.where(i < size, code << 6 | data[np.minimum(at + i, len(data) - 1)] & 63, code)
+    within = lambda ranges: np.any([(code >= a) & (code <= b) for a, b in ranges], 0)
+    marks, alone = at[within(_MARKS)], within(_UNSPACED) & ~within(_MARKS)
+    data = data.copy()
+    for i in range(3):
+        data[marks + i] = 32
+    edges = np.sort(np.concatenate([at[alone], (at + size)[alone]]))
+    return chunk._replace(data=np.insert(data, edges, 32), offsets=chunk.offsets + np.searchsorted(edges, chunk.offsets))
+
+
 def _hashed(chunk: Chunk):
+    chunk = _spaced(chunk)
     words = find_words(chunk, PUNCTUATION)
     return words, hash_words(chunk, words, lower=True, separators=PUNCTUATION)
 
 
-def _masked(hashes: np.ndarray):
-    """For each mask, a hash for each place where twelve words begin."""
-    size = SPAN // PARTS
-    part, n = hash_ngrams(hashes, size), max(0, len(hashes) - SPAN + 1)
-    for number, mask in enumerate(_MASKS):
+def _exchanged(span: int) -> int:
+    """How many of so many words may differ."""
+    return EXCHANGED if span == SPAN else 1
+
+
+def _masked(hashes: np.ndarray, span: int = SPAN):
+    """For each mask, a hash for each place where `span` words begin."""
+    parts, n = _exchanged(span) + 2, max(0, len(hashes) - span + 1)
+    edges = [span * p // parts for p in range(parts + 1)]
+    grams = {size: hash_ngrams(hashes, size) for size in set(np.diff(edges).tolist())}
+    for number, mask in enumerate(combinations(range(parts), 2)):
         out = np.full(n, number + 1, np.uint64)
         for p in mask:
-            out = mix(out) + part[p * size:p * size + n]
+            out = mix(out) + grams[edges[p + 1] - edges[p]][edges[p]:edges[p] + n]
         yield out
 
 
 def index_items(rows: list) -> Items:
-    """`rows` has pairs (item_id, text). Items of fewer than twelve words must occur in full;
-    those of fewer than five are left out."""
+    """`rows` has pairs (item_id, text). Items of fewer than twelve words must occur in full,
+    but for one word; those of fewer than five are left out."""
     words, size, at = [np.zeros(0, np.uint64)], [0], [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for _, text in rows:
         for chunk in chunks(pa.array([text], pa.string())):
             _, own = _hashed(chunk)
             begin = sum(size)
-            if len(own) >= SPAN:
-                at += [(h, begin + np.arange(len(h)), np.full(len(h), SPAN)) for h in _masked(own)]
-            elif len(own) >= LEAST_WORDS:
-                at.append((hash_ngrams(own, len(own)), np.array([begin]), np.array([len(own)])))
+            if len(own) >= LEAST_WORDS:
+                span = min(SPAN, len(own))
+                at += [(h, begin + np.arange(len(h)), np.full(len(h), span)) for h in _masked(own, span)]
             words.append(own)
             size.append(len(own))
     hashes, starts, spans = (np.concatenate(x) for x in zip(*at))
@@ -75,9 +107,9 @@ def _meet(items: Items, rare: np.ndarray, chunk: Chunk):
     words, hashes = _hashed(chunk)
     rows = words.rows()
     found = []
-    for span, looked_at in [(SPAN, _masked(hashes)), *((int(n), [hash_ngrams(hashes, int(n))]) for n in np.unique(items.spans) if n < SPAN)]:
+    for span in {SPAN, *np.unique(items.spans).tolist()}:
         inside = within_rows(words, span)
-        for masked in looked_at:
+        for masked in _masked(hashes, span):
             at = np.flatnonzero(rare[(masked & np.uint64(len(rare) - 1)).astype(np.int64)] & inside)
             first, last = (np.searchsorted(items.hashes, masked[at], side) for side in ("left", "right"))
             count = last - first
@@ -85,7 +117,7 @@ def _meet(items: Items, rare: np.ndarray, chunk: Chunk):
             same = np.zeros(len(at), np.int64)
             for i in range(span):
                 same += hashes[at + i] == items.words[np.minimum(items.starts[first] + i, len(items.words) - 1)]
-            good = (items.spans[first] == span) & (same >= span - (EXCHANGED if span == SPAN else 0))
+            good = (items.spans[first] == span) & (same >= span - _exchanged(span))
             item = np.searchsorted(items.bounds, items.starts[first[good]], "right") - 1
             found.append(np.stack([rows[at[good]], item, at[good], at[good] + span], 1))
     found = np.unique(np.concatenate(found), axis=0)
@@ -133,7 +165,8 @@ def benchmark_blocks(benchmark: DataFrame) -> list[Items]:
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each document that overlaps with a benchmark item: `doc_id`, `item_id` and how many of its words match.
 
-    Words are runs of letters and digits; a to z and A to Z are alike. A document row gives one
+    Words are runs of letters and digits, or single characters of scripts without spaces; a to z and
+    A to Z are alike. Items of fewer than LEAST_WORDS words aren't looked for, as they occur anywhere. A document row gives one
     row for each item; clean documents give none."""
     found = None
     for items in benchmark_blocks(benchmark):

@@ -26,3 +26,13 @@ def test_finds_passages_with_exchanged_words(spark, monkeypatch):
         assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(found) == len(expected)
     assert next(r["n_words"] for r in found if r["doc_id"] == 3) == len(items[3][1])
     assert leaks.find_leaks(documents, benchmark.where("false")).collect() == []
+
+
+def test_finds_short_items_and_scripts_without_spaces(spark):
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(5, 12)] + [(20, "春眠不觉晓,处处闻啼鸟。夜来风雨声"), (21, "我喜欢红茶")]
+    rows = [(100 * n + k, " ".join(["a", "b", *(w if at != k else "other" for at, w in enumerate(text.split())), "c"]))
+            for n, text in items[:7] for k in range(n)]
+    expected = {(d, d // 100) for d, _ in rows}
+    rows += [(1, "他说：春眠不觉晓，处处听啼鸟，夜来风雨声。"), (2, "今天我喜欢绿茶。"), (3, "今天下雨"), (4, items[6][1].replace("w3", "x").replace("w7", "y"))]
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected | {(1, 20), (2, 21)}
