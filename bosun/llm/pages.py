@@ -28,9 +28,13 @@ LAYOUTS = 500
 _MIXED = -2.5
 
 _INLINE = set("a abbr acronym b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
-              "img picture source data ruby rb rt rp nobr".split())
+              "img picture source data ruby rb rt rp nobr "
+              "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+              "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 _ALONE = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set("script style noscript template title svg math iframe object textarea select button canvas audio video datalist".split())
+_UNREAD = set("script style noscript template title svg iframe object textarea select button canvas audio video datalist annotation annotation-xml".split())
+#: What follows these is no markup until they are closed.
+_RAW = {"script", "style"}
 _ASIDE_TAGS = set("nav footer aside form menu dialog".split())
 _TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -44,12 +48,16 @@ _TAGS = {"#text": 1, "li": 2, "ul": 2, "ol": 2, "dl": 2, "header": 3, "h1": 4, "
 
 
 class _Reader(HTMLParser):
-    """Block elements and runs of text in page order. A node's parent comes before it."""
+    """Block elements and runs of text in page order. A node's parent comes before it.
 
-    def __init__(self):
+    Some elements aren't read. `unclosed` has the numbers of those that no tag of their own closes
+    before an element around them ends; given as `forgotten`, they are passed over and what follows is read."""
+
+    def __init__(self, forgotten: frozenset = frozenset()):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.words, self.text, self.links = [-1], ["#page"], [()], [""], [0]
         self.open, self.pieces, self.linked, self.in_link, self.unread = [0], [], 0, 0, []
+        self.forgotten, self.unclosed, self.around, self.skipped = forgotten, set(), [], 0
 
     def updatepos(self, i, j):
         """Line numbers aren't needed."""
@@ -66,11 +74,17 @@ class _Reader(HTMLParser):
             column.append(value)
 
     def handle_starttag(self, tag, attrs):
-        if tag == "body":
-            self.unread = []
+        if tag == "body" and self.unread:
+            self.unread, self.around = [], []
         if tag in _UNREAD:
-            self.unread.append(tag)
-        elif tag == "br":
+            self.skipped += 1
+            self.around.append((tag, self.skipped))
+            if self.skipped not in self.forgotten:
+                self.unread.append(tag)
+            return
+        if tag not in _ALONE and tag not in _INLINE:
+            self.around.append((tag, 0))
+        if tag == "br":
             self.pieces.append(" ")
         elif tag == "a":
             self.in_link = 1
@@ -89,7 +103,17 @@ class _Reader(HTMLParser):
         if tag not in _UNREAD:
             self.handle_starttag(tag, attrs)
 
+    def end_around(self, tag):
+        """Ends the last open element of this tag, with all that are still open in it."""
+        for i in range(len(self.around) - 1, -1, -1):
+            if self.around[i][0] == tag:
+                self.unclosed.update(number for _, number in self.around[i + 1:] if number)
+                del self.around[i:]
+                break
+
     def handle_endtag(self, tag):
+        if tag not in _ALONE and tag not in _INLINE:
+            self.end_around(tag)
         if tag in _UNREAD:
             if tag in self.unread:
                 del self.unread[self.unread.index(tag):]
@@ -111,7 +135,10 @@ class _Reader(HTMLParser):
 def read_page(html: str) -> _Reader:
     reader = _Reader()
     reader.feed(html)
-    reader.unread = []
+    unclosed = reader.unclosed | {number for tag, number in reader.around if number and tag not in _RAW}
+    if unclosed:
+        reader = _Reader(frozenset(unclosed))
+        reader.feed(html)
     reader.close()
     reader.end_block()
     return reader

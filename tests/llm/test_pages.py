@@ -30,6 +30,16 @@ def test_main_text(spark, data_dir):
     assert same.agg(F.avg(F.col("same").cast("int"))).first()[0] > 0.97
 
 
+def test_reads_on_after_unclosed_elements():
+    text = lambda html: " ".join(t for t in pages.read_page(html).text if t)
+    for tag in ("button", "select", "object", "video", "audio", "canvas"):
+        assert "The story" in text(f"<body><div><{tag}>x</div><article><p>The story</p></article></body>")
+        assert "The story" in text(f"<body><{tag}>x<article><p>The story</p></article>")
+        assert text(f"<body><div><{tag}><p>x</p></{tag}>The story</div><{tag}>y</{tag}></body>") == "The story"
+    assert text("<title>x<body><p>The story</p><script>let a = 1") == "The story"
+    assert text("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p>") == "So a=2 holds."
+
+
 def test_no_pages(spark):
     empty = spark.createDataFrame([], "page_id long, html string")
     assert empty.select(pages.main_text(F.col("html"), pages.fit_pages(empty))).collect() == []
