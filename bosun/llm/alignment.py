@@ -259,11 +259,11 @@ def align_documents(documents: DataFrame, files: tuple[str, str]) -> DataFrame:
         highest[a], regular[a] = most, own
 
     def describe(mine: pa.Table, pairs: pa.Table) -> pa.Table:
-        find, n = Lookup(numbers(pairs, "a") * size_b + numbers(pairs, "b")), np.append(numbers(pairs, "n"), 0)
+        shared = Lookup(numbers(pairs, "a") * size_b + numbers(pairs, "b"), numbers(pairs, "n"))
         block, parts, sums = Block(mine.column("text").to_pylist()), [], []
         for _, words in block.aligned(files, with_text=True):
             a, b = words.link_a, words.link_b
-            common = np.where(b == _tables(files)[4][a], regular[a], n[find(a * size_b + b)])
+            common = np.where(b == _tables(files)[4][a], regular[a], shared(a * size_b + b))
             of = np.repeat(np.arange(len(words.n_a)), np.diff(words.bounds))
             per_word = lambda x: np.bincount(of, x, len(words.n_a)).astype(np.int64)
             sums.append((words.exact, words.n_a, words.n_b, words.n_groups, np.diff(words.bounds), per_word(common == highest[a]), per_word(common)))

@@ -32,31 +32,40 @@ def sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
 
 
 class Lookup:
-    """Finds the places of many 64-bit keys in a list of different keys."""
+    """The values of many 64-bit keys from a list of different keys; 0 for keys that aren't in it."""
 
-    def __init__(self, keys: np.ndarray):
-        self.keys = keys
-        self.bits = max(4, int(len(keys) * 3).bit_length())
-        self.slots = np.full(1 << self.bits, -1, np.int32)
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = max(4, int(len(keys) * 4).bit_length())
+        self.keys, self.values = np.zeros(1 << self.bits, np.int64), np.zeros(1 << self.bits, values.dtype)
+        taken = np.full(1 << self.bits, -1, np.int32)
         left, slot = np.arange(len(keys), dtype=np.int32), self._slot(keys)
         while len(left):
-            free = self.slots[slot] < 0
-            self.slots[slot[free]] = left[free]
-            placed = self.slots[slot] == left
-            left, slot = left[~placed], (slot[~placed] + 1) & (len(self.slots) - 1)
+            free = taken[slot] < 0
+            taken[slot[free]] = left[free]
+            wrong = taken[slot] != left
+            left, slot = left[wrong], self._after(slot[wrong])
+        full = taken >= 0
+        self.keys[full], self.values[full] = keys[taken[full]], values[taken[full]]
+        self.free = ~full
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def _after(self, slot: np.ndarray) -> np.ndarray:
+        return (slot + 1) & (len(self.keys) - 1)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key; -1 for keys that aren't in the list."""
         slot = self._slot(keys)
-        out = self.slots[slot]
-        wrong = np.flatnonzero((out >= 0) & (self.keys[out] != keys)) if len(self.keys) else np.zeros(0, np.int64)
+        out = self.values[slot]
+        wrong = np.flatnonzero(self.keys[slot] != keys)
+        slot, keys = slot[wrong], keys[wrong]
         while len(wrong):
-            slot[wrong] = (slot[wrong] + 1) & (len(self.slots) - 1)
-            out[wrong] = self.slots[slot[wrong]]
-            wrong = wrong[(out[wrong] >= 0) & (self.keys[out[wrong]] != keys[wrong])]
+            on = ~self.free[slot]
+            out[wrong[~on]] = 0
+            wrong, slot, keys = wrong[on], self._after(slot[on]), keys[on]
+            out[wrong] = self.values[slot]
+            other = self.keys[slot] != keys
+            wrong, slot, keys = wrong[other], slot[other], keys[other]
         return out
 
 

@@ -14,6 +14,7 @@ decisions, pass through the driver. Texts then look up the runs that they contai
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,19 @@ from pyspark.sql import functions as F
 from bosun.llm.blocks import Lookup, in_blocks, numbers, sum_by_key
 from bosun.llm.labels import id_fold
 from bosun.llm.plans import limit_batches
-from bosun.llm.text import SPACE, Chunk, chunks, hash_runs
+from bosun.llm.text import SPACE, Chunk, chunks, mix
 from bosun.session import work_dir
 
 DEPTH = 5
 FOLDS, HELD_OUT = 10, 0
 TREE_RUNS = 500_000
-PENDING_KEYS = 1 << 23
+PENDING_KEYS = 1 << 21
 _END = 10
 _FOLDED = np.where(SPACE, 32, np.arange(256)).astype(np.uint8)
 _FOLDED[65:91] += 32
+_CLOSES = np.isin(np.arange(256), [32, _END])
+_BASE = 0x9E3779B97F4A7C15
+_VALUES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
 #: Sums of logarithms are kept in whole steps, so that they don't depend on the order of adding.
 _STEPS = 1024.0
 
@@ -51,11 +55,11 @@ def _sequences(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """For each byte, a number made of the bytes before it, the nearest first, and itself."""
-    wide = data.astype(np.int64)
-    runs = wide.copy()
-    for d in range(1, DEPTH + 1):
-        runs[d:] |= wide[:-d] << (8 * (DEPTH + 1 - d))
+    """For each byte, a number made of the DEPTH bytes before it, the nearest first, and itself."""
+    padded = np.concatenate([np.full(DEPTH, _END, np.uint8), data]).astype(np.uint32)
+    two = padded[1:] << 8 | padded[:-1]
+    four = two[2:] << 16 | two[:-2]
+    runs = four[1:-1].astype(np.int64) << 16 | (padded[:len(data)] << 8 | padded[DEPTH:])
     size = np.diff(np.append(begins, len(data)))
     for place in range(DEPTH):
         at = begins[size > place] + place
@@ -65,11 +69,19 @@ def _runs(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return runs
 
 
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.full(size, base, np.uint64), dtype=np.uint64) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A negative key for each word and end mark, and where it begins."""
-    opens = np.concatenate([[True], (data[:-1] == 32) | (data[:-1] == _END)])[:len(data)]
-    first = np.flatnonzero(opens)
-    return (hash_runs(data, first) | np.uint64(1 << 63)).view(np.int64), first
+    first = np.flatnonzero(np.concatenate([[True], _CLOSES[data[:-1]]])[:len(data)])
+    up, down = _powers(1 << max(20, len(data).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * up[:len(data)], dtype=np.uint64)])
+    hashes = mix((sums[np.append(first[1:], len(data))] - sums[first]) * down[first])
+    return (hashes | np.uint64(1 << 63)).view(np.int64), first
 
 
 def _all_keys(texts: pa.Array) -> Iterator[tuple[Chunk, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -226,13 +238,13 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         return _run_scores(table, added, left)
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
-        find, value, out = Lookup(numbers(values, "key")), numbers(values, "value"), []
+        value, out = Lookup(numbers(values, "key"), numbers(values, "value")), []
         for chunk, begins, runs, words, first in _all_keys(mine.column("text")):
-            known = value[find(words)]
+            known = value(words)
             base = np.log10((known + 0.1) / (tokens + 0.1 * (vocabulary + 1)))
             bounds = np.searchsorted(first, begins)
             out.append((np.diff(np.append(bounds, len(first))), np.add.reduceat((known > 0).astype(np.int64), bounds),
-                        np.add.reduceat(base, bounds), np.add.reduceat(value[find(runs)], begins)))
+                        np.add.reduceat(base, bounds), np.add.reduceat(value(runs), begins)))
         n_tokens, n_known, base, total = map(np.concatenate, zip(*out)) if out else np.zeros((4, 0))
         return pa.table({"doc_id": mine.column("doc_id"), "held_out": mine.column("held_out"), "n_tokens": n_tokens.astype(np.int64),
                          "n_known": n_known.astype(np.int64), "train_tokens": np.full(len(n_tokens), tokens), "base_score": base, "score": total})
