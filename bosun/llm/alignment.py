@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.llm.blocks import Lookup, in_blocks, numbers
+from bosun.llm.blocks import Lookup, different, in_blocks, numbers
 from bosun.session import work_dir
 
 #: How the byte-level vocabulary cuts text before it merges bytes.
@@ -208,7 +208,7 @@ def _count_links(texts: list[str | None], files: tuple[str, str]) -> tuple[np.nd
     words = _together([w for _, w in block.aligned(files)])
     _, b, _, _, namesake = _tables(files)
     whole = block.sums(~words.exact) == 0
-    use = np.unique((block.row * len(block.words) + block.word)[whole[block.row]])
+    use = different((block.row * len(block.words) + block.word)[whole[block.row]])
     row, word = use // max(len(block.words), 1), use % max(len(block.words), 1)
     size = np.diff(words.bounds)
     same = words.link_b == namesake[words.link_a]
@@ -222,9 +222,9 @@ def _count_links(texts: list[str | None], files: tuple[str, str]) -> tuple[np.nd
         link = np.repeat(words.bounds[word[low:high]] - _starts(count)[:-1], count) + np.arange(count.sum())
         of = np.repeat(row[low:high], count)
         direct = same[link]
-        once = np.unique(of[direct] * len(namesake) + words.link_a[link[direct]])
+        once = different(of[direct] * len(namesake) + words.link_a[link[direct]])
         regular += np.bincount(once % len(namesake), minlength=len(namesake))
-        other = np.unique(of[~direct] * (len(namesake) * len(b.content)) + code[link[~direct]])
+        other = different(of[~direct] * (len(namesake) * len(b.content)) + code[link[~direct]])
         found.append(other % (len(namesake) * len(b.content)))
     pairs, count = np.unique(np.concatenate([_NONE, *found]), return_counts=True)
     return regular, pairs, count

@@ -22,6 +22,12 @@ def in_blocks(texts: DataFrame) -> DataFrame:
     return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
 
 
+def different(keys: np.ndarray) -> np.ndarray:
+    """Different keys in ascending order, found by sorting, which for many keys takes less time than hashing."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]]
+
+
 def sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Different keys in ascending order and the sum of the counts of each."""
     key, count = np.concatenate([np.zeros(0, np.int64), *keys]), np.concatenate([np.zeros(0, np.int64), *counts])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bosun.llm.blocks import Lookup, in_blocks, numbers, sum_by_key
+from bosun.llm.blocks import Lookup, different, in_blocks, numbers, sum_by_key
 from bosun.llm.labels import id_fold
 from bosun.llm.plans import limit_batches
 from bosun.llm.text import SPACE, Chunk, chunks, mix
@@ -205,9 +205,12 @@ def _run_scores(table: pa.Table, added: np.ndarray, left: np.ndarray) -> pa.Tabl
 
 
 def _keys_of_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = np.zeros(0, np.int64)
+    found, pending = np.zeros(0, np.int64), []
     for batch in batches:
-        found = np.unique(np.concatenate([found, *(np.unique(np.concatenate([runs, words])) for _, _, runs, words, _ in _all_keys(batch.column("text")))]))
+        pending += [different(keys) for _, _, runs, words, _ in _all_keys(batch.column("text")) for keys in (runs, words)]
+        if sum(map(len, pending)) > PENDING_KEYS:
+            found, pending = different(np.concatenate([found, *pending])), []
+    found = different(np.concatenate([found, *pending]))
     yield pa.record_batch({"block": np.full(len(found), key[0].as_py()), "key": found})
 
 
