@@ -11,14 +11,15 @@ from bosun.operators import reports as P
 
 #: Sections of the export, and the columns that each shows.
 SECTIONS = {
-    "summary": ("vessel_name", "engine_hours_total", "jobs_overdue", "certs_expired", "rest_violations_30d", "parts_below_min"),
+    "summary": ("vessel_name", "engine_hours_total", "jobs_overdue", "certs_expiring_7d", "certs_expired", "rest_violations_30d", "qhse_overdue",
+                "parts_below_min"),
     "jobs": ("vessel_name", "job_name", "status", "due_date"),
-    "certificates": ("vessel_name", "cert_name", "expires_at", "days_until_expiry", "status"),
-    "rest": ("vessel_name", "crew_name", "period_date", "rest_hours_actual", "severity"),
-    "qhse": ("vessel_name", "title", "priority", "due_date", "status"),
-    "stock": ("vessel_name", "part_name", "quantity", "min_quantity", "unit"),
-    "voyages": ("vessel_name", "departure_port", "arrival_port", "departure_date", "arrival_date", "status"),
-    "contracts": ("vessel_name", "crew_name", "rank", "contract_end", "days_left"),
+    "certificates": ("vessel_name", "cert_name", "cert_type", "status", "expires_at", "days_until_expiry"),
+    "rest": ("vessel_name", "crew_name", "rank", "period_date", "rest_hours_actual", "deficit_hours", "severity"),
+    "qhse": ("vessel_name", "title", "report_type", "priority", "status", "due_date"),
+    "stock": ("vessel_name", "part_name", "part_number", "quantity", "min_quantity", "unit"),
+    "voyages": ("vessel_name", "departure_port", "arrival_port", "departure_date", "arrival_date", "duration_days", "status"),
+    "contracts": ("vessel_name", "crew_name", "rank", "nationality", "contract_start", "contract_end", "days_left"),
 }
 WIDTH = 28
 
@@ -54,14 +55,16 @@ def formatted(df: DataFrame, column: str) -> Column:
         text = F.date_format(c, "dd/MM/yyyy")
     elif kind == "timestamp":
         text = F.date_format(c, "dd/MM/yyyy HH:mm")
-    elif column.startswith("days_"):
+    elif column in ("days_until_expiry", "days_left"):
         text = F.concat(c.cast("string"), F.lit(" d"))
     elif column in ("status", "severity", "priority"):
         text = F.upper(F.translate(c, "_", " "))
     elif kind == "string":
         text = c
     else:
-        text = F.translate(F.format_number(c, 0 if kind in ("int", "bigint") else 1), ",", " ")
+        # Decimals keep all their places: 9.99 hours of rest are less than 10.
+        places = int(kind.rstrip(")").split(",")[1]) if kind.startswith("decimal") else 1 if kind == "double" else 0
+        text = F.translate(F.format_number(c, places), ",", " ")
     return F.coalesce(F.substring(text, 1, WIDTH), F.lit("—"))
 
 

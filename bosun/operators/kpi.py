@@ -7,6 +7,7 @@ and all measures are combined in a single grouped pass, so no join fans out.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,52 @@ def _flag(cond: Column) -> Column:
     return F.when(cond, 1).otherwise(0).cast("bigint")
 
 
+FACTS = ("running_hours", "maintenance_jobs", "certificates", "rest_hours", "crew_members", "parts", "qhse_reports")
+
+
+def vessel_facts(entity: str, tables: dict[str, DataFrame], kpi_date, **more: Column) -> DataFrame:
+    """What each stored row of an entity adds to its vessel's measures at `kpi_date`.
+
+    `more` names further columns, made from the entity's key, that the rows carry along."""
+    day, status, vessel = _day(kpi_date), F.col("status"), F.col("vessel_id")
+    if entity == "running_hours":
+        midnight = F.lit(_dt.datetime.combine(day, _dt.time()).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+        readings = tables["running_hours_snapshots"]
+        recent = deltas_since(readings, midnight - F.expr(f"INTERVAL {params.HOURS_WINDOW_DAYS} DAYS"))
+        return _measures(latest_reading(readings), vessel, hours_total=F.col("hours_value").cast("decimal(38,2)"), **more).unionByName(
+            _measures(recent, vessel, hours_7d=F.col("delta").cast("decimal(38,2)"), **more))
+    if entity == "maintenance_jobs":
+        return _measures(tables[entity], vessel, jobs_open=_flag(status == "open"), jobs_overdue=_flag(status == "overdue"), **more)
+    if entity == "certificates":
+        return _measures(tables[entity], vessel, certs_valid=_flag(status == "valid"), certs_expiring_30d=_flag(status == "expiring_soon"),
+                         certs_expiring_7d=_flag(status == "critical"), certs_expired=_flag(status == "expired"), **more)
+    if entity == "rest_hours":
+        rest_from = F.lit(day - _dt.timedelta(days=params.REST_WINDOW_DAYS))
+        violations = (tables["rest_hours_violations"].where(F.col("period_date") >= rest_from)
+                      .join(tables["crew_members"].select("crew_member_id", "vessel_id"), "crew_member_id"))
+        return _measures(violations, vessel, rest_violations_30d=F.lit(1).cast("bigint"), **more)
+    if entity == "crew_members":
+        return _measures(tables[entity], vessel, crew_onboard=F.lit(1).cast("bigint"), **more)
+    if entity == "parts":
+        return _measures(tables[entity], vessel, parts_below_min=_flag(F.col("below_minimum")), **more)
+    return _measures(tables[entity], vessel, qhse_open=_flag(status.isin("open", "due_soon")), qhse_overdue=_flag(status == "overdue"), **more)
+
+
+def sum_facts(facts: DataFrame, *keys: str) -> DataFrame:
+    """Measures summed per key."""
+    return facts.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in ("hours_total", "hours_7d", *COUNT_MEASURES)])
+
+
+def kpi_rows(per_vessel: DataFrame, vessels: DataFrame, kpi_date) -> DataFrame:
+    """One KPI row for each stored vessel from its summed measures; zeros for vessels without facts."""
+    out = vessels.select("vessel_id", F.col("name").alias("vessel_name")).join(per_vessel, "vessel_id", "left")
+    return out.select(
+        "vessel_id", "vessel_name", F.lit(_day(kpi_date)).alias("kpi_date"),
+        F.coalesce(F.col("hours_total"), F.lit(0)).cast("double").alias("engine_hours_total"),
+        F.coalesce(F.col("hours_7d"), F.lit(0)).cast("double").alias("engine_hours_last_7d"),
+        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in COUNT_MEASURES])
+
+
 def kpi_vessel_daily(tables: dict[str, DataFrame], kpi_date) -> DataFrame:
     """The per-vessel KPI row for `kpi_date` (as of its midnight UTC).
 
@@ -47,45 +94,8 @@ def kpi_vessel_daily(tables: dict[str, DataFrame], kpi_date) -> DataFrame:
     maintenance_jobs, certificates, crew_members, rest_hours_violations,
     parts and qhse_reports. Vessels without facts get zeros.
     """
-    day = _day(kpi_date)
-    midnight = F.lit(_dt.datetime.combine(day, _dt.time()).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
-    readings = tables["running_hours_snapshots"]
-    latest = latest_reading(readings)
-    hours_start = midnight - F.expr(f"INTERVAL {params.HOURS_WINDOW_DAYS} DAYS")
-    recent = deltas_since(readings, hours_start)
-    jobs, certs = tables["maintenance_jobs"], tables["certificates"]
-    crew, parts, qhse = tables["crew_members"], tables["parts"], tables["qhse_reports"]
-    rest_from = F.lit(day - _dt.timedelta(days=params.REST_WINDOW_DAYS))
-    violations = (tables["rest_hours_violations"].where(F.col("period_date") >= rest_from)
-                  .join(crew.select("crew_member_id", F.col("vessel_id").alias("_crew_vessel")), "crew_member_id"))
-    parts_of = [
-        _measures(latest, F.col("vessel_id"), hours_total=F.col("hours_value").cast("decimal(38,2)")),
-        _measures(recent, F.col("vessel_id"), hours_7d=F.col("delta").cast("decimal(38,2)")),
-        _measures(jobs, F.col("vessel_id"), jobs_open=_flag(F.col("status") == "open"),
-                  jobs_overdue=_flag(F.col("status") == "overdue")),
-        _measures(certs, F.col("vessel_id"), certs_valid=_flag(F.col("status") == "valid"),
-                  certs_expiring_30d=_flag(F.col("status") == "expiring_soon"),
-                  certs_expiring_7d=_flag(F.col("status") == "critical"),
-                  certs_expired=_flag(F.col("status") == "expired")),
-        _measures(violations, F.col("_crew_vessel"), rest_violations_30d=F.lit(1).cast("bigint")),
-        _measures(crew, F.col("vessel_id"), crew_onboard=F.lit(1).cast("bigint")),
-        _measures(parts, F.col("vessel_id"), parts_below_min=_flag(F.col("below_minimum"))),
-        _measures(qhse, F.col("vessel_id"), qhse_open=_flag(F.col("status").isin("open", "due_soon")),
-                  qhse_overdue=_flag(F.col("status") == "overdue")),
-    ]
-    facts = parts_of[0]
-    for p in parts_of[1:]:
-        facts = facts.unionByName(p)
-    per_vessel = facts.where(F.col("vessel_id").isNotNull()).groupBy("vessel_id").agg(
-        F.sum("hours_total").alias("hours_total"), F.sum("hours_7d").alias("hours_7d"),
-        *[F.sum(m).alias(m) for m in COUNT_MEASURES])
-    vessels = tables["vessels"].select("vessel_id", F.col("name").alias("vessel_name"))
-    out = vessels.join(per_vessel, "vessel_id", "left")
-    return out.select(
-        "vessel_id", "vessel_name", F.lit(day).alias("kpi_date"),
-        F.coalesce(F.col("hours_total"), F.lit(0)).cast("double").alias("engine_hours_total"),
-        F.coalesce(F.col("hours_7d"), F.lit(0)).cast("double").alias("engine_hours_last_7d"),
-        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in COUNT_MEASURES])
+    facts = reduce(DataFrame.unionByName, [vessel_facts(entity, tables, kpi_date) for entity in FACTS])
+    return kpi_rows(sum_facts(facts.where(F.col("vessel_id").isNotNull()), "vessel_id"), tables["vessels"], kpi_date)
 
 
 def kpi_preview(kpi: DataFrame, n: int = 10) -> DataFrame:

@@ -187,36 +187,40 @@ def normalize_certificates(landed: DataFrame, as_of=None, keep_overflow: bool =
     ], keep_overflow)
 
 
-def contract_lookups(contracts: DataFrame) -> DataFrame:
-    """The contract look-up of each (crew member, load run): its highest `_seq`
-    landing; a payload that is not an object means no contract."""
+def contract_records(contracts: DataFrame) -> DataFrame:
+    """Contract dates of every look-up; a payload that is not an object means no contract."""
     parsed = resolved_records(contracts, "contract_feed", objects_only=False)
-    rec = F.struct(F.col("_seq"), _date("startDate").alias("start"), _date("endDate").alias("end"))
-    return (parsed.groupBy("_crew_member_id", "_batch_id")
-            .agg(F.max_by(rec, F.col("_seq")).alias("_contract"))
-            .select(F.col("_crew_member_id").alias("_c_member"),
-                    F.col("_batch_id").alias("_c_batch"),
-                    F.col("_contract.start").alias("_c_start"),
-                    F.col("_contract.end").alias("_c_end")))
+    return parsed.select(F.col("_crew_member_id").alias("crew_member_id"), "_batch_id", "_seq",
+                         _date("startDate").alias("contract_start"), _date("endDate").alias("contract_end"))
 
 
-def normalize_crew(landed: DataFrame, contracts: DataFrame, as_of=None,
-                   keep_overflow: bool = False) -> DataFrame:
-    df = resolved_records(landed, "crew_feed").where(_id_ok("crewMemberId"))
-    df = df.withColumn("_member", _text("crewMemberId"))
-    look = contract_lookups(contracts)
-    df = df.join(look, (df["_member"] == look["_c_member"]) & (df["_batch_id"] == look["_c_batch"]), "left")
-    df = df.withColumn("_overflow", F.lit(False))
+def crew_records(landed: DataFrame) -> DataFrame:
+    """Typed crew landings with the contract dates that they carry themselves."""
+    df = resolved_records(landed, "crew_feed").where(_id_ok("crewMemberId")).withColumn("_overflow", F.lit(False))
     return _finish(df, [
-        F.col("_member").alias("crew_member_id"),
+        _text("crewMemberId").alias("crew_member_id"),
         truthy_text(field_col("vesselId"), type_col("vesselId")).alias("vessel_id"),
         _text("firstName").alias("first_name"),
         _text("lastName").alias("last_name"),
         _text("rank").alias("rank"),
         _text("nationality").alias("nationality"),
-        F.coalesce(F.col("_c_start"), _date("contractStart")).alias("contract_start"),
-        F.coalesce(F.col("_c_end"), _date("contractEnd")).alias("contract_end"),
-    ], keep_overflow)
+        _date("contractStart").alias("contract_start"),
+        _date("contractEnd").alias("contract_end"),
+    ], keep_overflow=True)
+
+
+def with_contracts(crew: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Crew landings with the dates of the last contract look-up of the same member and load run, where it has any."""
+    look = contracts.groupBy(F.col("crew_member_id").alias("_c_member"), F.col("_batch_id").alias("_c_batch")).agg(
+        F.max_by(F.struct("contract_start", "contract_end"), "_seq").alias("_contract"))
+    joined = crew.join(look, (crew["crew_member_id"] == look["_c_member"]) & (crew["_batch_id"] == look["_c_batch"]), "left")
+    return joined.select(*[F.coalesce(f"_contract.{c}", c).alias(c) if c.startswith("contract_") else c for c in crew.columns])
+
+
+def normalize_crew(landed: DataFrame, contracts: DataFrame, as_of=None,
+                   keep_overflow: bool = False) -> DataFrame:
+    rows = with_contracts(crew_records(landed), contract_records(contracts))
+    return rows if keep_overflow else rows.drop("_overflow")
 
 
 def recorded_rest_days(landed: DataFrame) -> DataFrame:

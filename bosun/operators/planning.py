@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bosun.operators.readings import running_hours_delta
+from bosun.operators.readings import deltas_since, running_hours_delta
 from bosun.operators.sequence import with_previous
 from bosun.operators.tables import arrival_order
 
@@ -109,15 +109,18 @@ def monthly_activity_report(tables: dict[str, DataFrame], as_of: _dt.datetime) -
 def hours_due_forecast(tables: dict[str, DataFrame], today: _dt.date, days: int = FORECAST_DAYS) -> DataFrame:
     """When the component of each open job will reach the job's hours-at-due.
 
-    The rate is what the component ran on average in the last `days` days,
-    counter resets left out. `due_by_hours` is today for a counter that is past
-    the mark, and NULL for a component that stands still.
+    The rate is what the component ran on average in the last `days` days, or since its
+    first reading if that is later, counter resets left out. `due_by_hours` is today for a
+    counter that is past the mark, and NULL for a component that stands still.
     """
     readings = tables["running_hours_snapshots"]
-    since = F.lit(_dt.datetime.combine(today - _dt.timedelta(days=days), _dt.time()))
-    latest = readings.groupBy("component_id").agg(F.max_by("hours_value", "recorded_at").alias("hours_now"))
-    rate = (running_hours_delta(readings).where((F.col("recorded_at") >= since) & (F.col("delta") > 0))
-            .groupBy("component_id").agg((F.sum("delta").cast("double") / days).alias("hours_per_day")))
+    since = _dt.datetime.combine(today - _dt.timedelta(days=days), _dt.time())
+    latest = readings.groupBy("component_id").agg(F.max_by("hours_value", "recorded_at").alias("hours_now"), F.min("recorded_at").alias("_first"))
+    ran = deltas_since(readings, F.lit(since)).where("delta > 0").groupBy("component_id").agg(F.sum("delta").cast("double").alias("_ran"))
+    end = F.lit(_dt.datetime.combine(today, _dt.time()))
+    observed = (F.unix_micros(end) - F.unix_micros(F.greatest("_first", F.lit(since)))) / 8.64e10
+    rate = latest.join(ran, "component_id").where(observed > 0).select("component_id", (F.col("_ran") / observed).alias("hours_per_day"))
+    latest = latest.drop("_first")
     jobs = tables["maintenance_jobs"].where("status != 'done' and hours_at_due is not null")
     rows = jobs.join(latest, "component_id").join(rate, "component_id", "left")
     left = (F.col("hours_at_due") - F.col("hours_now")).cast("double")

@@ -43,34 +43,41 @@ def _fk_broken(df: DataFrame, parents: DataFrame, col: str, parent_key: str) ->
 
 PARENTS = {"vessels": (), "components": ("vessels",), "crew_members": ("vessels",), "running_hours": ("vessels", "components"),
            "rest_hours": ("crew_members",)}
-_PARENT_KEY = {"vessels": ("vessel_id", "vessel_fk"), "components": ("component_id", "component_fk"), "crew_members": ("crew_member_id", "crew_fk")}
+PARENT_KEY = {"vessels": ("vessel_id", "vessel_fk"), "components": ("component_id", "component_fk"), "crew_members": ("crew_member_id", "crew_fk")}
 _REQUIRED = {"running_hours": "recorded_at", "rest_hours": "period_date"}
 
 
-def check_entity(entity: str, feeds: dict[str, DataFrame], checked: dict[str, DataFrame], as_of=None,
-                 stored: dict[str, DataFrame] | None = None) -> DataFrame:
+def check_rows(entity: str, rows: DataFrame, first_runs: dict[str, DataFrame]) -> DataFrame:
     """Normalised landings of one entity with `_rules`, the array of rules each breaks.
 
-    `checked` has its parents' checked landings. Overflowing landings are
-    included (the normalisers would drop them), with the 'overflow' rule.
-    `as_of` None freezes statuses at each landing's run. `stored` gives the
-    tables of earlier loads, whose ids count as parents.
-    """
-    df = normalised(entity, feeds, as_of, keep_overflow=True)
+    `first_runs` has the first accepted run of every parent id (see `first_accepted`)."""
     rules = [_rule(F.col("_overflow"), "overflow")]
     if entity in _REQUIRED:
         rules.append(_rule(F.col(_REQUIRED[entity]).isNull(), "not_null"))
     helpers = ["_overflow"]
     for parent in PARENTS.get(entity, ("vessels",)):
-        key, rule = _PARENT_KEY[parent]
-        first = first_accepted(checked[parent], key, (stored or {}).get(parent))
-        df, broken = _fk_broken(df, first, key, key)
+        key, rule = PARENT_KEY[parent]
+        rows, broken = _fk_broken(rows, first_runs[parent], key, key)
         if parent == "components":
             broken = broken | F.col(key).isNull()
-        df = df.withColumn(f"_{rule}", broken).drop(f"_p_{key}", "_first_batch")
+        rows = rows.withColumn(f"_{rule}", broken).drop(f"_p_{key}", "_first_batch")
         rules.append(_rule(F.col(f"_{rule}"), rule))
         helpers.append(f"_{rule}")
-    return df.withColumn("_rules", _rules(*rules)).drop(*helpers)
+    return rows.withColumn("_rules", _rules(*rules)).drop(*helpers)
+
+
+def check_entity(entity: str, feeds: dict[str, DataFrame], checked: dict[str, DataFrame], as_of=None,
+                 stored: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Checked landings of one entity (see `check_rows`), read from its feed.
+
+    `checked` has its parents' checked landings. Overflowing landings are
+    included (the normalisers would drop them), with the 'overflow' rule.
+    `as_of` None freezes statuses at each landing's run. `stored` gives the
+    tables of earlier loads, whose ids count as parents.
+    """
+    first_runs = {parent: first_accepted(checked[parent], PARENT_KEY[parent][0], (stored or {}).get(parent))
+                  for parent in PARENTS.get(entity, ("vessels",))}
+    return check_rows(entity, normalised(entity, feeds, as_of, keep_overflow=True), first_runs)
 
 
 def check_landings(feeds: dict[str, DataFrame], as_of=None, entities=ENTITY_ORDER,

@@ -42,20 +42,25 @@ def fill_once(df: DataFrame, key: str, ts: str, batch: str, value: str, kind: st
     runs. `ts` must be unique per key."""
     d = df.withColumn("_month", _month(ts))
     months = Window.partitionBy(key, "_month").orderBy(ts)
-    d = d.withColumn("_least", F.min(batch).over(months.rowsBetween(Window.unboundedPreceding, -1)))
-    for k in range(1, NEAREST + 1):
-        d = d.withColumn(f"_near{k}", F.lag(F.struct(F.col(batch).alias("run"), F.col(value).alias("value")), k).over(months))
-    before = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    carry = d.groupBy(key, "_month").agg(F.min(batch).alias("_first")).select(key, "_month", F.min("_first").over(before).alias("_carry"))
+    row, near = F.struct(F.col(batch).alias("run"), F.col(value).alias("value")), [f"_near{k}" for k in range(1, NEAREST + 1)]
+    d = d.withColumn("_least", F.min(batch).over(months.rowsBetween(Window.unboundedPreceding, -1))).withColumn("_place", F.row_number().over(months))
+    d = d.withColumns({name: F.lag(row, k).over(months) for k, name in enumerate(near, 1)})
+    # The first rows of a month find their nearest neighbours among the last rows of the months before.
+    by_key = Window.partitionBy(key).orderBy("_month")
+    ends = d.groupBy(key, "_month").agg(F.min(batch).alias("_first"), F.max_by(F.array(row, *near[:-1]), F.col(ts)).alias("_last"))
+    before = F.flatten(F.filter(F.array(*[F.lag("_last", k).over(by_key) for k in range(1, NEAREST + 1)]), lambda m: m.isNotNull()))
+    carry = ends.select(key, "_month", F.min("_first").over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+                        F.slice(F.filter(before, lambda r: r.isNotNull()), 1, NEAREST).alias("_before"))
     d = d.join(carry, [key, "_month"], "left")
+    d = d.withColumns({name: F.coalesce(name, F.get("_before", F.lit(k) - F.col("_place"))) for k, name in enumerate(near, 1)})
     # The run after which the row first has an earlier one; NULL if it never has.
     earliest = F.least("_least", "_carry")
     d = d.withColumn("_run", F.when(earliest.isNotNull(), F.greatest(batch, earliest)))
-    near = F.lit(None).cast(d.schema[value].dataType)
-    for k in range(NEAREST, 0, -1):
-        near = F.when(F.col(f"_near{k}.run") <= F.col("_run"), F.col(f"_near{k}.value")).otherwise(near)
-    d = d.withColumn("_delta", (F.col(value) - near).try_cast(kind))
-    d = d.drop("_least", "_carry", *[f"_near{k}" for k in range(1, NEAREST + 1)])
+    found = F.lit(None).cast(d.schema[value].dataType)
+    for name in reversed(near):
+        found = F.when(F.col(f"{name}.run") <= F.col("_run"), F.col(f"{name}.value")).otherwise(found)
+    d = d.withColumn("_delta", (F.col(value) - found).try_cast(kind))
+    d = d.drop("_least", "_carry", "_place", "_before", *near)
     ensure_checkpoint_dir(d.sparkSession)
     d = d.checkpoint()
     open_row = F.col("_run").isNotNull() & F.col("_delta").isNull()

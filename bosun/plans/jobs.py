@@ -20,13 +20,15 @@ from bosun.operators import normalize as N
 from bosun.operators import planning as G
 from bosun.operators import readings as R
 from bosun.operators import reports as P
-from bosun.operators.quality import accepted, quarantine
-from bosun.operators.tables import ENTITY_ORDER, STORED_NAME
+from bosun.operators.quality import accepted
+from bosun.operators.tables import ENTITY_ORDER
 from bosun.plans import history as H
+from bosun.plans.fleet_store import FleetStore
 from bosun.plans.state import last_run_day, load_state, present_feeds
 from bosun.plans.store import TableStore
 from bosun.session import work_dir
 from bosun.sources.feeds import one_per_landing, read_feeds
+from bosun.streaming import follow as S
 
 
 def feeds_of(spark: SparkSession, root: str, names=params.ALL_FEEDS) -> dict[str, DataFrame]:
@@ -106,9 +108,7 @@ def normalize_crew(spark, root, as_of=None):
 
 def constraint_check(spark, root):
     """Quarantined landings, written to a fresh quarantine table."""
-    checked = load_state(spark, root).checked
-    out = quarantine({entity: checked[entity] for entity in ENTITY_ORDER})
-    return TableStore(spark, work_dir(spark, "quarantine")).write("quarantine", out)
+    return TableStore(spark, work_dir(spark, "quarantine")).write("quarantine", load_state(spark, root).whole_store().quarantine())
 
 
 def _stored(spark, root) -> dict[str, DataFrame]:
@@ -305,24 +305,34 @@ def _store(spark, name: str) -> TableStore:
 
 
 def load_audit(spark, root):
-    st = load_state(spark, root)
-    return _store(spark, "audit").write("load_audit", H.load_audit(st.feeds, st.checked))
+    return _store(spark, "audit").write("load_audit", load_state(spark, root).whole_store().audit())
 
 
 def full_history_load(spark, root):
     from bosun.plans.loads import full_history_load as load
     feeds = feeds_of(spark, root)
-    return load(feeds, _store(spark, "full-load"), reporting_day(feeds))
+    return load(feeds, FleetStore(spark, work_dir(spark, "full-load")), reporting_day(feeds))
 
 
 def resume_after_stop(spark, root, finished: int = 4):
     """A full load that a stop had cut short after some modules, run to its end."""
     from bosun.plans.loads import full_history_load as load
     feeds = feeds_of(spark, root)
-    store = _store(spark, "resumed-load")
-    day = reporting_day(feeds)
-    load(feeds, store, day, ENTITY_ORDER[:finished])
-    return load(feeds, store, day)
+    store = FleetStore(spark, work_dir(spark, "resumed-load"))
+    store.catch_up(feeds, ENTITY_ORDER[:finished])
+    return load(feeds, store, reporting_day(feeds))
+
+
+def catch_up_load(spark, root, failed=("running_hours", "parts"), failed_after: int = 2026051003, others_until: int = 2026052003):
+    """The runs that a store still lacks after some modules failed and further runs landed, applied at last.
+
+    The store starts with all runs up to `failed_after`, and up to `others_until` for modules that didn't fail."""
+    from bosun.plans.loads import catch_up_load as load
+    feeds = feeds_of(spark, root)
+    store = FleetStore(spark, work_dir(spark, "catch-up"))
+    store.catch_up(H.restrict(feeds, max_batch=failed_after), failed)
+    store.catch_up(H.restrict(feeds, max_batch=others_until), [e for e in ENTITY_ORDER if e not in failed])
+    return load(feeds, store, reporting_day(feeds))
 
 
 def dry_run_validation(spark, root):
@@ -332,15 +342,9 @@ def dry_run_validation(spark, root):
 
 
 def kpi_snapshot_refresh(spark, root, kpi_date=None):
-    from bosun.plans.loads import STORED_TABLES, refresh_snapshot
+    """The snapshot's rows of one date after they were replaced; other dates are left as they are."""
     st = load_state(spark, root)
-    day = kpi_date or st.day
-    store = _store(spark, "snapshot")
-    tables = st.tables
-    for t in STORED_TABLES:
-        store.write(t, tables[t])
-    refresh_snapshot(store, day)
-    return refresh_snapshot(store, day)
+    return st.whole_store().refresh_snapshot(kpi_date or st.day)
 
 
 def _last_daily_run(feeds) -> int:
@@ -348,28 +352,26 @@ def _last_daily_run(feeds) -> int:
 
 
 def daily_delta_load(spark, root, batch_id: int | None = None):
+    """One run applied to a store that holds all runs before it."""
     from bosun.plans.loads import daily_delta_load as load
     feeds = feeds_of(spark, root)
-    return load(feeds, _store(spark, "daily-load"), batch_id or _last_daily_run(feeds), reporting_day(feeds))
+    batch_id = batch_id or _last_daily_run(feeds)
+    store = FleetStore(spark, work_dir(spark, "daily-load"))
+    store.catch_up(H.restrict(feeds, max_batch=batch_id - 1))
+    return load(feeds, store, batch_id, reporting_day(feeds))
 
 
 def single_module_load(spark, root, entity: str = "certificates"):
-    from bosun.plans.loads import STORED_TABLES, single_module_load as load
+    from bosun.plans.loads import lineage, single_module_load as load
     st = load_state(spark, root)
-    store = _store(spark, "module-load")
-    for t in STORED_TABLES:
-        if t != STORED_NAME[entity]:
-            store.write(t, st.tables[t])
-    return load(st.feeds, store, entity, st.day)
+    store = FleetStore(spark, work_dir(spark, "module-load"))
+    store.catch_up(st.feeds, lineage(entity))
+    return load(st.feeds, store, entity, st.day, st.tables)
 
 
 def cascade_delete(spark, root, vessel_id: str = "V0000002"):
-    from bosun.plans.loads import STORED_TABLES, cascade_delete as delete
-    store = _store(spark, "cascade")
-    tables = load_state(spark, root).tables
-    for t in STORED_TABLES:
-        store.write(t, tables[t])
-    return delete(store, vessel_id)
+    from bosun.plans.loads import cascade_delete as delete
+    return delete(load_state(spark, root).tables, _store(spark, "cascade"), vessel_id)
 
 
 def batch_change_summary(spark, root):
@@ -440,3 +442,36 @@ def kpi_history_backfill(spark, root):
     st = load_state(spark, root)
     stored = _store(spark, "kpi-history").write("kpi_vessel_daily", kpi_history(st.checked, st.day), ["kpi_date"])
     return stored.select(*K.KPI_COLUMNS)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def _follow(spark, root, entities, derive=None) -> FleetStore:
+    """A store that has followed the landed feeds of some entities up to now."""
+    store = FleetStore(spark, work_dir(spark, "stream"))
+    landings = S.landing_stream(spark, root, S.feeds_for(entities))
+    S.follow(landings, store, work_dir(spark, "progress"), entities, derive(store) if derive else None)
+    return store
+
+
+def stream_feed_ingest(spark, root):
+    """Counts per entity after the stored tables have followed all feeds."""
+    day = reporting_day(present_feeds(spark, root))
+    return _follow(spark, root, ENTITY_ORDER, lambda store: lambda changed, number: store.refresh_snapshot(day)).totals()
+
+
+def stream_rest_violations(spark, root):
+    """The stored violations after following the rest records; each was emitted once."""
+    return _follow(spark, root, ["vessels", "crew_members", "rest_hours"], S.emit_violations).table("rest_hours_violations")
+
+
+def stream_hours_deltas(spark, root):
+    """Every reading's true increase, kept while following the counter readings."""
+    return _follow(spark, root, ["vessels", "components", "running_hours"], S.keep_deltas).read(S.DELTAS).drop("_bucket")
+
+
+def stream_kpi_vessel(spark, root):
+    """The KPI row of each vessel, kept while following the feeds."""
+    day = reporting_day(present_feeds(spark, root))
+    entities = [e for e in ENTITY_ORDER if e != "voyages"]
+    return _follow(spark, root, entities, lambda store: S.keep_kpi(store, day)).read(S.KPI).select(*K.KPI_COLUMNS)

@@ -1,168 +1,92 @@
-"""Load jobs: full history, one daily run, one module, dry run, KPI refresh,
+"""Load jobs: full history, missed runs, one daily run, one module, dry run,
 deletion, change summaries and point-in-time reconstruction.
 
-Stored tables live in a `TableStore`; each write is a new committed version,
-so a reader never sees a half-written table and a stopped load can be run
-again: finished steps are recorded and skipped, an interrupted step is redone.
+Loads write to a `FleetStore`. It records which landings it has applied, so every
+load takes exactly what the store lacks, and a stopped load is finished by running it again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import warnings
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bosun.operators import kpi as K
-from bosun.operators import merge
-from bosun.operators.quality import accepted, check_entity, check_landings, quarantine
-from bosun.operators.sequence import with_previous
-from bosun.operators.tables import ENTITY_ORDER, MERGED, STORED_NAME, OnDemand, arrival_order
+from bosun.operators.quality import PARENTS, accepted, check_landings
+from bosun.operators.tables import ENTITY_ORDER, MERGED, STORED_NAME, arrival_order
 from bosun.plans import history as H
+from bosun.plans.fleet_store import FleetStore
 from bosun.plans.store import TableStore
 
-STORED_TABLES = ("vessels", "components", "crew_members", "running_hours_snapshots", "maintenance_jobs",
-                 "certificates", "rest_hours_violations", "voyages", "parts", "qhse_reports")
-SNAPSHOT = "kpi_vessel_daily"
+STORED_TABLES = tuple(STORED_NAME[entity] for entity in ENTITY_ORDER)
 
 
-def _day(d) -> _dt.date:
-    return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)[:10])
+def full_history_load(feeds: dict[str, DataFrame], store: FleetStore, kpi_date: _dt.date, entities=ENTITY_ORDER) -> DataFrame:
+    """Load every landed run that the store lacks for the given modules; return counts per entity.
 
+    Run again, it takes only what has landed since, and what a stopped load had left over. A module that
+    fails is reported with a warning and doesn't stop the others; it has NULL counts if it was never
+    loaded. With all ten modules loaded, the KPI snapshot is refreshed too.
+    """
+    catch_up_load(feeds, store, kpi_date, entities)
+    return store.totals(entities)
 
-def read_tables(store: TableStore) -> dict[str, DataFrame]:
-    return {t: store.read(t) for t in STORED_TABLES}
 
+def catch_up_load(feeds: dict[str, DataFrame], store: FleetStore, kpi_date: _dt.date, entities=ENTITY_ORDER) -> DataFrame:
+    """Give each module exactly the landed runs that it lacks and refresh the KPI snapshot; return the audit rows of these runs."""
+    applied = store.catch_up(feeds, entities)
+    if all(store.exists(f"tables/{t}") for t in STORED_TABLES):
+        store.refresh_snapshot(kpi_date)
+    return applied
 
-def refresh_snapshot(store: TableStore, kpi_date) -> DataFrame:
-    """Recompute the KPI rows of `kpi_date` from the stored tables and replace
-    only that date: each date is its own versioned table, so other dates are
-    untouched and a reader sees the old or the new rows, never a mix."""
-    day = _day(kpi_date)
-    rows = K.kpi_vessel_daily(read_tables(store), day)
-    return store.write(f"{SNAPSHOT}/kpi_date={day.isoformat()}", rows)
 
+def dry_run_validation(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Read, normalise and check every landing as a full load would; write nothing."""
+    checked = check_landings(feeds)
+    return H.totals(H.load_audit(feeds, checked)).select(
+        "entity", "raw_landings", "normalised_rows", "rejected_rows")
 
-def read_snapshot(store: TableStore, kpi_date) -> DataFrame:
-    return store.read(f"{SNAPSHOT}/kpi_date={_day(kpi_date).isoformat()}")
 
+def daily_delta_load(feeds: dict[str, DataFrame], store: FleetStore, batch_id: int, kpi_date: _dt.date) -> DataFrame:
+    """Apply one run's landings on top of what the store holds and refresh the KPI snapshot; return the run's audit rows."""
+    return catch_up_load(H.restrict(feeds, only_batch=batch_id), store, kpi_date).where(F.col("_batch_id") == F.lit(batch_id))
 
-def full_history_load(feeds: dict[str, DataFrame], store: TableStore, kpi_date, entities=ENTITY_ORDER) -> DataFrame:
-    """Load every landed run of the given modules into the stored tables; return counts per entity.
 
-    A module writes its table, its rejected landings and its audit, and is then
-    recorded as finished. Running again skips finished modules before any work
-    on them and redoes the others from their start, so a stopped load ends
-    exactly as an uninterrupted one. A module that fails is reported with a
-    warning, has NULL counts and doesn't stop the others. Once all ten modules
-    are there, the KPI snapshot is written too.
-    """
-    from bosun.plans.state import materialise
-    checked = OnDemand(lambda entity: materialise(check_entity(entity, feeds, checked)))
-    rows = []
-    for entity in entities:
-        try:
-            if not store.marked(entity):
-                store.write(STORED_NAME[entity], H.stored_table(STORED_NAME[entity], checked))
-                store.write(f"quarantine/entity={entity}", quarantine({entity: checked[entity]}))
-                store.write(f"load_audit/entity={entity}", H.load_audit(feeds, checked, [entity]))
-                store.mark(entity)
-            counts = H.totals(store.read(f"load_audit/entity={entity}")).drop("entity").first() or (0,) * 4
-            rows.append((entity, *counts, store.read(STORED_NAME[entity]).count()))
-        except Exception as problem:
-            warnings.warn(f"{entity} was not loaded: {problem}")
-            rows.append((entity, *[None] * 5))
-    snapshot = f"snapshot-{_day(kpi_date)}"
-    if all(store.marked(e) for e in ENTITY_ORDER) and not store.marked(snapshot):
-        refresh_snapshot(store, kpi_date)
-        store.mark(snapshot)
-    return store.spark.createDataFrame(rows, "entity string, raw_landings bigint, normalised_rows bigint, "
-                                             "rejected_rows bigint, loaded_rows bigint, stored_rows bigint")
+def lineage(entity: str) -> list[str]:
+    """The parents, in load order, whose ids an entity's landings are checked against, and those parents' own."""
+    parents = PARENTS.get(entity, ("vessels",))
+    found = {p for parent in parents for p in (*lineage(parent), parent)}
+    return [e for e in ENTITY_ORDER if e in found]
 
 
-def dry_run_validation(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Read, normalise and check every landing as a full load would; write nothing."""
-    checked = check_landings(feeds)
-    return H.totals(H.load_audit(feeds, checked)).select(
-        "entity", "raw_landings", "normalised_rows", "rejected_rows")
+def single_module_load(feeds: dict[str, DataFrame], store: FleetStore, entity: str, kpi_date: _dt.date,
+                       others: dict[str, DataFrame]) -> DataFrame:
+    """Load one module and refresh the KPI snapshot, for which `others` has the other stored tables. Returns the module's audit rows."""
+    applied = store.catch_up(feeds, [entity])
+    name = STORED_NAME[entity]
+    store.refresh_snapshot(kpi_date, {**{t: others[t] for t in STORED_TABLES if t != name}, name: store.table(name)})
+    return applied
 
 
-def apply_run(store: TableStore, run_feeds: dict[str, DataFrame], batch_id: int, kpi_date) -> DataFrame:
-    """Apply one load run on top of the stored tables; return its audit rows."""
-    stored = read_tables(store)
-    checked = check_landings(run_feeds, stored=stored)
-    new_tables = {e: merge.upsert_onto(stored[e], accepted(checked[e]), e) for e in MERGED}
-    # Violations: a day already stored keeps its first violation.
-    fresh_v = merge.append_rest_violations(accepted(checked["rest_hours"]))
-    keys_v = ["crew_member_id", "period_date"]
-    new_tables["rest_hours_violations"] = stored["rest_hours_violations"].unionByName(
-        fresh_v.join(stored["rest_hours_violations"].select(*keys_v), keys_v, "left_anti"))
-    # Readings: insert new keys, then fill deltas still missing.
-    cols = ["component_id", "recorded_at", "vessel_id", "hours_value"]
-    keys_r = ["component_id", "recorded_at"]
-    fresh_r = merge.append_first(accepted(checked["running_hours"]), keys_r, cols).select(*cols)
-    fresh_r = fresh_r.join(stored["running_hours_snapshots"].select(*keys_r), keys_r, "left_anti")
-    all_r = stored["running_hours_snapshots"].unionByName(
-        fresh_r.withColumn("delta_hours", F.lit(None).cast("decimal(8,2)")))
-    open_components = all_r.where(F.col("delta_hours").isNull()).select("component_id").distinct()
-    touched = all_r.join(open_components, "component_id", "left_semi")
-    seq = with_previous(touched, "component_id", "recorded_at", ["hours_value"])
-    filled = seq.select(*cols, F.coalesce(
-        F.col("delta_hours"), (F.col("hours_value") - F.col("_prev.hours_value")).try_cast("decimal(8,2)"))
-        .alias("delta_hours"))
-    untouched = all_r.join(open_components, "component_id", "left_anti")
-    new_tables["running_hours_snapshots"] = untouched.unionByName(filled)
-    audit = H.load_audit(run_feeds, checked)
-    # Write every table before any is read back, so the new versions derive
-    # from the old ones only.
-    for t in STORED_TABLES:
-        store.write(t, new_tables[t])
-    store.write(f"load_audit_run/_batch_id={batch_id}", audit)
-    refresh_snapshot(store, kpi_date)
-    return store.read(f"load_audit_run/_batch_id={batch_id}")
-
-
-def daily_delta_load(feeds: dict[str, DataFrame], store: TableStore, batch_id: int, kpi_date) -> DataFrame:
-    """Build the store from runs before `batch_id`, then apply that run alone."""
-    checked = check_landings(H.restrict(feeds, max_batch=batch_id - 1))
-    for t in STORED_TABLES:
-        store.write(t, H.stored_table(t, checked))
-    return apply_run(store, H.restrict(feeds, only_batch=batch_id), batch_id, kpi_date)
-
-
-def single_module_load(feeds: dict[str, DataFrame], store: TableStore, entity: str, kpi_date) -> DataFrame:
-    """Reload one module's table from all its landings against the stored
-    vessels; other stored tables are left as they are. Returns its audit rows."""
-    checked = check_landings(feeds, entities=[entity])
-    store.write(STORED_NAME[entity], H.stored_table(STORED_NAME[entity], checked))
-    refresh_snapshot(store, kpi_date)
-    return store.write(f"load_audit_module/entity={entity}", H.load_audit(feeds, checked, [entity]))
-
-
-def cascade_delete(store: TableStore, vessel_id: str) -> DataFrame:
-    """Remove a vessel and its dependants from the stored tables, detaching its
-    crew; write the surviving tables and return per-table counts."""
-    t = read_tables(store)
-    v = F.lit(vessel_id)
-    gone_components = t["components"].where(F.col("vessel_id") == v).select("component_id")
-    survivors = {
-        "vessels": t["vessels"].where(F.col("vessel_id") != v),
-        "components": t["components"].where(~F.col("vessel_id").eqNullSafe(v)),
-        "running_hours_snapshots": t["running_hours_snapshots"].where(~F.col("vessel_id").eqNullSafe(v))
-        .join(gone_components, "component_id", "left_anti"),
-        "crew_members": t["crew_members"].withColumn(
-            "vessel_id", F.when(F.col("vessel_id") == v, F.lit(None).cast("string")).otherwise(F.col("vessel_id"))),
-        "rest_hours_violations": t["rest_hours_violations"],
-    }
-    for name in ("maintenance_jobs", "certificates", "voyages", "parts", "qhse_reports"):
-        survivors[name] = t[name].where(~F.col("vessel_id").eqNullSafe(v))
+def cascade_delete(tables: dict[str, DataFrame], store: TableStore, vessel_id: str) -> DataFrame:
+    """Remove a vessel and its dependants from the stored tables, detaching its crew;
+    write the surviving tables to `store` and return per-table counts."""
+    of_vessel = F.col("vessel_id").eqNullSafe(F.lit(vessel_id))
+    gone_components = tables["components"].where(of_vessel).select("component_id")
     counts = []
     for name in STORED_TABLES:
-        before = t[name].count()
-        written = store.write(name, survivors[name].select(*t[name].columns))
-        after = written.count()
-        detached = t[name].where(F.col("vessel_id") == v).count() if name == "crew_members" else 0
+        table = tables[name]
+        if name == "crew_members":
+            left = table.withColumn("vessel_id", F.when(~of_vessel, F.col("vessel_id")))
+        elif name == "rest_hours_violations":
+            left = table
+        else:
+            left = table.where(~of_vessel)
+        if name == "running_hours_snapshots":
+            left = left.join(gone_components, "component_id", "left_anti")
+        detached = table.where(of_vessel).count() if name == "crew_members" else 0
+        before, after = table.count(), store.write(name, left.select(*table.columns)).count()
         counts.append((name, before, before - after, detached, after))
     return store.spark.createDataFrame(
         counts, "table_name string, rows_before bigint, rows_deleted bigint, rows_detached bigint, rows_after bigint")

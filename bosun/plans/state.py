@@ -1,42 +1,61 @@
-"""The stored state a full load leaves, built as far as a report asks for it.
+"""The stored tables that reports read, loaded as far as a report asks for them.
 
-Reports read stored tables, not raw feeds. A table, its landings and those of
-its parents are worked out when a report first needs them, parents first. Each
-result is written as a reliable checkpoint under `spark.checkpoint.dir`, which
-also cuts the long parse-and-merge lineage, and serves later reports of the
-session. Input that was changed since is loaded again.
+A table and its parents are brought up to date in a `FleetStore` when a report first needs them. The
+setting `bosun.store.dir` names the folder for such stores; later sessions then find the tables there and
+load only what has landed since. Without it, each session has a store of its own under
+`spark.checkpoint.dir`.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun import params
-from bosun.operators.quality import check_entity
-from bosun.operators.tables import OnDemand
-from bosun.plans import history as H
-from bosun.session import ensure_checkpoint_dir
+from bosun.operators.quality import PARENTS
+from bosun.operators.tables import ENTITY_ORDER, STORED_NAME, OnDemand
+from bosun.plans.fleet_store import FleetStore
+from bosun.session import work_dir
 from bosun.sources.feeds import feed_path, read_feed
 
 
 class LoadState:
-    """`feeds` by feed, `checked` landings by entity, stored `tables` by name, and the reporting day."""
+    """`feeds` by feed, `checked` landings by entity, stored `tables` by name, the `store` and the reporting day."""
 
     def __init__(self, spark: SparkSession, root: str):
+        folder = spark.conf.get("bosun.store.dir", None)
+        name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+        self.store = FleetStore(spark, f"{folder.rstrip('/')}/{name}" if folder else work_dir(spark, "store"))
         self.feeds = OnDemand(lambda feed: read_feed(spark, root, feed))
-        self.checked = OnDemand(lambda entity: materialise(check_entity(entity, self.feeds, self.checked)))
-        self.tables = OnDemand(lambda table: materialise(H.stored_table(table, self.checked)))
+        self.loaded = OnDemand(self._load)
+        self.checked = OnDemand(lambda entity: self.store.checked(self.loaded[entity]))
+        self.tables = OnDemand(lambda table: self.store.table(STORED_NAME[self.loaded[ENTITY_OF[table]]]))
         self.day = last_run_day(present_feeds(spark, root))
 
+    def _load(self, entity: str) -> str:
+        for parent in PARENTS.get(entity, ("vessels",)):
+            self.loaded[parent]
+        self.store.catch_up(self.feeds, [entity])
+        if not self.store.exists(f"outcomes/{entity}"):
+            raise ValueError(f"{entity} could not be loaded")
+        return entity
 
+    def whole_store(self) -> FleetStore:
+        """The store with all tables."""
+        for entity in ENTITY_ORDER:
+            self.loaded[entity]
+        return self.store
+
+
+ENTITY_OF = {table: entity for entity, table in STORED_NAME.items()}
 _STATES: dict[tuple, LoadState] = {}
 
 
-def _changed(spark: SparkSession, root: str) -> dict[str, int]:
-    """When each landed feed there is last changed, by feed: one look-up a feed, however many files it has."""
+def _changed(spark: SparkSession, root: str) -> dict[str, tuple]:
+    """What tells whether a landed feed has changed, by feed: its time, bytes and files, subfolders included."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = {}
@@ -44,7 +63,8 @@ def _changed(spark: SparkSession, root: str) -> dict[str, int]:
         path = jvm.org.apache.hadoop.fs.Path(feed_path(root, feed))
         fs = path.getFileSystem(conf)
         if fs.exists(path):
-            out[feed] = fs.getFileStatus(path).getModificationTime()
+            content = fs.getContentSummary(path)
+            out[feed] = fs.getFileStatus(path).getModificationTime(), content.getLength(), content.getFileCount()
     return out
 
 
@@ -65,12 +85,6 @@ def last_run_day(feeds: dict[str, DataFrame]) -> _dt.date:
     return _dt.datetime.strptime(str(last), "%Y%m%d%H").date() + _dt.timedelta(days=1)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write `df` as a reliable checkpoint and continue from the written copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def load_state(spark: SparkSession, root: str) -> LoadState:
     key = (spark.sparkContext.applicationId, root.rstrip("/"), *_changed(spark, root).items())
     if key not in _STATES:

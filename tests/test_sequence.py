@@ -81,3 +81,13 @@ def test_recomputed_deltas_telescope(spark):
         mine = sorted((r for r in deltas if r["component_id"] == comp), key=lambda r: r["recorded_at"])
         assert sum(r["delta"] for r in mine if r["delta"] is not None) == mine[-1]["hours_value"] - mine[0]["hours_value"]
         assert mine[0]["delta"] is None
+
+
+def test_nearest_readings_settle_every_month_of_a_long_history(spark, monkeypatch):
+    """Only readings whose neighbours all landed later need a search, however many months there are."""
+    from bosun.operators import sequence
+    searched, search = [], sequence._first_that_fits
+    monkeypatch.setattr(sequence, "_first_that_fits", lambda rows, *rest: searched.append(rows.count()) or search(rows, *rest))
+    rows = [("C1", T0 + dt.timedelta(days=12 * i), "V1", Decimal(i), 1 + i // 2, i) for i in range(240)]
+    merge.append_running_hours(_frame(spark, rows)).collect()
+    assert searched == [0]
