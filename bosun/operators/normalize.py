@@ -223,6 +223,14 @@ def normalize_crew(landed: DataFrame, contracts: DataFrame, as_of=None,
     return rows if keep_overflow else rows.drop("_overflow")
 
 
+def rest_records(landed: DataFrame) -> DataFrame:
+    """Every rest record with a usable crew id, compliant or not; what can't be read is NULL."""
+    df = resolved_records(landed, "rest_feed").where(_id_ok("crewMemberId"))
+    double, exact = _num("restHours")
+    return df.select(_text("crewMemberId").alias("crew_member_id"), _date("date").alias("period_date"),
+                     F.coalesce(exact, double.try_cast("decimal(38,18)")).alias("rest_hours"), "_batch_id", "_seq")
+
+
 def recorded_rest_days(landed: DataFrame) -> DataFrame:
     """The days for which a crew member has a readable rest record, compliant or not, once each."""
     df = resolved_records(landed, "rest_feed").where(_id_ok("crewMemberId"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bosun import params
 from bosun.operators import bundles as B
+from bosun.operators import compliance as C
 from bosun.operators import kpi as K
 from bosun.operators import landing as L
 from bosun.operators import normalize as N
@@ -444,6 +445,33 @@ def kpi_history_backfill(spark, root):
     return stored.select(*K.KPI_COLUMNS)
 
 
+# --- compliance over time -----------------------------------------------------------------
+
+def weekly_rest_violations(spark, root):
+    return C.weekly_rest_violations(N.rest_records(feeds_of(spark, root, ["rest_feed"])["rest_feed"]))
+
+
+def hours_since_maintenance(spark, root):
+    t = _stored(spark, root)
+    return C.hours_since_maintenance(t["maintenance_jobs"], t["running_hours_snapshots"])
+
+
+def lapsed_certificate_voyages(spark, root, as_of=None):
+    st = load_state(spark, root)
+    return C.lapsed_certificate_voyages(st.tables["voyages"], st.tables["certificates"], _as_of(as_of or st.day))
+
+
+def crew_service_record(spark, root):
+    st = load_state(spark, root)
+    return C.crew_service_record(accepted(st.checked["crew_members"]), st.tables["rest_hours_violations"])
+
+
+def alert_history(spark, root, today=None):
+    st = load_state(spark, root)
+    landings = {e: accepted(st.checked[e]) for e in ("certificates", "maintenance_jobs", "qhse_reports", "parts")}
+    return C.alert_history(landings, today or st.day)
+
+
 # --- streams ---------------------------------------------------------------------------
 
 def _follow(spark, root, entities, derive=None) -> FleetStore:
