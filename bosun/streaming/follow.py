@@ -27,6 +27,11 @@ def feeds_for(entities: Iterable[str]) -> list[str]:
     return [FEED_OF[e] for e in entities] + (["contract_feed"] if "crew_members" in entities else [])
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+
+
 def landing_stream(spark: SparkSession, root: str, feeds: Iterable[str], files_at_once: int | None = None) -> DataFrame:
     """The landed feeds of a folder as one stream, with a column `feed`. Each feed is a parquet file or a
     folder to which files are added; `files_at_once` bounds what a micro-batch takes from each."""
@@ -34,7 +39,12 @@ def landing_stream(spark: SparkSession, root: str, feeds: Iterable[str], files_a
     for feed in feeds:
         path = feed_path(root, feed)
         reader = spark.readStream.schema(spark.read.parquet(path).schema)
-        rows = (reader.option("maxFilesPerTrigger", files_at_once) if files_at_once else reader).parquet(path)
+        if files_at_once:
+            reader = reader.option("maxFilesPerTrigger", files_at_once)
+        if not _is_folder(spark, path):
+            # Streams read folders; a feed that is one file is picked out by its name.
+            reader, path = reader.option("pathGlobFilter", path.rsplit("/", 1)[1]), root
+        rows = reader.parquet(path)
         member = F.col("_crew_member_id") if feed == "contract_feed" else F.lit(None).cast("string").alias("_crew_member_id")
         streams.append(rows.select(F.lit(feed).alias("feed"), "payload", *ENVELOPE, member))
     return reduce(DataFrame.unionByName, streams)

@@ -51,3 +51,8 @@ def test_any_portions_end_in_the_same_tables(spark, data_dir, tmp_path):
     assert _content(store.read(S.KPI), kpi.columns) == _content(kpi)
     keys = ["crew_member_id", "period_date"]
     assert _content(store.read(S.EMITTED), keys) == _content(whole.table("rest_hours_violations"), keys)
+
+
+def test_feeds_that_are_single_files(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    assert _content(jobs.stream_rest_violations(spark, root)) == _content(load_state(spark, root).tables["rest_hours_violations"])
