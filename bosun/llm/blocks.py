@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bosun.llm.plans import limit_batches
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 
 
 def in_blocks(texts: DataFrame) -> DataFrame:

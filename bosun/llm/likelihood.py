@@ -29,8 +29,8 @@ from bosun.session import work_dir
 
 DEPTH = 5
 FOLDS, HELD_OUT = 10, 0
-TREE_RUNS = 500_000
-PENDING_KEYS = 1 << 21
+TREE_RUNS = 250_000
+PENDING_KEYS = 1 << 20
 _END = 10
 _FOLDED = np.where(SPACE, 32, np.arange(256)).astype(np.uint8)
 _FOLDED[65:91] += 32
@@ -201,7 +201,8 @@ def _run_scores(table: pa.Table, added: np.ndarray, left: np.ndarray) -> pa.Tabl
             chance += weight * own * _next(spread(a), spread(b), yes)
             weight = weight * (1 - own)
         score[order] += np.log10(chance)
-    return pa.table({"key": runs, "value": score})
+    # Values of a million steps a unit take half the space in a shuffle.
+    return pa.table({"key": runs, "value": np.round(score * 2**20) / 2**20})
 
 
 def _keys_of_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
