@@ -88,10 +88,11 @@ def test_due_by_hours(spark):
     tables = _activity(spark)
     tables["maintenance_jobs"] = tables["maintenance_jobs"].selectExpr("*", "'oil' job_name")
     row = G.hours_due_forecast(tables, D(2031, 2, 10), days=13).collect()
-    assert [(r["job_id"], r["hours_per_day"], r["due_by_hours"]) for r in row] == [("j3", 1.0, D(2031, 2, 20))]
+    # 13 hours in the 11 days since the component's first reading, not in all 13 days.
+    assert [(r["job_id"], r["hours_per_day"], r["due_by_hours"]) for r in row] == [("j3", 13 / 11, D(2031, 2, 19))]
 
 
 def test_formatted_cells(spark):
-    row = spark.sql("select date'2031-02-03' d, timestamp'2031-02-03 04:05:00' t, 12345 n, 1234.56 x, 'due_soon' status, 9 days_left, repeat('a', 40) long, cast(null as string) gap")
+    row = spark.sql("select date'2031-02-03' d, timestamp'2031-02-03 04:05:00' t, 12345 n, 1234.56 x, 9.99 rest, 'due_soon' status, 9 days_left, repeat('a', 40) long, cast(null as string) gap")
     assert list(row.select([B.formatted(row, c) for c in row.columns]).first()) == [
-        "03/02/2031", "03/02/2031 04:05", "12 345", "1 234.6", "DUE SOON", "9 d", "a" * 28, "—"]
+        "03/02/2031", "03/02/2031 04:05", "12 345", "1 234.56", "9.99", "DUE SOON", "9 d", "a" * 28, "—"]
