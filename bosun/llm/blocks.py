@@ -41,7 +41,7 @@ class Lookup:
     """The values of many 64-bit keys from a list of different keys; 0 for keys that aren't in it."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.bits = max(4, int(len(keys) * 4).bit_length())
+        self.bits = max(4, int(len(keys) * 2).bit_length())
         self.keys, self.values = np.zeros(1 << self.bits, np.int64), np.zeros(1 << self.bits, values.dtype)
         taken = np.full(1 << self.bits, -1, np.int32)
         left, slot = np.arange(len(keys), dtype=np.int32), self._slot(keys)

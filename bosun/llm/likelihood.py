@@ -31,6 +31,8 @@ DEPTH = 5
 FOLDS, HELD_OUT = 10, 0
 TREE_RUNS = 250_000
 PENDING_KEYS = 1 << 20
+#: Each byte read takes up to a hundred bytes of arrays, so texts are read in small runs.
+READ_BYTES = 1 << 18
 _END = 10
 _FOLDED = np.where(SPACE, 32, np.arange(256)).astype(np.uint8)
 _FOLDED[65:91] += 32
@@ -78,14 +80,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A negative key for each word and end mark, and where it begins."""
     first = np.flatnonzero(np.concatenate([[True], _CLOSES[data[:-1]]])[:len(data)])
-    up, down = _powers(1 << max(20, len(data).bit_length()))
+    up, down = _powers(1 << max(18, len(data).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * up[:len(data)], dtype=np.uint64)])
     hashes = mix((sums[np.append(first[1:], len(data))] - sums[first]) * down[first])
     return (hashes | np.uint64(1 << 63)).view(np.int64), first
 
 
 def _all_keys(texts: pa.Array) -> Iterator[tuple[Chunk, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, READ_BYTES):
         data, begins = _sequences(chunk)
         yield chunk, begins, _runs(data, begins), *_words(data)
 
@@ -93,10 +95,6 @@ def _all_keys(texts: pa.Array) -> Iterator[tuple[Chunk, np.ndarray, np.ndarray,
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every run and word with how often training texts hold it, summed over many texts at a time."""
     keys, counts, pending = [], [], 0
-
-    def out():
-        key, count = sum_by_key(keys, counts)
-        return pa.record_batch({"key": key, "n": count})
     for batch in batches:
         held_out = numbers(batch, "held_out")
         for chunk, begins, runs, words, first in _all_keys(batch.column("text")):
@@ -108,10 +106,14 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     keys.append(part)
                     counts.append(count * weight)
                     pending += len(part)
-        if pending > PENDING_KEYS:
-            yield out()
-            keys, counts, pending = [], [], 0
-    yield out()
+            if pending > PENDING_KEYS:
+                key, count = sum_by_key(keys, counts)
+                keys, counts, pending = [key], [count], len(key)
+                if pending > PENDING_KEYS // 2:
+                    yield pa.record_batch({"key": key, "n": count})
+                    keys, counts, pending = [], [], 0
+    key, count = sum_by_key(keys, counts)
+    yield pa.record_batch({"key": key, "n": count})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
