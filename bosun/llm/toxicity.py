@@ -2,14 +2,14 @@
 
 A lexicon turns words into classes: insult, threat, target, negation and reported speech. Insults
 come from a short list and from the labelled texts, which also give stems that many toxic words
-share, with a weight for each. Small automata for negation, reported speech and target are composed
-into one machine. It reads each clause that has an insult or a threat, and says what kind of clause
+share, with a weight for each. Transducers for negation, reported speech, targets and findings are
+composed into one machine. It reads each clause that has an insult or a threat, of any length, and says what kind of clause
 it is; an insult that is negated or only reported counts as another kind than one aimed at somebody.
 Trees turn the weights of a document's clauses into a probability."""
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -42,34 +42,68 @@ WORDS = {
 }
 #: What a clause can be: an insult as such, one with a target, negated, reported, or a threat to a target.
 KINDS = 5
-CLAUSE_WORDS = 40
+PIECE_WORDS = 40
 LISTED_WEIGHT = 4.0
 _NEGATION_REACH = 3
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n()\"|"))
 _SEPARATORS = PUNCTUATION & (np.arange(256) != ord("'"))
+#: What negation and reported speech make of an insult.
+DENIED, QUOTED = 6, 7
 
 
-def _step(state: tuple, word: int) -> tuple:
-    """One word of a clause: negation reaches a few words, reported speech and targets the whole clause."""
-    negated, reported, target, found = state
-    if word == INSULT:
-        now = 3 if negated else 4 if reported else 1
-        found = 1 if 1 in (now, found) else now
-    elif word == THREAT and not found and not negated and not reported:
-        found = 2
-    return (_NEGATION_REACH if word == NEGATION else max(0, negated - 1), int(reported or word == REPORT),
-            int(target or word == TARGET), found)
+class Transducer(NamedTuple):
+    """By state and class of a word: the next state, and the class that is handed on."""
+    follow: np.ndarray
+    emits: np.ndarray
 
 
-def _kind(state: tuple) -> int:
-    _, _, target, found = state
-    return {0: -1, 1: 1 if target else 0, 2: 4 if target else -1, 3: 2, 4: 3}[found]
+def _transducer(states: int, follow: Callable[[int, int], int], emits: Callable[[int, int], int]) -> Transducer:
+    return Transducer(*(np.array([[f(state, word) for word in range(8)] for state in range(states)], np.int16) for f in (follow, emits)))
 
 
-_STATES = list(product(range(_NEGATION_REACH + 1), (0, 1), (0, 1), range(5)))
-_PLACE = {state: i for i, state in enumerate(_STATES)}
-FOLLOW = np.array([[_PLACE[_step(state, word)] for word in range(6)] for state in _STATES])
-KIND_OF = np.array([_kind(state) for state in _STATES])
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One machine that hands each word from the first to the second."""
+    a, b = np.divmod(np.arange(len(first.follow) * len(second.follow)), len(second.follow))
+    word = first.emits[a]
+    return Transducer((first.follow[a] * len(second.follow) + second.follow[b[:, None], word]).astype(np.int16), second.emits[b[:, None], word])
+
+
+def _covered(insult: int) -> Callable[[int, int], int]:
+    """In any state but 0, insults become `insult` and threats count no more."""
+    return lambda state, word: {INSULT: insult, THREAT: OTHER}.get(word, word) if state else word
+
+
+#: Negation reaches a few words; reported speech and targets hold for the rest of the clause or all of it.
+NEGATIONS = _transducer(_NEGATION_REACH + 1, lambda left, word: _NEGATION_REACH if word == NEGATION else max(0, left - 1), _covered(DENIED))
+REPORTS = _transducer(2, lambda seen, word: int(seen or word == REPORT), _covered(QUOTED))
+TARGETS = _transducer(2, lambda seen, word: int(seen or word == TARGET), lambda seen, word: word)
+#: The state is what was found: nothing, a plain insult, a threat, a negated or a reported insult. Plain ones outweigh all others.
+FINDINGS = _transducer(5, lambda found, word: 1 if INSULT in (found, word) else {DENIED: 3, QUOTED: 4, THREAT: found or 2}.get(word, found),
+                       lambda found, word: word)
+GRAMMAR = compose(compose(compose(NEGATIONS, REPORTS), TARGETS), FINDINGS)
+#: The kind of clause by final state, for each finding without and with a target.
+KIND_OF = np.tile([-1, 0, -1, 2, 3, -1, 1, 4, 2, 3], len(GRAMMAR.follow) // 10)
+
+
+def _final_states(kind: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The state after each clause, whose words have the classes `kind[first:last]`.
+
+    Clauses are read in pieces, each from every state that it could begin in, and the pieces are then
+    joined in pairs. So long clauses take no more steps than short ones."""
+    clause = np.repeat(np.arange(len(first)), -(-(last - first) // PIECE_WORDS))
+    turn = np.arange(len(clause)) - np.searchsorted(clause, clause)
+    start = first[clause] + turn * PIECE_WORDS
+    size = np.minimum(last[clause] - start, PIECE_WORDS)
+    state = np.tile(np.arange(len(GRAMMAR.follow), dtype=np.int16), (len(clause), 1))
+    for i in range(int(size.max(initial=0))):
+        reading = np.flatnonzero(i < size)
+        state[reading] = GRAMMAR.follow[state[reading], kind[start[reading] + i][:, None]]
+    while len(clause) > len(first):
+        odd = (np.arange(len(clause)) - np.searchsorted(clause, clause)) % 2 == 1
+        later = np.flatnonzero(odd)
+        state[later - 1] = np.take_along_axis(state[later], state[later - 1].astype(np.int64), 1)
+        state, clause = state[~odd], clause[~odd]
+    return state[:, 0]
 
 
 class Lexicon(NamedTuple):
@@ -124,14 +158,10 @@ def _clauses(chunk: Chunk, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np
     kind[(weight > 0) & (kind != THREAT)] = INSULT
     breaks = np.concatenate([[0], np.cumsum(_BREAKS[chunk.data])])[words.start]
     new = np.concatenate([[True], (breaks[1:] != breaks[:-1]) | (rows[1:] != rows[:-1])])
-    new |= (np.arange(len(rows)) - np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))) % CLAUSE_WORDS == 0
     first = np.flatnonzero(new)
     total, last = np.add.reduceat(weight, first), np.append(first[1:], len(rows))
     first, last, total = first[total > 0], last[total > 0], total[total > 0]
-    state = np.full(len(first), _PLACE[0, 0, 0, 0])
-    for i in range(int((last - first).max(initial=0))):
-        reading = first + i < last
-        state[reading] = FOLLOW[state[reading], kind[first[reading] + i]]
+    state = _final_states(kind, first, last)
     matched = KIND_OF[state] >= 0
     return rows[first[matched]], KIND_OF[state[matched]], total[matched]
 
@@ -184,7 +214,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | None
 
 
 def toxicity_score(text: Column, model: tuple[Lexicon, trees.Trees]) -> Column:
-    """The probability that a whole text is toxic; null scores as the empty text."""
+    """The probability that a whole text is toxic; null scores as the empty text. Equal texts score alike."""
     lexicon, forest = model
     limit_batches()
 

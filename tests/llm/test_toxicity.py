@@ -1,6 +1,7 @@
 """The clause grammar on made-up sentences, and accuracy on held-out documents."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,32 @@ def test_kinds_of_clause():
     assert _kinds("kill the process") == [] and _kinds("") == [] and _kinds(None) == []
 
 
+def _plain_kind(words):
+    """The rules of the grammar, read word by word."""
+    since_negation, reported, insults, threat = 99, False, [], False
+    for word in words:
+        if word == "idiot":
+            insults.append("negated" if since_negation < 3 else "reported" if reported else "plain")
+        elif word == "kill" and not insults and since_negation >= 3 and not reported:
+            threat = True
+        since_negation = 0 if word == "not" else since_negation + 1
+        reported = reported or word == "said"
+    if insults:
+        return [int("you" in words) if "plain" in insults else 2 if insults[-1] == "negated" else 3]
+    return [4] if threat and "you" in words else []
+
+
+def test_clauses_of_any_length():
+    # Made-up insults and threats.
+    rng = random.Random(3)
+    assert _kinds("kill " + "then " * 100 + "you") == [4]
+    assert _kinds("word " * 39 + "not an idiot") == [2]
+    for _ in range(300):
+        words = rng.choices(["idiot", "kill", "you", "not", "said", "word"], [rng.choice([0.02, 1]) for _ in range(5)] + [rng.choice([1, 40])],
+                            k=rng.choice([1, 5, 39, 40, 41, 81, 300]))
+        assert _kinds(" ".join(words)) == _plain_kind(words), words
+
+
 def test_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     scores = toxicity.score_toxicity(spark, root)
