@@ -4,7 +4,8 @@ Twelve neighbouring words are cut into four parts of three. A mask looks at two
 ignores the other six words; there are six masks. Two exchanged words spoil two parts at most,
 so some mask sees only equal words. Where masked hashes of a benchmark item and a document
 meet, the full twelve words are compared. Items of five to eleven words are looked for as a whole:
-they are cut into three parts, and one word may be exchanged.
+they are cut into three parts, and one word may be exchanged. Shorter items occur by chance within
+other sentences, so they count only where they stand alone, word for word.
 
 Scripts that put no spaces between words count by character."""
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bosun.llm.plans import limit_batches
-from bosun.llm.text import PUNCTUATION, Chunk, chunks, find_words, hash_ngrams, hash_words, mix, within_rows
+from bosun.llm.text import PUNCTUATION, Chunk, Words, chunks, find_words, hash_ngrams, hash_words, mix, within_rows
 
 SPAN, EXCHANGED = 12, 2
 LEAST_WORDS = 5
@@ -29,6 +30,7 @@ _UNSPACED = [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30
              (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 #: Punctuation of these scripts, and full-width forms of that in ASCII.
 _MARKS = [(0x3000, 0x3004), (0x3008, 0x3020), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+_ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
 class Items(NamedTuple):
@@ -43,7 +45,7 @@ class Items(NamedTuple):
 
 
 def _spaced(chunk: Chunk) -> Chunk:
-    """The texts with spaces around each character of a script that has none, and instead of its punctuation."""
+    """The texts with spaces around each character of a script that has none, and line ends instead of its punctuation."""
     data = chunk.data
     at = np.flatnonzero(data >= 0xE0)
     if not len(at):
@@ -56,20 +58,27 @@ def _spaced(chunk: Chunk) -> Chunk:
     marks, alone = at[within(_MARKS)], within(_UNSPACED) & ~within(_MARKS)
     data = data.copy()
     for i in range(3):
-        data[marks + i] = 32
+        data[marks + i] = 10
     edges = np.sort(np.concatenate([at[alone], (at + size)[alone]]))
     return chunk._replace(data=np.insert(data, edges, 32), offsets=chunk.offsets + np.searchsorted(edges, chunk.offsets))
 
 
 def _hashed(chunk: Chunk):
-    chunk = _spaced(chunk)
     words = find_words(chunk, PUNCTUATION)
     return words, hash_words(chunk, words, lower=True, separators=PUNCTUATION)
 
 
+def _opens_sentence(chunk: Chunk, words: Words) -> np.ndarray:
+    """Whether a sentence, line or text begins with each word; one more for the end."""
+    rows, ends = words.rows(), np.concatenate([[0], np.cumsum(_ENDS[chunk.data])])[words.start]
+    opens = np.ones(len(rows) + 1, bool)
+    opens[1:-1] = (rows[1:] != rows[:-1]) | (ends[1:] != ends[:-1])
+    return opens
+
+
 def _exchanged(span: int) -> int:
     """How many of so many words may differ."""
-    return EXCHANGED if span == SPAN else 1
+    return EXCHANGED if span == SPAN else int(span >= LEAST_WORDS)
 
 
 def _masked(hashes: np.ndarray, span: int = SPAN):
@@ -84,15 +93,15 @@ def _masked(hashes: np.ndarray, span: int = SPAN):
         yield out
 
 
-def index_items(rows: list) -> Items:
+def index_items(rows: list, least: int = 1) -> Items:
     """`rows` has pairs (item_id, text). Items of fewer than twelve words must occur in full,
-    but for one word; those of fewer than five are left out."""
+    but for one word; those of fewer than five, word for word. Those of fewer than `least` are left out."""
     words, size, at = [np.zeros(0, np.uint64)], [0], [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for _, text in rows:
         for chunk in chunks(pa.array([text], pa.string())):
-            _, own = _hashed(chunk)
+            _, own = _hashed(_spaced(chunk))
             begin = sum(size)
-            if len(own) >= LEAST_WORDS:
+            if len(own) >= least:
                 span = min(SPAN, len(own))
                 at += [(h, begin + np.arange(len(h)), np.full(len(h), span)) for h in _masked(own, span)]
             words.append(own)
@@ -104,6 +113,7 @@ def index_items(rows: list) -> Items:
 
 def _meet(items: Items, rare: np.ndarray, chunk: Chunk):
     """(text, item, number of its words that lie in matches) for each text and item that overlap."""
+    chunk = _spaced(chunk)
     words, hashes = _hashed(chunk)
     rows = words.rows()
     found = []
@@ -118,6 +128,9 @@ def _meet(items: Items, rare: np.ndarray, chunk: Chunk):
             for i in range(span):
                 same += hashes[at + i] == items.words[np.minimum(items.starts[first] + i, len(items.words) - 1)]
             good = (items.spans[first] == span) & (same >= span - _exchanged(span))
+            if span < LEAST_WORDS:
+                opens = _opens_sentence(chunk, words)
+                good &= opens[at] & opens[at + span]
             item = np.searchsorted(items.bounds, items.starts[first[good]], "right") - 1
             found.append(np.stack([rows[at[good]], item, at[good], at[good] + span], 1))
     found = np.unique(np.concatenate(found), axis=0)
@@ -150,7 +163,7 @@ def overlaps(text: Column, items: Items) -> Column:
     return find(text)
 
 
-def benchmark_blocks(benchmark: DataFrame) -> list[Items]:
+def benchmark_blocks(benchmark: DataFrame, least: int = 1) -> list[Items]:
     """The benchmark in blocks of about BLOCK_WORDS words, one block after another.
 
     Every task needs all items of a block. A larger benchmark has more blocks, not larger ones,
@@ -159,15 +172,15 @@ def benchmark_blocks(benchmark: DataFrame) -> list[Items]:
     blocks = max(1, int(-(-(benchmark.agg(F.sum(size)).first()[0] or 0) // BLOCK_WORDS)))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     rows = lambda b: sorted(map(tuple, benchmark.where(block == b).select("item_id", "text").distinct().collect()), key=str)
-    return [index_items(rows(b)) for b in range(blocks)]
+    return [index_items(rows(b), least) for b in range(blocks)]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each document that overlaps with a benchmark item: `doc_id`, `item_id` and how many of its words match.
 
     Words are runs of letters and digits, or single characters of scripts without spaces; a to z and
-    A to Z are alike. Items of fewer than LEAST_WORDS words aren't looked for, as they occur anywhere. A document row gives one
-    row for each item; clean documents give none."""
+    A to Z are alike. Items of fewer than LEAST_WORDS words count where they make up a whole sentence, line or text; items
+    without words occur nowhere. A document row gives one row for each item; clean documents give none."""
     found = None
     for items in benchmark_blocks(benchmark):
         rows = documents.select("doc_id", F.inline(overlaps(F.col("text"), items)))
@@ -181,7 +194,10 @@ def leaked_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that overlap with no benchmark item, with all their columns."""
-    for items in benchmark_blocks(spark.read.parquet(f"{sf_dir}/benchmark.parquet")):
+    """The documents that overlap with no benchmark item, with all their columns.
+
+    A sentence of fewer than LEAST_WORDS words that a document shares with the benchmark, such as a
+    bare "yes", is no reason to drop it; `find_leaks` reports these."""
+    for items in benchmark_blocks(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), LEAST_WORDS):
         docs = docs.where(F.size(overlaps(F.col("text"), items)) == 0)
     return docs
