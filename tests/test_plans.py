@@ -4,6 +4,7 @@ import contextlib
 import io
 import os
 
+from bosun.functions.cleaning import numeric_text_sql, timestamp_text_sql
 from bosun.operators import normalize as N
 from bosun.operators.readings import running_hours_delta
 from bosun.sources.feeds import read_feed
@@ -31,3 +32,8 @@ def test_reading_window_is_partitioned_by_month(spark):
     plan = _plan(running_hours_delta(df))
     assert "EvalPython" not in plan
     assert "_month" in plan and "Window" in plan
+
+
+def test_texts_are_matched_and_converted_once():
+    for sql in (*numeric_text_sql("t"), timestamp_text_sql("t")):
+        assert sql.count("RLIKE") == 1 and sql.lower().count("try_cast") == 1 and "regexp" not in sql
