@@ -7,6 +7,7 @@ import os
 from bosun.functions.cleaning import numeric_text_sql, timestamp_text_sql
 from bosun.operators import normalize as N
 from bosun.operators.readings import running_hours_delta
+from bosun.plans import jobs
 from bosun.sources.feeds import read_feed
 
 
@@ -37,3 +38,8 @@ def test_reading_window_is_partitioned_by_month(spark):
 def test_texts_are_matched_and_converted_once():
     for sql in (*numeric_text_sql("t"), timestamp_text_sql("t")):
         assert sql.count("RLIKE") == 1 and sql.lower().count("try_cast") == 1 and "regexp" not in sql
+
+
+def test_direct_kpi_parses_readings_once(spark, data_dir):
+    plan = _plan(jobs.kpi_vessel_direct(spark, os.path.join(data_dir, "sf0.001")))
+    assert "hours_feed.parquet" not in plan and "vessel_feed.parquet" in plan
