@@ -6,6 +6,7 @@ import os
 import warnings
 
 import pytest
+from pyspark.sql import functions as F
 
 from bosun.operators.tables import STORED_NAME, normalised
 from bosun.plans import history, jobs, loads
@@ -111,3 +112,16 @@ def test_only_the_needed_feeds_are_read(spark, data_dir, tmp_path):
         os.symlink(os.path.join(data_dir, "sf0.001", f"{feed}.parquet"), tmp_path / f"{feed}.parquet")
     assert jobs.active_voyages(spark, str(tmp_path)).first()[0] >= 0
     assert jobs.normalize_voyages(spark, str(tmp_path)).count() > 0
+
+
+def test_large_bucket_is_written_by_several_tasks(spark):
+    store = FleetStore(spark, work_dir(spark, "test-replace"), buckets=1)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        store.replace("rows", spark.range(0, 100_000, 1, 8).withColumn("_bucket", F.lit(0)))
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{store.root}/rows/_bucket=0/*.parquet")) > 1
+    assert store.read("rows").distinct().count() == 100_000
