@@ -1,11 +1,10 @@
-"""Documents whose sets of word shingles are alike, found by partition-and-enumerate signatures.
+"""Documents whose sets of word shingles are alike, found by signatures that similar sets share.
 
-Two sets whose Jaccard similarity reaches the threshold differ in few members, at most k for sets
-of a given size band. The hash domain is cut into groups, more than k / 2, and each group into
-three parts. Some group then holds one difference at most, so two of its three parts are equal in
-both sets. A set's signatures are the contents of each pair of parts of each group; similar sets
-share one, whatever the data. Signatures only say what to compare: every link is checked on the
-full sets."""
+The members of all sets have one order, that of their hashes. A member that only one of two sets has
+breaks the runs of neighbouring members that it belongs to or comes between. If a set of s members has
+a partner at the threshold t, at most r (1 - t) s of its runs of r members are broken. The first run
+that both sets have is therefore among the first r (1 - t) s + 1 of each, and these are a set's
+signatures. Signatures only say what to compare: every link is checked on the full sets."""
 
 from __future__ import annotations
 
@@ -25,7 +24,7 @@ PART_BYTES = 8 << 20
 PART_TEXTS = 20_000
 BUCKETS = 128
 COMMON_SAMPLE, COMMON_TEXTS, COMMON_SHINGLES = 5_000, 3, 200_000
-_PARTS, _HASHES = 3, 4
+RUN = 2
 _NONE = np.zeros(0, np.uint64)
 
 
@@ -57,74 +56,23 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(values: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray = _NONE) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of sets, and the set that each belongs to.
+    """Signatures of sets, and the set that each belongs to: the first runs of RUN members that follow each other in order.
 
-    Size bands are so wide that similar sets lie in the same or in neighbouring bands. A set has
-    the signatures of its own band and, if a larger similar set can lie in the next, of that one.
-
-    `common` lists members that very many sets have, in order. Sets that differ little also differ
-    little in their other members, so that signatures can do without the common ones; unrelated
-    sets then don't meet over a widespread line. Sets that mostly consist of common members use all
-    of them. Those in between do both, and similar sets are never further apart than that."""
-    size = np.diff(bounds)
-    alike = percent / 100
-    step = -2 * np.log(alike)
-    band = np.floor(np.log(np.maximum(size, 1)) / step + 1e-9).astype(np.int64)
-    next_band = np.floor(np.log(np.maximum(size / alike, 1)) / step + 1e-9).astype(np.int64)
-    rare = np.ones(len(values), bool)
-    if len(common):
-        rare = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] != values
-    until = np.concatenate([[0], np.cumsum(rare)])[bounds]
-    share = np.diff(until) / np.maximum(size, 1)
-    # Groups have fewer members the lower the threshold is, and then more parts without any.
-    spare, out = min(1.0, 24 * np.exp(-0.467 * (1 + alike) / (1 - alike + 1e-9))), []
-    for member, where, use, salt in ((values[rare], until, share >= 0.5, 0), (values, bounds, share <= 0.5 + 1.25 * (1 - alike), 1 << 60)):
-        for scheme, sets in ((band, np.flatnonzero(use & (size > 0))), (band + 1, np.flatnonzero(use & (size > 0) & (next_band > band)))):
-            differ = np.floor((1 - alike) / (1 + alike) * 2 * np.exp(step * (scheme[sets] + 1)) + 1e-6).astype(np.int64)
-            out += _of_scheme(member, where, sets, scheme[sets], differ, spare, salt)
-    return np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in out)]), np.concatenate([np.zeros(0, np.int64), *(o for _, o in out)])
-
-
-def _of_scheme(values: np.ndarray, bounds: np.ndarray, sets: np.ndarray, scheme: np.ndarray, differ: np.ndarray, spare_share: float, salt: int):
-    """Signatures of some sets that differ from similar ones in `differ` members at most.
-
-    Parts without members would make unrelated sets meet. There are spare groups, so that they can
-    be left out. A set with more such parts than spare groups is divided again by another hash; so
-    is every similar set for which this matters. After the last hash such parts are kept."""
-    size = np.diff(bounds)
-    for attempt in range(_HASHES):
-        needed = differ // 2 + 1
-        spare = np.where(differ, 1 + (needed * spare_share).astype(np.int64), 0)
-        groups = needed + spare
-        base = np.concatenate([[0], np.cumsum(groups)])
-        where = np.repeat(np.arange(len(sets)), size[sets])
-        member = values[np.repeat(bounds[sets] - np.cumsum(size[sets]) + size[sets], size[sets]) + np.arange(len(where))]
-        hashed = mix(member + np.uint64(attempt)) if attempt else member
-        cell = base[where] + ((hashed >> np.uint64(32)) * groups[where].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        if attempt:
-            order = np.argsort(cell, kind="stable")
-            cell, hashed = cell[order], hashed[order]
-        edges = np.searchsorted(cell, np.arange(base[-1] + 1))
-        mixed, part = mix(hashed), hashed % np.uint64(_PARTS)
-        sums, filled = [], []
-        for p in range(_PARTS):
-            there = part == p
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(there, mixed, np.uint64(0)), dtype=np.uint64)])
-            count = np.concatenate([[0], np.cumsum(there)])
-            sums.append(total[edges[1:]] - total[edges[:-1]])
-            filled.append(count[edges[1:]] - count[edges[:-1]])
-        owner = np.repeat(np.arange(len(sets)), groups)
-        place = (np.arange(base[-1]) - base[owner]).astype(np.uint64) + (scheme[owner].astype(np.uint64) << np.uint64(32)) + np.uint64(salt + (attempt << 56))
-        empty = np.stack([sum(filled) == filled[p] for p in range(_PARTS)])
-        exact = differ[owner] == 0
-        short = (np.bincount(owner, empty.any(0), len(sets)) > spare) & (differ > 0)
-        for p in range(_PARTS):
-            content = np.where(exact, sum(sums), sum(sums) - sums[p])
-            use = np.where(exact, p == 0, ~empty[p] | (short[owner] & (attempt == _HASHES - 1)))
-            yield mix(content + mix(place * np.uint64(_PARTS) + np.uint64(p)))[use], sets[owner[use]]
-        sets, scheme, differ = sets[short], scheme[short], differ[short]
-        if not len(sets):
-            return
+    `common` lists members that very many sets have, in order. They come after all others, so that
+    unrelated sets don't meet over a widespread line unless they consist of little else."""
+    size, apart = np.diff(bounds), 100 - percent
+    run = max(1, min(RUN, 99 // max(apart, 1)))
+    owner = np.repeat(np.arange(len(size)), size)
+    if len(common) and len(values):
+        widespread = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
+        values = values[np.argsort(2 * owner + widespread, kind="stable")]
+    use = np.flatnonzero(np.arange(len(values)) - bounds[owner] <= run * apart * size[owner] // 100)
+    owner, found = owner[use], mix(values[use])
+    for step in range(1, run):
+        # The end of a set counts as a member that all sets have.
+        inside = use + step < bounds[owner + 1]
+        found = mix(found + np.where(inside, values[np.minimum(use + step, len(values) - 1)], np.uint64(step)))
+    return found, owner
 
 
 def _meeting_points(batches, n: int, percent: int, common: np.ndarray):

@@ -95,3 +95,10 @@ def test_similar_sets_share_a_signature():
                 continue
             found, of = similar.signatures(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, len(a), len(a) + len(b)]), 85)
             assert set(found[of == 0]) & set(found[of == 1])
+
+
+def test_sets_have_fewer_signatures_than_members():
+    members = np.sort(np.random.default_rng(5).integers(0, 2**63, 1000).astype(np.uint64))
+    for percent, most in ((80, 401), (85, 301)):
+        found, _ = similar.signatures(members, np.array([0, 1000]), percent)
+        assert 0 < len(found) <= most
