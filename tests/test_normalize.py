@@ -76,3 +76,9 @@ def test_stock_flag(spark):
     records = [{"partId": "belt", "qty": 4, "minStock": 4}, {"partId": "lamp", "qty": 3, "minStock": 4, "Unit": "box"}, {"partId": "seal", "qty": 0, "minStock": 0}]
     assert _rows(spark, N.normalize_parts, "stock_feed", records, "part_id", "below_minimum", "unit") == {
         "belt": (False, "pcs"), "lamp": (True, "box"), "seal": (False, "pcs")}
+
+
+def test_payloads_are_read_once_for_all_keys(spark):
+    feed = landed(spark, "job_feed", ['{"JobId": "J1", "jobName": "oil change"}'], vessel="V1", source="active")
+    plan = N.resolved_records(feed, "job_feed")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("variant_get(") <= 3
