@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bosun.llm.plans import limit_batches
 from bosun.llm.text import chunks, hash_runs, mix
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BYTE_WEIGHT = -20.0
 _STEP = 2.0**-28
 _OTHER_VALUES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64) | np.uint64(1)

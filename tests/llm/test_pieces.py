@@ -1,6 +1,7 @@
 """Sampled pieces decode to the very text and follow the lattice's probabilities."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -47,3 +48,15 @@ def test_documents(spark):
     first, again = sorted(got.collect(), key=str), sorted(pieces.encode_documents(documents.repartition(3), VOCABULARY).collect(), key=str)
     assert first == again and all(r["restored"] and r["n_pieces"] == len(r["pieces"]) for r in first)
     assert {t[0] for t in got.select(pieces.decode_pieces(F.col("pieces"), VOCABULARY)).collect()} == {t or "" for _, t, _ in rows}
+
+
+def test_memory_of_long_batches():
+    words = np.random.default_rng(5).integers(97, 123, (120_000, 8)).astype(np.uint8)
+    words[:, 0] = 32
+    texts = pa.array([part.tobytes().decode() for part in np.array_split(words, 300)])
+    pieces.encode(texts[:1], np.arange(1), VOCABULARY)
+    tracemalloc.start()
+    pieces.encode(texts, np.arange(len(texts)), VOCABULARY)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20, peak
