@@ -125,3 +125,9 @@ def test_large_bucket_is_written_by_several_tasks(spark):
         spark.conf.set(size, before)
     assert len(glob.glob(f"{store.root}/rows/_bucket=0/*.parquet")) > 1
     assert store.read("rows").distinct().count() == 100_000
+
+
+def test_an_empty_store_lacks_all_runs_without_counting_landings(spark):
+    store = FleetStore(spark, work_dir(spark, "test-first-load"))
+    runs = spark.createDataFrame([(2026030203,), (2026030102,), (2026030102,)], "_batch_id bigint")
+    assert store.missing_runs("parts", runs) == [2026030102, 2026030203]
