@@ -5,7 +5,7 @@ import random
 from decimal import Decimal
 
 from bosun.operators import merge
-from bosun.operators.readings import running_hours_delta
+from bosun.operators.readings import latest_reading, running_hours_delta
 from bosun.operators.sequence import with_previous
 
 T0 = dt.datetime(2026, 1, 1)
@@ -91,3 +91,15 @@ def test_nearest_readings_settle_every_month_of_a_long_history(spark, monkeypatc
     rows = [("C1", T0 + dt.timedelta(days=12 * i), "V1", Decimal(i), 1 + i // 2, i) for i in range(240)]
     merge.append_running_hours(_frame(spark, rows)).collect()
     assert searched == [0]
+
+
+def test_readings_settled_in_their_month_meet_no_other_month(spark):
+    """Nearly all readings are such; sending them to a join would shuffle the whole table again."""
+    filled = merge.append_running_hours(_frame(spark, _readings(1)))
+    settled = filled._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "LogicalRDD" in settled and "Join" not in settled
+
+
+def test_latest_readings_are_found_without_sorting(spark):
+    stored = _frame(spark, _readings(1)).drop("_batch_id", "_seq")
+    assert "SortAggregate" not in latest_reading(stored)._jdf.queryExecution().executedPlan().toString()
